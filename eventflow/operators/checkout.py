@@ -65,26 +65,35 @@ def _ranked(events: DataFrame, as_of=None) -> DataFrame:
     return picked.withColumn("_rank", F.when(F.col("event_type") == CHECKOUT, 0).otherwise(1))
 
 
-def abandoned_checkouts(events: DataFrame, timeout="30 seconds", as_of=None,
-                        bucket_us: int | None = None) -> DataFrame:
-    """Checkouts that no later checkout or purchase of the same user follows within ``timeout``.
+def checkout_outcomes(events: DataFrame, timeout="30 seconds", as_of=None,
+                      bucket_us: int | None = None) -> DataFrame:
+    """Every checkout with ``abandoned`` (no later checkout or purchase of the user
+    within ``timeout``) and ``abandoned_at = ts + timeout``.
 
     A follower exactly ``timeout`` later still cancels. With ``as_of`` only events up
     to that instant are seen and a checkout must also have timed out by then; without
-    it the input is taken as complete. ``abandoned_at`` is ``ts + timeout``.
+    it the input is taken as complete.
     """
     t = to_micros(timeout)
     ranked = _ranked(events, as_of)
     kwargs = {"bucket_us": bucket_us} if bucket_us else {}
     seq = with_neighbor(ranked, ["user_id"], list(ORDER), ["ts"], direction="next", prefix="next_", **kwargs)
-    abandoned = seq.filter((F.col("_rank") == 0)
-                           & (F.col("next_ts").isNull()
-                              | (_micros(F.col("next_ts")) > _micros(F.col("ts")) + F.lit(t))))
+    abandoned = (F.col("next_ts").isNull()
+                 | (_micros(F.col("next_ts")) > _micros(F.col("ts")) + F.lit(t)))
     if as_of is not None:
-        abandoned = abandoned.filter(_micros(F.col("ts")) + F.lit(t) <= _micros(_instant(as_of)))
-    return abandoned.select(
-        user_key(F.col("user_id")).alias("key"), "event_id", "timestamp", "user_id", "cart_items",
-        "event_type", "email", F.timestamp_micros(_micros(F.col("ts")) + F.lit(t)).alias("abandoned_at"))
+        abandoned = abandoned & (_micros(F.col("ts")) + F.lit(t) <= _micros(_instant(as_of)))
+    return (seq.filter(F.col("_rank") == 0)
+            .select(*[c for c in events.columns],
+                    abandoned.alias("abandoned"),
+                    F.timestamp_micros(_micros(F.col("ts")) + F.lit(t)).alias("abandoned_at")))
+
+
+def abandoned_checkouts(events: DataFrame, timeout="30 seconds", as_of=None,
+                        bucket_us: int | None = None) -> DataFrame:
+    """Abandoned checkouts as alert rows keyed by user (see :func:`checkout_outcomes`)."""
+    return (checkout_outcomes(events, timeout, as_of, bucket_us).filter(F.col("abandoned"))
+            .select(user_key(F.col("user_id")).alias("key"), "event_id", "timestamp", "user_id", "cart_items",
+                    "event_type", "email", "abandoned_at"))
 
 
 def latest_checkouts(events: DataFrame) -> DataFrame:
