@@ -21,6 +21,16 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
+def instant(value) -> Column:
+    """A literal instant from a datetime (naive means UTC) or ISO-8601 text."""
+    import datetime as _dt
+    if isinstance(value, str):
+        return F.lit(value).try_cast("timestamp")
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / MICROS["day"]).cast("int"))

@@ -7,12 +7,10 @@ of the purchase clearing the checkout.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import to_micros
+from eventflow.functions.time import instant, to_micros
 from eventflow.operators.sequence import with_neighbor
 
 CHECKOUT = "checkout_start"
@@ -28,15 +26,6 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def _instant(value) -> Column:
-    """A literal instant from a datetime (naive means UTC) or ISO-8601 text."""
-    if isinstance(value, str):
-        return F.lit(value).try_cast("timestamp")
-    if isinstance(value, dt.datetime) and value.tzinfo is None:
-        value = value.replace(tzinfo=dt.timezone.utc)
-    return F.lit(value).cast("timestamp")
-
-
 def checkout_events(events: DataFrame) -> DataFrame:
     """Valid checkout_start events with their own fields."""
     return events.filter(F.col("event_type") == CHECKOUT).select(*CHECKOUT_COLUMNS)
@@ -61,7 +50,7 @@ def events_keyed_by_user(events: DataFrame) -> DataFrame:
 def _ranked(events: DataFrame, as_of=None) -> DataFrame:
     picked = events.filter(F.col("event_type").isin(CHECKOUT, PURCHASE))
     if as_of is not None:
-        picked = picked.filter(F.col("ts") <= _instant(as_of))
+        picked = picked.filter(F.col("ts") <= instant(as_of))
     return picked.withColumn("_rank", F.when(F.col("event_type") == CHECKOUT, 0).otherwise(1))
 
 
@@ -81,7 +70,7 @@ def checkout_outcomes(events: DataFrame, timeout="30 seconds", as_of=None,
     abandoned = (F.col("next_ts").isNull()
                  | (_micros(F.col("next_ts")) > _micros(F.col("ts")) + F.lit(t)))
     if as_of is not None:
-        abandoned = abandoned & (_micros(F.col("ts")) + F.lit(t) <= _micros(_instant(as_of)))
+        abandoned = abandoned & (_micros(F.col("ts")) + F.lit(t) <= _micros(instant(as_of)))
     return (seq.filter(F.col("_rank") == 0)
             .select(*[c for c in events.columns],
                     abandoned.alias("abandoned"),
@@ -113,7 +102,7 @@ def pending_checkouts(events: DataFrame, as_of, timeout="30 seconds") -> DataFra
     last = (_ranked(events, as_of).groupBy("user_id")
             .agg(F.max_by(row, F.struct(*ORDER)).alias("c")))
     return (last.filter((F.col("c._rank") == 0)
-                        & (_micros(F.col("c.ts")) + F.lit(t) > _micros(_instant(as_of))))
+                        & (_micros(F.col("c.ts")) + F.lit(t) > _micros(instant(as_of))))
             .select("user_id", "c.event_id", "c.ts", "c.cart_items", "c.email"))
 
 
