@@ -6,14 +6,11 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from eventflow.session import build_session  # noqa: E402
+from eventflow.session import build_session
 
 
 def data_dir(scale: str = "sf0.01") -> str:
