@@ -19,6 +19,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df, text: str, name: str = "_v", keep=()):
+    """``keep`` columns, the text column and its parsed VARIANT as ``name``, parsed once.
+
+    The parse runs inside a one-element generator. Filters on anything derived from
+    the VARIANT cannot be pushed below a generator, so the optimizer never inlines
+    the parse into each predicate (which would parse the same text once per field).
+    """
+    one = F.array(F.struct(F.col(text).alias("_t"), parse(F.col(text)).alias(name)))
+    return df.select(*keep, F.inline(one)).withColumnRenamed("_t", text)
+
+
 def looks_like_object(text: Column) -> Column:
     """True when the text starts with '{' after JSON whitespace.
 

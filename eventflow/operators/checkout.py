@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import instant, to_micros
-from eventflow.operators.sequence import with_neighbor
+from eventflow.operators.sequence import with_neighbor, with_next_within
 
 CHECKOUT = "checkout_start"
 PURCHASE = "purchase"
@@ -65,10 +65,9 @@ def checkout_outcomes(events: DataFrame, timeout="30 seconds", as_of=None,
     """
     t = to_micros(timeout)
     ranked = _ranked(events, as_of)
-    kwargs = {"bucket_us": bucket_us} if bucket_us else {}
-    seq = with_neighbor(ranked, ["user_id"], list(ORDER), ["ts"], direction="next", prefix="next_", **kwargs)
-    abandoned = (F.col("next_ts").isNull()
-                 | (_micros(F.col("next_ts")) > _micros(F.col("ts")) + F.lit(t)))
+    seq = with_next_within(ranked, ["user_id"], list(ORDER), ["event_id"], t, prefix="next_",
+                           bucket_us=bucket_us)
+    abandoned = F.col("next_event_id").isNull()
     if as_of is not None:
         abandoned = abandoned & (_micros(F.col("ts")) + F.lit(t) <= _micros(instant(as_of)))
     return (seq.filter(F.col("_rank") == 0)

@@ -25,7 +25,7 @@ def flatten_events(raw: DataFrame, keep=()) -> DataFrame:
 
     ``keep`` lists raw columns (such as ``key``) passed through in front.
     """
-    parsed = raw.select(*keep, F.col("value"), J.parse(F.col("value")).alias("_v"))
+    parsed = J.with_parsed(raw.select(*keep, "value"), "value", keep=keep)
     objects = parsed.filter(F.col("_v").isNotNull() & J.looks_like_object(F.col("value")))
     v = F.col("_v")
     ts_text = J.text(v, "timestamp")

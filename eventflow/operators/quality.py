@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import ISO_INSTANT, MICROS, to_micros, utc_date
-from eventflow.operators.validate import decode_events
+from eventflow.operators.validate import parse_events, validation_outcomes
 
 
 def validation_error_summary(raw: DataFrame) -> DataFrame:
     """Records per arrival day (UTC) and validation outcome, with each outcome's share of the day."""
-    decoded = decode_events(raw, keep=("kafka_ts",))
+    decoded = validation_outcomes(raw, keep=("kafka_ts",))
     counts = decoded.groupBy(utc_date(F.col("kafka_ts")).alias("day"), "error").agg(
         F.count(F.lit(1)).alias("records"))
     # One row per day and outcome: a small table, so the per-day total is a window over it.
@@ -31,7 +31,7 @@ def event_log_quality_report(envelopes: DataFrame) -> DataFrame:
 
 def duplicate_events(raw: DataFrame) -> DataFrame:
     """Event ids delivered in two or more valid records, with distinct offsets and arrival span."""
-    valid = decode_events(raw, keep=("partition", "offset", "kafka_ts")).filter(F.col("error").isNull())
+    valid = parse_events(raw, keep=("partition", "offset", "kafka_ts"))
     return (valid.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("partition", "offset").alias("offsets"),
@@ -48,7 +48,7 @@ def late_events(raw: DataFrame, grace="10 minutes", bucket_us: int = MICROS["hou
     bucketed: a running maximum inside each bucket plus the maxima of all earlier
     buckets (one row per bucket) give the exact mark without a single global sort.
     """
-    valid = (decode_events(raw, keep=("partition", "offset", "kafka_ts")).filter(F.col("error").isNull())
+    valid = (parse_events(raw, keep=("partition", "offset", "kafka_ts"))
              .select("partition", "offset", "event_id", "ts", "kafka_ts")
              .withColumn("_bk", F.floor(F.unix_micros(F.col("kafka_ts")) / F.lit(bucket_us))))
     arrival = F.unix_micros(F.col("kafka_ts"))

@@ -108,3 +108,29 @@ def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", nam
              .rangeBetween(-within_us, 0))
     counted = both.withColumn(name, F.count(F.lit(1)).over(frame))
     return counted.filter(F.col("_real")).select(*df.columns, name)
+
+
+def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str = "ts",
+                     prefix: str = "next_", bucket_us: int | None = None) -> DataFrame:
+    """Add the next row's ``carry`` columns when that row lies within ``within`` of this one.
+
+    When the next row of the key (by ``order``, whose first column is ``ts``) is more
+    than ``within`` later, or absent, the new columns are NULL. Rows are bucketed
+    by time with buckets at least ``within`` long, and rows in the first ``within``
+    of a bucket are also copied, as shadows, to the end of the previous bucket. A
+    single window over ``(key, bucket)`` then sees every follower that matters:
+    one pass, no join, and no task holds more than one key's bucket.
+    """
+    keys, order, carry = list(keys), list(order), list(carry)
+    width = bucket_us or max(4 * within_us, MICROS["hour"])
+    micros = F.unix_micros(F.col(ts))
+    base = df.withColumn("_bk", F.floor(micros / F.lit(width)))
+    real = base.withColumn("_real", F.lit(True))
+    shadow = (base.filter(micros < F.col("_bk") * F.lit(width) + F.lit(within_us))
+              .withColumn("_bk", F.col("_bk") - 1).withColumn("_real", F.lit(False)))
+    both = real.unionByName(shadow)
+    row = F.struct(*[F.col(c).alias(c) for c in carry], F.col(ts).alias("_nts"))
+    following = F.lead(row).over(Window.partitionBy(*keys, "_bk").orderBy(*order))
+    staged = both.withColumn("_nx", following).filter(F.col("_real"))
+    near = F.unix_micros(F.col("_nx._nts")) <= micros + F.lit(within_us)
+    return staged.select(*df.columns, *[F.when(near, F.col(f"_nx.{c}")).alias(prefix + c) for c in carry])

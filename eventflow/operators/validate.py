@@ -30,15 +30,9 @@ def _all(conditions) -> Column:
     return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
 
 
-def decode_events(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
-    """Decode ``value`` JSON into typed event columns plus an ``error`` column.
-
-    ``keep`` lists raw columns passed through unchanged. ``error`` is the first of
-    malformed_json, not_an_object, unknown_event_type, invalid_field and
-    invalid_timestamp that applies, else NULL; typed columns are NULL unless the
-    row is valid.
-    """
-    parsed = raw.select(*keep, F.col("value").alias("_text"), J.parse(F.col("value")).alias("_v"))
+def _checked(raw: DataFrame, keep) -> DataFrame:
+    """Parsed records with each checked key's JSON type and the validation error."""
+    parsed = J.with_parsed(raw.select(*keep, F.col("value").alias("_text")), "_text", keep=keep)
     v = F.col("_v")
     kinds = parsed.select(
         *keep, "_text", "_v",
@@ -79,8 +73,19 @@ def decode_events(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
              .when(~fields_ok, F.lit("invalid_field"))
              .when(ts.isNull(), F.lit("invalid_timestamp")))
     checked = kinds.select(*keep, "_v", "_type", *[k(n) for n in _CHECKED_KEYS], error.alias("error"))
+    return checked
+
+
+def _typed_columns(only_valid: Column | None):
+    """Typed event columns read from the VARIANT; wrapped in ``only_valid`` when given."""
+    v = F.col("_v")
+
+    def k(name: str) -> Column:
+        return F.col(f"_k_{name}")
 
-    ok = F.col("error").isNull()
+    def guard(value: Column, condition: Column | None = None) -> Column:
+        cond = condition if only_valid is None else (only_valid if condition is None else only_valid & condition)
+        return value if cond is None else F.when(cond, value)
 
     def typed(name: str) -> Column:
         carriers = [t for t in FUNNEL_STEPS if name in FIELDS_BY_TYPE[t]]
@@ -88,19 +93,30 @@ def decode_events(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
             value = F.try_variant_get(v, "$.cart_items", "array<string>")
         else:
             value = F.when(k(name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
-        return F.when(ok & F.col("_type").isin(*carriers), value).alias(name)
+        return guard(value, F.col("_type").isin(*carriers)).alias(name)
 
-    return checked.select(
-        *keep, "error",
-        F.when(ok, F.try_variant_get(v, "$.event_id", "string")).alias("event_id"),
-        F.when(ok & (k("tracking_id") == "STRING"), F.try_variant_get(v, "$.tracking_id", "string"))
+    return [
+        guard(F.try_variant_get(v, "$.event_id", "string")).alias("event_id"),
+        guard(F.when(k("tracking_id") == "STRING", F.try_variant_get(v, "$.tracking_id", "string")))
         .alias("tracking_id"),
-        F.when(ok, F.try_variant_get(v, "$.timestamp", "string")).alias("timestamp"),
-        F.when(ok, parse_instant(F.try_variant_get(v, "$.timestamp", "string"))).alias("ts"),
-        F.when(ok, F.try_variant_get(v, "$.user_id", "bigint")).alias("user_id"),
-        F.when(ok, F.col("_type")).alias("event_type"),
+        guard(F.try_variant_get(v, "$.timestamp", "string")).alias("timestamp"),
+        guard(parse_instant(F.try_variant_get(v, "$.timestamp", "string"))).alias("ts"),
+        guard(F.try_variant_get(v, "$.user_id", "bigint")).alias("user_id"),
+        guard(F.col("_type")).alias("event_type"),
         *[typed(n) for n in TYPED_FIELDS],
-    )
+    ]
+
+
+def decode_events(raw: DataFrame, keep=("partition", "offset")) -> DataFrame:
+    """Decode ``value`` JSON into typed event columns plus an ``error`` column.
+
+    ``keep`` lists raw columns passed through unchanged. ``error`` is the first of
+    malformed_json, not_an_object, unknown_event_type, invalid_field and
+    invalid_timestamp that applies, else NULL; typed columns are NULL unless the
+    row is valid.
+    """
+    checked = _checked(raw, keep)
+    return checked.select(*keep, "error", *_typed_columns(F.col("error").isNull()))
 
 
 def validate_events(raw: DataFrame) -> DataFrame:
@@ -110,23 +126,29 @@ def validate_events(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """The invalid records, with their error and the original key and value, for a dead-letter sink."""
-    decoded = decode_events(raw.withColumn("_raw_value", F.col("value")),
-                            keep=("topic", "partition", "offset", "kafka_ts", "key", "_raw_value"))
-    return (decoded.filter(F.col("error").isNotNull())
+    keep = ("topic", "partition", "offset", "kafka_ts", "key", "_raw_value")
+    checked = _checked(raw.withColumn("_raw_value", F.col("value")), keep)
+    return (checked.filter(F.col("error").isNotNull())
             .select("topic", "partition", "offset", "kafka_ts", "key", F.col("_raw_value").alias("value"), "error"))
 
 
+def validation_outcomes(raw: DataFrame, keep=("kafka_ts",)) -> DataFrame:
+    """``keep`` columns and the validation error of every raw record (NULL when valid)."""
+    return _checked(raw, keep).select(*keep, "error")
+
+
 def parse_events(raw: DataFrame, keep=()) -> DataFrame:
     """Valid typed events, duplicate deliveries included (one row per valid record)."""
-    return (decode_events(raw, keep=keep).filter(F.col("error").isNull())
-            .select(*keep, *EVENT_COLUMNS))
+    valid = _checked(raw, keep).filter(F.col("error").isNull())
+    return valid.select(*keep, *_typed_columns(None))
 
 
 def valid_events(raw: DataFrame) -> DataFrame:
     """Valid typed events, one row per distinct event_id.
 
     Copies of an event (producer retries, re-delivered records) carry identical
-    payloads, so keeping any one of them is exact. The de-duplication hashes on
-    event_id (uniform UUIDs) and combines map-side before the shuffle.
+    payloads, so removing identical typed rows is exact. A full-row ``distinct``
+    runs as a hash aggregate that combines copies map-side before the shuffle
+    (``dropDuplicates`` on one column would need a sort-based aggregate here).
     """
     return parse_events(raw).dropDuplicates(["event_id"])
