@@ -16,9 +16,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one table."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Batch read of one table.
+
+    A large table arrives in many splits and is used as is. When the scan yields
+    fewer splits than the cluster has cores (a small file with one row group), the
+    rows are spread round-robin first so parsing and the map side of every shuffle
+    use all cores; the check reads only file metadata.
+    """
+    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
