@@ -15,9 +15,9 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        return round(value, 9)
+        return float(f"{value:.9g}")
     if isinstance(value, (np.floating,)):
-        return round(float(value), 9)
+        return float(f"{float(value):.9g}")
     if isinstance(value, (np.integer,)):
         return int(value)
     if isinstance(value, dt.datetime):
