@@ -227,3 +227,15 @@ def top_carted_products(events: DataFrame, k: int = 20) -> DataFrame:
     counts = (events.filter(F.col("event_type") == ADD).groupBy("product_id")
               .agg(F.count(F.lit(1)).alias("adds_estimate")))
     return counts.orderBy(F.col("adds_estimate").desc(), F.col("product_id").asc()).limit(k)
+
+
+def reminder_messages(reminders: DataFrame) -> DataFrame:
+    """One ``(key, value)`` reminder message per journey, keyed by user."""
+    return reminders.select(F.col("user_id").cast("string").alias("key"),
+                            F.to_json(F.struct("tracking_id", "user_id", "adds", "last_add_at")).alias("value"))
+
+
+def dropoff_messages(alerts: DataFrame) -> DataFrame:
+    """One ``(key, value)`` alert message per campaign, keyed by campaign."""
+    return alerts.select(F.col("campaign_id").alias("key"),
+                         F.to_json(F.struct("campaign_id", "clicked", "carted", "rate")).alias("value"))

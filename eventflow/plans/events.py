@@ -12,8 +12,12 @@ from eventflow.operators import checkout as C
 from eventflow.operators.encode import encode_events as _encode, to_messages
 from eventflow.operators.validate import parse_events, valid_events, validate_events as _validate
 from eventflow.plans.reference_sql import with_events
+from eventflow.session import new_work_dir
+from eventflow.sources.sinks import read_messages, write_messages
 from eventflow.sources.tables import read_raw_events
 
+USER_EVENTS_TOPIC = "user-events"
+
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with its validation error and typed columns."""
@@ -45,6 +49,20 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     return to_messages(valid_events(read_raw_events(spark, folder)), key="tracking_id")
 
 
+def publish_events(spark: SparkSession, folder: str, destination: str | None = None,
+                   kafka_options: dict | None = None) -> DataFrame:
+    """Publish distinct valid events to the user-events topic and return what the topic holds.
+
+    Without ``destination`` a fresh folder under the checkpoint root stands in for
+    the topic. Reading the messages back and decoding them gives the input events.
+    """
+    target = destination or new_work_dir(spark, "publish-events") + "/messages"
+    write_messages(publish_messages(spark, folder), target, USER_EVENTS_TOPIC, kafka_options=kafka_options)
+    if kafka_options:
+        return publish_messages(spark, folder)
+    return read_messages(spark, target, USER_EVENTS_TOPIC)
+
+
 def abandoned_checkouts(spark: SparkSession, folder: str, timeout="30 seconds") -> DataFrame:
     """Abandoned checkouts over the complete topic (batch form of the streaming alert job)."""
     return C.abandoned_checkouts(valid_events(read_raw_events(spark, folder)), timeout=timeout)

@@ -183,3 +183,23 @@ def test_budget_shares(spark):
     assert set(rows) == {"x", "y"}
     assert rows["x"].share == pytest.approx(0.2) and rows["y"].share == pytest.approx(0.8)
     assert rows["y"].rank == 1 and rows["x"].budget == pytest.approx(200.0)
+
+
+def test_publish_then_read_back_decodes_to_input(spark, sf):
+    from eventflow.plans import events as P
+    from eventflow.sources.tables import read_raw_events
+    published = P.publish_events(spark, sf)
+    raw = published.selectExpr("'user-events' AS topic", "0 AS partition", "CAST(0 AS BIGINT) AS offset",
+                               "CAST(NULL AS TIMESTAMP) AS kafka_ts", "key", "value")
+    decoded = validate_events(raw)
+    assert decoded.filter("error IS NOT NULL").count() == 0
+    typed = valid_events(read_raw_events(spark, sf))
+    assert sorted(r.event_id for r in decoded.collect()) == sorted(r.event_id for r in typed.collect())
+    keys = {r.value and json.loads(r.value)["event_id"]: r.key for r in published.collect()}
+    assert all(keys[r.event_id] == r.tracking_id for r in typed.select("event_id", "tracking_id").collect())
+
+
+def test_reminder_and_dropoff_messages(spark):
+    values = [event(f"a{i}", "add_to_cart", i, tracking_id="ja", user_id=7) for i in range(3)]
+    msgs = J.reminder_messages(J.cart_reminders(valid_events(raw_frame(spark, values)))).collect()
+    assert [(m.key, json.loads(m.value)["tracking_id"]) for m in msgs] == [("7", "ja")]
