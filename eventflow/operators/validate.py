@@ -152,4 +152,10 @@ def valid_events(raw: DataFrame) -> DataFrame:
     the shuffle. A full-row ``distinct`` would use a hash aggregate, but over keys
     this wide it measured about twice as slow.
     """
-    return parse_events(raw).dropDuplicates(["event_id"])
+    parsed = parse_events(raw)
+    rest = [c for c in parsed.columns if c != "event_id"]
+    # One struct per event keeps every consumer of the result on the same shuffle:
+    # queries that use the events twice (an aggregate joined back to the events)
+    # then reuse one de-duplication exchange instead of parsing the topic twice.
+    deduped = parsed.groupBy("event_id").agg(F.min(F.struct(*rest)).alias("_e"))
+    return deduped.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in rest])
