@@ -28,6 +28,15 @@ def merge_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
     return current_profiles(current.select(*PROFILE_COLUMNS).unionByName(updates.select(*PROFILE_COLUMNS)))
 
 
+def write_profile_table(current: DataFrame, updates: DataFrame, path: str) -> None:
+    """Write the merged profile table (one row per user) to ``path``.
+
+    Parquet files cannot be updated in place, so a merge writes a new table
+    version; readers switch to the new path once it is complete.
+    """
+    merge_profiles(current, updates).repartition("user_id").write.mode("errorifexists").parquet(path)
+
+
 def enrich_events(events: DataFrame, profiles: DataFrame,
                   columns=("country_code", "city", "ip_address")) -> DataFrame:
     """Events with their user's current location and address (NULL without a profile).

@@ -5,6 +5,7 @@ from __future__ import annotations
 from eventflow.operators import sensors as S
 from eventflow.operators import weather as W
 from eventflow.schemas import MEASURE_GROUPS, METRICS
+from eventflow.sources.sinks import write_messages
 from eventflow.sources.tables import read_table
 
 # Alert kinds the disaster feed publishes by default.
@@ -56,6 +57,13 @@ def weather_alert_feed(spark, folder, kinds=DEFAULT_ALERT_KINDS):
     return W.alert_feed(read_table(spark, folder, "alert_responses"), kinds)
 
 
+def publish_weather_alerts(spark, folder, destination: str, kinds=DEFAULT_ALERT_KINDS,
+                           kafka_options: dict | None = None):
+    """Publish the alert feed's properties as JSON messages to the weather-alerts topic."""
+    write_messages(W.alert_messages(weather_alert_feed(spark, folder, kinds)), destination, "weather-alerts",
+                   kafka_options=kafka_options)
+
+
 def distinct_active_alerts(spark, folder):
     return W.distinct_alerts(read_table(spark, folder, "alert_responses"))
 

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.envelope import ENVELOPE_COLUMNS, ad_clicks
 from eventflow.operators.quality import tap_lines
-from eventflow.operators.sensors import quarantined_readings, route_readings
+from eventflow.operators.customers import enrich_events
+from eventflow.operators.sensors import quarantined_readings, route_readings, unpivot_snapshots
 from eventflow.sources import sinks
 from eventflow.streaming import jobs
 
@@ -84,6 +85,25 @@ def start_sensor_routing(readings: DataFrame, destination: str, checkpoint: str,
     return [main, bad]
 
 
+def start_snapshot_routing(snapshots: DataFrame, destination: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Split each wide snapshot into per-metric readings, normalise them and write each
+    as JSON to the topic named after its metric."""
+    routed = route_readings(unpivot_snapshots(snapshots)).select(
+        F.col("sensor").alias("key"), F.to_json(F.struct("sensor", "ts", "metric", "value")).alias("value"), "topic")
+    writer = (routed.writeStream.format("parquet").option("path", destination)
+              .option("checkpointLocation", checkpoint).partitionBy("topic").outputMode("append"))
+    return sinks.apply_trigger(writer, trigger).start()
+
+
+def start_enrichment(events: DataFrame, profiles: DataFrame, path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Enrich a stream of typed events with the static current-profile table."""
+    enriched = enrich_events(events, profiles).select("event_id", "user_id", "event_type", "ts", "country_code",
+                                                      "city", "ip_address")
+    return sinks.start_append(enriched, path, checkpoint, trigger)
+
+
 def await_all(queries) -> None:
     for q in queries:
         q.awaitTermination()

@@ -84,3 +84,58 @@ def test_current_values_upserts(spark):
 def test_pending_deadline_uses_iso_instant(spark):
     rows = C.pending_checkouts(valid_events(raw_frame(spark, FIRST)), as_of=iso(110)).collect()
     assert [r.event_id for r in rows] == ["c3"]
+
+
+def test_enrichment_runs_on_a_stream(spark, sf):
+    from eventflow.operators.validate import parse_events
+    from eventflow.sources.tables import read_table, read_table_stream
+    work = tempfile.mkdtemp(prefix="stream-enrich-")
+    events = parse_events(read_table_stream(spark, sf, "raw_events"))
+    apps.start_enrichment(events, read_table(spark, sf, "user_profiles"), f"{work}/out", f"{work}/cp",
+                          ONCE).awaitTermination()
+    out = spark.read.parquet(f"{work}/out")
+    assert out.count() == parse_events(read_table(spark, sf, "raw_events")).count()
+    assert out.filter("country_code IS NOT NULL").count() > 0
+
+
+def test_sensor_routing_on_streams(spark, sf):
+    from eventflow.plans import stations
+    from eventflow.sources.tables import read_table_stream
+    work = tempfile.mkdtemp(prefix="stream-route-")
+    apps.await_all(apps.start_sensor_routing(read_table_stream(spark, sf, "sensor_readings"), f"{work}/topics",
+                                             f"{work}/cp", f"{work}/quarantine", ONCE))
+    routed = spark.read.parquet(f"{work}/topics")
+    assert routed.count() == stations.sensor_metric_routing(spark, sf).count()
+    assert {r.topic for r in routed.select("topic").distinct().collect()} <= {
+        f"sensor_{m}" for m in ("temperature", "air_humidity", "pressure", "wind_speed", "wind_direction",
+                                "solar_radiation", "uv_index", "precipitation_rate", "soil_humidity")}
+    assert spark.read.parquet(f"{work}/quarantine").filter("error = 'unknown_metric'").count() > 0
+    apps.start_snapshot_routing(read_table_stream(spark, sf, "station_snapshots"), f"{work}/snap",
+                                f"{work}/cp2", ONCE).awaitTermination()
+    assert spark.read.parquet(f"{work}/snap").count() == stations.snapshot_metric_routing(spark, sf).count()
+
+
+def test_ad_clicks_view_follows_landed_rows(spark, sf):
+    from eventflow.plans import landing
+    from eventflow.sources.tables import read_table_stream
+    work = tempfile.mkdtemp(prefix="stream-clicks-")
+    apps.start_ad_clicks_view(read_table_stream(spark, sf, "event_log"), f"{work}/out", f"{work}/cp",
+                              ONCE).awaitTermination()
+    assert spark.read.parquet(f"{work}/out").count() == landing.ad_clicks(spark, sf).count()
+
+
+def test_profile_merge_keeps_newest(spark):
+    import datetime as dt
+    from eventflow.operators.customers import merge_profiles, write_profile_table
+    from eventflow.schemas import TABLE_SCHEMAS
+    t = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    later = t + dt.timedelta(days=1)
+    current = spark.createDataFrame([(1, "a@x", "DE", "Berlin", "10.0.0.1", t, t),
+                                     (2, "b@x", "FR", "Paris", "10.0.0.2", t, later)], TABLE_SCHEMAS["user_profiles"])
+    updates = spark.createDataFrame([(1, "a@x", "DE", "Hamburg", "10.0.0.9", t, later),
+                                     (2, "b@x", "FR", "Lyon", "10.0.0.8", t, t)], TABLE_SCHEMAS["user_profiles"])
+    rows = {r.user_id: r.city for r in merge_profiles(current, updates).collect()}
+    assert rows == {1: "Hamburg", 2: "Paris"}
+    path = tempfile.mkdtemp(prefix="profiles-") + "/v2"
+    write_profile_table(current, updates, path)
+    assert spark.read.parquet(path).count() == 2
