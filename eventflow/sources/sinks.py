@@ -39,6 +39,7 @@ def write_messages(messages: DataFrame, destination: str, topic: str | None = No
 
 
 def read_messages(spark: SparkSession, destination: str, topic: str) -> DataFrame:
+    """Messages of a topic in a folder destination (batch partitions of a fan-out included)."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(destination, topic))
 
 
@@ -86,3 +87,34 @@ def read_upserts(spark: SparkSession, path: str, keys) -> DataFrame:
     cols = [c for c in updates.columns if c != "batch_id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("r")).select(*keys, *[f"r.{c}" for c in cols if c not in keys])
+
+
+def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: dict | None = None,
+                  kafka_options: dict | None = None) -> StreamingQuery:
+    """One streaming query writing each micro-batch to several destinations.
+
+    ``outputs`` maps a file path (or, with ``kafka_options``, a ``kafka:<topic>``
+    name) to a function turning the batch into that output's rows. The stateful
+    part of the stream runs once; each output of batch ``n`` is written to its own
+    ``batch_id=n`` partition with overwrite, so a batch replayed after a failure
+    replaces its files and a restart neither duplicates nor loses rows (Kafka
+    outputs are at-least-once).
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            for target, shape in outputs.items():
+                rows = shape(batch)
+                if target.startswith("kafka:"):
+                    rows.select("key", "value").write.format("kafka").options(**(kafka_options or {})) \
+                        .option("topic", target[len("kafka:"):]).save()
+                else:
+                    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    writer = (stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+              .foreachBatch(write_batch))
+    return apply_trigger(writer, trigger).start()

@@ -26,12 +26,20 @@ FLATTENED_TOPIC = "user-events-flatten"
 def start_abandoned_checkout_alerts(raw: DataFrame, alerts_path: str, destination: str, checkpoint: str,
                                     timeout="30 seconds", lateness=jobs.DEFAULT_LATENESS,
                                     trigger: dict | None = None, kafka_options: dict | None = None):
-    """Alert rows to a table and JSON messages keyed by user to the alerts topic."""
+    """Alert rows to a table and JSON messages keyed by user to the alerts topic.
+
+    One streaming query keeps the per-user session state and fans each micro-batch
+    out to both outputs.
+    """
     alerts = jobs.alert_message_value(jobs.abandoned_checkout_stream(raw, timeout, lateness))
-    table = sinks.start_append(alerts, alerts_path, f"{checkpoint}/alerts-table", trigger)
-    topic = sinks.start_messages(alerts, destination, ALERTS_TOPIC, f"{checkpoint}/alerts-topic", trigger,
-                                 kafka_options)
-    return [table, topic]
+    topic = f"kafka:{ALERTS_TOPIC}" if kafka_options else sinks.topic_path(destination, ALERTS_TOPIC)
+    outputs = {alerts_path: lambda b: b.drop("value"), topic: lambda b: b.select("key", "value")}
+    return [sinks.start_fan_out(alerts, outputs, checkpoint, trigger, kafka_options)]
+
+
+def read_alerts(spark, alerts_path: str) -> DataFrame:
+    """The alert table written by :func:`start_abandoned_checkout_alerts`."""
+    return spark.read.parquet(alerts_path).drop("batch_id")
 
 
 def start_event_table_ingest(raw: DataFrame, table_path: str, destination: str, checkpoint: str,

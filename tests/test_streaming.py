@@ -40,7 +40,7 @@ def test_alerts_survive_restart(spark):
     _drop_file(spark, inbox, "b", SECOND)
     _drop_file(spark, inbox, "c", HEARTBEAT)
     apps.await_all(apps.start_abandoned_checkout_alerts(_stream(spark, f"{inbox}/*"), **args))
-    alerts = spark.read.parquet(f"{work}/alerts")
+    alerts = apps.read_alerts(spark, f"{work}/alerts")
     got = sorted(r.event_id for r in alerts.collect())
     want = sorted(r.event_id for r in C.abandoned_checkouts(
         valid_events(raw_frame(spark, FIRST + SECOND + HEARTBEAT)), timeout="30 seconds").collect())
