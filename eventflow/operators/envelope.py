@@ -42,6 +42,21 @@ def flatten_events(raw: DataFrame, keep=()) -> DataFrame:
         utc_date(ts).alias("event_date"))
 
 
+def read_flattened(messages: DataFrame) -> DataFrame:
+    """Envelope messages (``value`` JSON with event_data nested as an object) back to
+    envelope columns: common fields typed, event_data as JSON object text."""
+    parsed = J.with_parsed(messages.select("value"), "value")
+    v = F.col("_v")
+    data = F.variant_get(v, "$.event_data", "variant")
+    ts_text = J.text(v, "timestamp")
+    return parsed.filter(v.isNotNull()).select(
+        J.integer(v, "user_id").alias("user_id"), J.text(v, "event_id").alias("event_id"),
+        J.text(v, "tracking_id").alias("tracking_id"), ts_text.alias("timestamp"),
+        J.text(v, "event_type").alias("event_type"),
+        F.when(F.schema_of_variant(data).startswith("OBJECT"), F.to_json(data)).alias("event_data"),
+        parse_instant(ts_text).alias("ts"), utc_date(parse_instant(ts_text)).alias("event_date"))
+
+
 def ad_clicks(envelopes: DataFrame) -> DataFrame:
     """Refined view: one row per stored ad click with campaign, platform and landing page.
 

@@ -31,9 +31,16 @@ def _duration(value) -> str:
     return f"{to_micros(value)} microseconds"
 
 
-def timed_events(raw: DataFrame, lateness=DEFAULT_LATENESS, distinct: bool = True) -> DataFrame:
-    """Valid events with an event-time watermark; copies of an event are dropped once."""
-    events = parse_events(raw).withWatermark("ts", _duration(lateness))
+def timed_events(raw: DataFrame, lateness=DEFAULT_LATENESS, distinct: bool = True,
+                 name: str = "events") -> DataFrame:
+    """Valid events with an event-time watermark; copies of an event are dropped once.
+
+    The observation right after the watermark keeps the optimizer from pushing a
+    later event-type filter below it, so every valid event, not only the types a
+    job keeps, advances event time and results are emitted without waiting.
+    """
+    events = (parse_events(raw).withWatermark("ts", _duration(lateness))
+              .observe(f"{name}_seen", F.count(F.lit(1)).alias("events")))
     return events.dropDuplicatesWithinWatermark(["event_id"]) if distinct else events
 
 
@@ -46,7 +53,7 @@ def abandoned_checkout_stream(raw: DataFrame, timeout="30 seconds", lateness=DEF
     The session's state is one running ``max_by`` per user, so the state stays
     one row per open session however many events a user sends.
     """
-    events = (timed_events(raw, lateness, distinct=False)
+    events = (timed_events(raw, lateness, distinct=False, name="checkout_alerts")
               .filter(F.col("event_type").isin(CHECKOUT, PURCHASE))
               .withColumn("_rank", F.when(F.col("event_type") == CHECKOUT, 0).otherwise(1)))
     last = F.max_by(F.struct("event_id", "timestamp", "user_id", "cart_items", "event_type", "email", "ts",

@@ -58,3 +58,19 @@ def test_backfill_partitions_and_orders(spark, sf):
     bad = table.filter("event_date IS NOT NULL AND event_date <> to_date(ts)").count()
     assert bad == 0
     assert table.filter("ts IS NULL").count() == table.filter("event_date IS NULL").count()
+
+
+def test_flattened_messages_read_back(spark, sf):
+    from eventflow.operators.envelope import ENVELOPE_COLUMNS, flatten_events, read_flattened
+    from eventflow.sources.tables import read_raw_events
+    from eventflow.streaming.jobs import envelope_messages
+    envelopes = flatten_events(read_raw_events(spark, sf), keep=("key",))
+    back = read_flattened(envelope_messages(envelopes))
+    cols = [c for c in ENVELOPE_COLUMNS if c != "event_data"]
+    assert sorted(map(tuple, back.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, envelopes.select(*cols).collect()), key=str)
+    got = sorted((r.event_id, json.dumps(json.loads(r.event_data), sort_keys=True))
+                 for r in back.select("event_id", "event_data").collect() if r.event_id)
+    want = sorted((r.event_id, json.dumps(json.loads(r.event_data), sort_keys=True))
+                  for r in envelopes.select("event_id", "event_data").collect() if r.event_id)
+    assert got == want

@@ -139,3 +139,17 @@ def test_profile_merge_keeps_newest(spark):
     path = tempfile.mkdtemp(prefix="profiles-") + "/v2"
     write_profile_table(current, updates, path)
     assert spark.read.parquet(path).count() == 2
+
+
+def test_every_event_type_advances_event_time(spark):
+    """A late ad click alone moves the watermark, so a checkout's alert is not held back
+    until the next checkout or purchase arrives."""
+    work = tempfile.mkdtemp(prefix="stream-watermark-")
+    inbox = f"{work}/inbox"
+    _drop_file(spark, inbox, "a", [event("c9", "checkout_start", 0, user_id=9)])
+    args = dict(alerts_path=f"{work}/alerts", destination=f"{work}/messages", checkpoint=f"{work}/cp",
+                timeout="30 seconds", lateness="1 hour", trigger=ONCE)
+    apps.await_all(apps.start_abandoned_checkout_alerts(_stream(spark, f"{inbox}/*"), **args))
+    _drop_file(spark, inbox, "b", [event("k9", "ad_click", 7200, user_id=10)])
+    apps.await_all(apps.start_abandoned_checkout_alerts(_stream(spark, f"{inbox}/*"), **args))
+    assert [r.event_id for r in apps.read_alerts(spark, f"{work}/alerts").collect()] == ["c9"]
