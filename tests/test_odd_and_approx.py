@@ -10,7 +10,7 @@ import pytest
 from compare import assert_same_rows, duck_rows
 from eventflow.operators.encode import encode_events
 from eventflow.operators.validate import valid_events, validate_events
-from eventflow.plans import customers, events, journeys, landing, stations
+from eventflow.plans import events, journeys, stations
 from eventflow.sources.tables import read_raw_events
 from test_customers_sql import CASES as CUSTOMER_CASES
 from test_events_sql import CASES as EVENT_CASES
