@@ -93,6 +93,19 @@ def start_sensor_routing(readings: DataFrame, destination: str, checkpoint: str,
     return [main, bad]
 
 
+def start_live_funnel(raw: DataFrame, path: str, checkpoint: str, size="1 hour",
+                      lateness=jobs.DEFAULT_LATENESS, trigger: dict | None = None) -> StreamingQuery:
+    """The per-window funnel in update mode: every micro-batch rewrites the rows of
+    the windows it changed, so dashboards see windows fill; read the current table
+    with :func:`read_live_funnel`."""
+    return sinks.start_upserts(jobs.windowed_funnel_stream(raw, size, lateness), path, checkpoint, trigger)
+
+
+def read_live_funnel(spark, path: str) -> DataFrame:
+    return sinks.read_upserts(spark, path, ["window_start", "step"]).select(
+        "window_start", "window_end", "step", "event_type", "events", "ratio")
+
+
 def start_snapshot_routing(snapshots: DataFrame, destination: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Split each wide snapshot into per-metric readings, normalise them and write each

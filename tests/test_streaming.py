@@ -153,3 +153,18 @@ def test_every_event_type_advances_event_time(spark):
     _drop_file(spark, inbox, "b", [event("k9", "ad_click", 7200, user_id=10)])
     apps.await_all(apps.start_abandoned_checkout_alerts(_stream(spark, f"{inbox}/*"), **args))
     assert [r.event_id for r in apps.read_alerts(spark, f"{work}/alerts").collect()] == ["c9"]
+
+
+def test_live_funnel_updates_windows_as_they_fill(spark):
+    work = tempfile.mkdtemp(prefix="stream-funnel-")
+    inbox = f"{work}/inbox"
+    _drop_file(spark, inbox, "a", [event("i1", "ad_impression", 0, tracking_id="x"),
+                                   event("i2", "ad_impression", 60, tracking_id="y")])
+    run = dict(path=f"{work}/state", checkpoint=f"{work}/cp", size="1 hour", lateness="2 hours", trigger=ONCE)
+    apps.start_live_funnel(_stream(spark, f"{inbox}/*"), **run).awaitTermination()
+    first = {r.step: r.events for r in apps.read_live_funnel(spark, f"{work}/state").collect()}
+    assert first[1] == 2 and first[2] == 0
+    _drop_file(spark, inbox, "b", [event("k1", "ad_click", 120, tracking_id="x")])
+    apps.start_live_funnel(_stream(spark, f"{inbox}/*"), **run).awaitTermination()
+    rows = {r.step: r for r in apps.read_live_funnel(spark, f"{work}/state").collect()}
+    assert rows[1].events == 2 and rows[2].events == 1 and rows[2].ratio == 0.5 and rows[1].ratio is None
