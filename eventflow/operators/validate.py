@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions import json as J
-from eventflow.functions.time import parse_instant
+from eventflow.functions.time import parse_instant, utc_date
 from eventflow.schemas import (FIELDS_BY_TYPE, FUNNEL_STEPS, OPTIONAL_TEXT_FIELDS, REQUIRED_TEXT_FIELDS,
                                TYPED_FIELDS)
 
@@ -153,3 +153,27 @@ def valid_events(raw: DataFrame) -> DataFrame:
     this wide it measured about twice as slow.
     """
     return parse_events(raw).dropDuplicates(["event_id"])
+
+
+TYPED_EVENT_SCHEMA = ("event_id STRING, tracking_id STRING, timestamp STRING, ts TIMESTAMP, user_id BIGINT, "
+                      "event_type STRING, campaign_id STRING, ad_platform STRING, device STRING, landing_page STRING, "
+                      "referrer STRING, product_id STRING, cart_items ARRAY<STRING>, email STRING, order_id STRING, "
+                      "payment_method STRING, event_date DATE")
+
+
+def write_typed_events(raw: DataFrame, path: str) -> None:
+    """Land distinct valid events as a typed Parquet table partitioned by UTC date.
+
+    Reports that run many times over the same history read this table instead of
+    the raw topic: the JSON is parsed and de-duplicated once, and each report then
+    scans only the columns and dates it needs.
+    """
+    typed = valid_events(raw).withColumn("event_date", utc_date(F.col("ts")))
+    (typed.repartitionByRange(F.col("event_date"), F.col("user_id"))
+     .sortWithinPartitions("event_date", "user_id", "ts")
+     .write.mode("errorifexists").partitionBy("event_date").parquet(path))
+
+
+def read_typed_events(spark, path: str) -> DataFrame:
+    """The typed event table written by :func:`write_typed_events` (same columns as :func:`valid_events`)."""
+    return spark.read.schema(TYPED_EVENT_SCHEMA).parquet(path).select(*EVENT_COLUMNS)

@@ -8,6 +8,8 @@ same contract for tests and replays.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,8 +41,29 @@ def write_messages(messages: DataFrame, destination: str, topic: str | None = No
 
 
 def read_messages(spark: SparkSession, destination: str, topic: str) -> DataFrame:
-    """Messages of a topic in a folder destination (batch partitions of a fan-out included)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_path(destination, topic))
+    """Messages of a topic in a folder destination (micro-batch outputs of a stream included)."""
+    path = topic_path(destination, topic)
+    df = spark.read.parquet(path)
+    if "batch_id" in df.columns:
+        df = read_batches(spark, path)
+    return df.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+def write_batch_output(rows: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``batch_id=<n>/attempt=a<unique>``.
+
+    A replayed batch writes a new attempt next to the old one instead of deleting
+    anything; files only appear once a write commits, and :func:`read_batches`
+    keeps one committed attempt per batch, so replays neither duplicate nor lose rows.
+    """
+    rows.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All micro-batch outputs under ``path``, one committed attempt per batch."""
+    df = spark.read.parquet(path)
+    chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def start_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -67,14 +90,14 @@ def start_messages(stream: DataFrame, destination: str, topic: str, checkpoint:
 
 
 def start_upserts(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write the rows each micro-batch updated (update mode) as ``batch_id=<n>`` partitions.
+    """Write the rows each micro-batch updated (update mode) as ``batch_id=<n>`` outputs.
 
-    Re-running a batch after a failure overwrites the same partition, so a restart
-    neither duplicates nor loses updates; :func:`read_upserts` folds them into the
-    current table.
+    A batch replayed after a failure adds an identical attempt, so a restart
+    neither duplicates nor loses updates; :func:`read_upserts` folds the batches
+    into the current table.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        write_batch_output(batch, path, batch_id)
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -83,7 +106,7 @@ def start_upserts(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def read_upserts(spark: SparkSession, path: str, keys) -> DataFrame:
     """The current table behind :func:`start_upserts`: each key's row from its latest batch."""
-    updates = spark.read.parquet(path)
+    updates = read_batches(spark, path)
     cols = [c for c in updates.columns if c != "batch_id"]
     latest = F.max_by(F.struct(*[F.col(c) for c in cols if c not in keys]), F.col("batch_id"))
     return updates.groupBy(*keys).agg(latest.alias("r")).select(*keys, *[f"r.{c}" for c in cols if c not in keys])
@@ -95,10 +118,9 @@ def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: di
 
     ``outputs`` maps a file path (or, with ``kafka_options``, a ``kafka:<topic>``
     name) to a function turning the batch into that output's rows. The stateful
-    part of the stream runs once; each output of batch ``n`` is written to its own
-    ``batch_id=n`` partition with overwrite, so a batch replayed after a failure
-    replaces its files and a restart neither duplicates nor loses rows (Kafka
-    outputs are at-least-once).
+    part of the stream runs once; each output of batch ``n`` is written under
+    ``batch_id=n`` by :func:`write_batch_output`, so a restart neither duplicates
+    nor loses rows (Kafka outputs are at-least-once).
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -111,7 +133,7 @@ def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: di
                     rows.select("key", "value").write.format("kafka").options(**(kafka_options or {})) \
                         .option("topic", target[len("kafka:"):]).save()
                 else:
-                    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch_id={batch_id}")
+                    write_batch_output(rows, target, batch_id)
         finally:
             batch.unpersist()
 

@@ -39,7 +39,7 @@ def start_abandoned_checkout_alerts(raw: DataFrame, alerts_path: str, destinatio
 
 def read_alerts(spark, alerts_path: str) -> DataFrame:
     """The alert table written by :func:`start_abandoned_checkout_alerts`."""
-    return spark.read.parquet(alerts_path).drop("batch_id")
+    return sinks.read_batches(spark, alerts_path).drop("batch_id")
 
 
 def start_event_table_ingest(raw: DataFrame, table_path: str, destination: str, checkpoint: str,

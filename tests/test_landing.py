@@ -74,3 +74,18 @@ def test_flattened_messages_read_back(spark, sf):
     want = sorted((r.event_id, json.dumps(json.loads(r.event_data), sort_keys=True))
                   for r in envelopes.select("event_id", "event_data").collect() if r.event_id)
     assert got == want
+
+
+def test_typed_event_table_feeds_the_same_reports(spark, sf):
+    import tempfile
+    from eventflow.operators import checkout as C
+    from eventflow.operators.validate import read_typed_events, valid_events, write_typed_events
+    from eventflow.sources.tables import read_raw_events
+    path = tempfile.mkdtemp(prefix="typed-") + "/events"
+    write_typed_events(read_raw_events(spark, sf), path)
+    staged = read_typed_events(spark, path)
+    direct = valid_events(read_raw_events(spark, sf))
+    assert staged.count() == direct.count()
+    a = sorted(r.event_id for r in C.abandoned_checkouts(staged).collect())
+    b = sorted(r.event_id for r in C.abandoned_checkouts(direct).collect())
+    assert a == b

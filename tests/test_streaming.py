@@ -168,3 +168,12 @@ def test_live_funnel_updates_windows_as_they_fill(spark):
     apps.start_live_funnel(_stream(spark, f"{inbox}/*"), **run).awaitTermination()
     rows = {r.step: r for r in apps.read_live_funnel(spark, f"{work}/state").collect()}
     assert rows[1].events == 2 and rows[2].events == 1 and rows[2].ratio == 0.5 and rows[1].ratio is None
+
+
+def test_replayed_batch_is_read_once(spark):
+    work = tempfile.mkdtemp(prefix="batches-")
+    rows = spark.createDataFrame([("k", "v1"), ("k", "v2")], "key string, value string")
+    sinks.write_batch_output(rows, f"{work}/out", 0)
+    sinks.write_batch_output(rows, f"{work}/out", 0)
+    sinks.write_batch_output(rows.limit(1), f"{work}/out", 1)
+    assert sinks.read_batches(spark, f"{work}/out").count() == 3
