@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import instant, to_micros
-from eventflow.operators.sequence import with_neighbor, with_next_within
+from eventflow.operators.sequence import with_neighbor, with_next_within, with_range_matches
 
 CHECKOUT = "checkout_start"
 PURCHASE = "purchase"
@@ -105,48 +105,30 @@ def pending_checkouts(events: DataFrame, as_of, timeout="30 seconds") -> DataFra
             .select("user_id", "c.event_id", "c.ts", "c.cart_items", "c.email"))
 
 
-def _bucketed(df: DataFrame, width_us: int, shifts, ts: str = "ts") -> DataFrame:
-    """Copies of each row tagged with its time bucket shifted by each of ``shifts``."""
-    base = F.floor(_micros(F.col(ts)) / F.lit(width_us))
-    return df.withColumn("_bk", F.explode(F.array(*[base + F.lit(s) for s in shifts])))
-
-
 def join_checkouts_purchases(events: DataFrame, window="10 seconds") -> DataFrame:
     """Every checkout paired with each purchase of the same user within +/- ``window``.
 
     A checkout with no such purchase gives one row with NULL purchase columns. The
-    range join runs as an equi-join on ``(user_id, time bucket)`` with buckets one
-    window wide: each purchase is copied into its own and both neighbouring buckets,
-    so a checkout meets only purchases from at most three windows around it.
+    pairs come from a range frame over each user's time buckets
+    (:func:`with_range_matches`), so a checkout only meets purchases from its own
+    window and the events are read once.
     """
     w = to_micros(window)
-    width = max(w, 1)
-    checkouts = (events.filter(F.col("event_type") == CHECKOUT)
-                 .select("user_id", F.col("event_id").alias("checkout_event_id"), F.col("ts").alias("checkout_ts"),
-                         F.floor(_micros(F.col("ts")) / F.lit(width)).alias("_bk")))
-    purchases = _bucketed(events.filter(F.col("event_type") == PURCHASE)
-                          .select(F.col("user_id").alias("_u"), F.col("event_id").alias("purchase_event_id"),
-                                  "ts", "order_id"), width, (-1, 0, 1))
-    purchases = purchases.select("_u", "_bk", "purchase_event_id", F.col("ts").alias("purchase_ts"), "order_id")
-    cond = ((checkouts["user_id"] == purchases["_u"]) & (checkouts["_bk"] == purchases["_bk"])
-            & (F.abs(_micros(purchases["purchase_ts"]) - _micros(checkouts["checkout_ts"])) <= F.lit(w)))
-    return (checkouts.join(purchases, cond, "left")
-            .select("user_id", "checkout_event_id", "checkout_ts", "purchase_event_id", "purchase_ts", "order_id"))
+    picked = events.select("user_id", "event_id", "ts", "event_type", "order_id")
+    matched = with_range_matches(picked, ["user_id"], F.col("event_type") == CHECKOUT,
+                                 F.col("event_type") == PURCHASE, w, w, carry=("event_id", "ts", "order_id"))
+    pairs = matched.select("user_id", F.col("event_id").alias("checkout_event_id"),
+                           F.col("ts").alias("checkout_ts"), F.explode_outer("_matched").alias("p"))
+    return pairs.select("user_id", "checkout_event_id", "checkout_ts", F.col("p.event_id").alias("purchase_event_id"),
+                        F.col("p.ts").alias("purchase_ts"), F.col("p.order_id").alias("order_id"))
 
 
 def _without_purchase(events: DataFrame, anchor_type: str, before_us: int, after_us: int,
                       columns) -> DataFrame:
     """Events of ``anchor_type`` with no purchase of the same user in [ts - before, ts + after]."""
-    width = max(before_us, after_us, 1)
-    anchors = (events.filter(F.col("event_type") == anchor_type)
-               .withColumn("_bk", F.floor(_micros(F.col("ts")) / F.lit(width))))
-    shifts = sorted({-1, 0} | ({1} if before_us > 0 else set()))
-    purchases = _bucketed(events.filter(F.col("event_type") == PURCHASE)
-                          .select(F.col("user_id").alias("_u"), F.col("ts").alias("_pts")), width, shifts, ts="_pts")
-    delta = _micros(purchases["_pts"]) - _micros(anchors["ts"])
-    cond = ((anchors["user_id"] == purchases["_u"]) & (anchors["_bk"] == purchases["_bk"])
-            & (delta >= F.lit(-before_us)) & (delta <= F.lit(after_us)))
-    return anchors.join(purchases, cond, "left_anti").select(*columns)
+    matched = with_range_matches(events, ["user_id"], F.col("event_type") == anchor_type,
+                                 F.col("event_type") == PURCHASE, before_us, after_us)
+    return matched.filter(F.col("_matches") == 0).select(*columns)
 
 
 def unmatched_checkouts(events: DataFrame, window="10 seconds") -> DataFrame:

@@ -100,10 +100,13 @@ def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", nam
             .withColumn("_bk", F.floor(micros / F.lit(width))))
     for k in keys[1:]:
         base = base.filter(F.col(k).isNotNull())
-    real = base.withColumn("_real", F.lit(True))
-    shadow = (base.filter(micros >= (F.col("_bk") + 1) * F.lit(width) - F.lit(within_us))
-              .withColumn("_bk", F.col("_bk") + 1).withColumn("_real", F.lit(False)))
-    both = real.unionByName(shadow)
+    # Each row once in its own bucket, plus a shadow copy in the next bucket when it
+    # lies in the last ``within`` of its own; one generator, so the input is read once.
+    near_end = micros >= (F.col("_bk") + 1) * F.lit(width) - F.lit(within_us)
+    shift = F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    both = (base.select("*", shift.alias("_shift"))
+            .withColumn("_bk", F.col("_bk") + F.col("_shift"))
+            .withColumn("_real", F.col("_shift") == 0))
     frame = (Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(F.col(ts)))
              .rangeBetween(-within_us, 0))
     counted = both.withColumn(name, F.count(F.lit(1)).over(frame))
@@ -125,12 +128,46 @@ def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str
     width = bucket_us or max(4 * within_us, MICROS["hour"])
     micros = F.unix_micros(F.col(ts))
     base = df.withColumn("_bk", F.floor(micros / F.lit(width)))
-    real = base.withColumn("_real", F.lit(True))
-    shadow = (base.filter(micros < F.col("_bk") * F.lit(width) + F.lit(within_us))
-              .withColumn("_bk", F.col("_bk") - 1).withColumn("_real", F.lit(False)))
-    both = real.unionByName(shadow)
+    near_start = micros < F.col("_bk") * F.lit(width) + F.lit(within_us)
+    shift = F.explode(F.when(near_start, F.array(F.lit(0), F.lit(-1))).otherwise(F.array(F.lit(0))))
+    both = (base.select("*", shift.alias("_shift"))
+            .withColumn("_bk", F.col("_bk") + F.col("_shift"))
+            .withColumn("_real", F.col("_shift") == 0))
     row = F.struct(*[F.col(c).alias(c) for c in carry], F.col(ts).alias("_nts"))
     following = F.lead(row).over(Window.partitionBy(*keys, "_bk").orderBy(*order))
     staged = both.withColumn("_nx", following).filter(F.col("_real"))
     near = F.unix_micros(F.col("_nx._nts")) <= micros + F.lit(within_us)
     return staged.select(*df.columns, *[F.when(near, F.col(f"_nx.{c}")).alias(prefix + c) for c in carry])
+
+
+def with_range_matches(df: DataFrame, keys, anchor: Column, match: Column, before_us: int, after_us: int,
+                       carry=(), ts: str = "ts", bucket_us: int | None = None) -> DataFrame:
+    """Anchor rows with the ``match`` rows of the same key whose ts lies in
+    [anchor ts - before, anchor ts + after] (bounds inclusive).
+
+    Adds ``_matches`` (their number) and, when ``carry`` names columns, ``_matched``
+    (an array of structs of those columns). One pass and no join: rows are bucketed
+    by time (buckets at least as long as either bound); a match near a bucket edge
+    is also copied into the neighbouring bucket, so a range frame inside each
+    ``(key, bucket)`` partition sees every match. The list is bounded by the
+    matches themselves. Only anchor rows are returned.
+    """
+    keys, carry = list(keys), list(carry)
+    width = bucket_us or max(4 * max(before_us, after_us), MICROS["hour"])
+    micros = F.unix_micros(F.col(ts))
+    rows = (df.filter(anchor | match).withColumn("_is_anchor", anchor).withColumn("_is_match", match)
+            .withColumn("_bk", F.floor(micros / F.lit(width))))
+    near_end = F.col("_is_match") & (micros >= (F.col("_bk") + 1) * F.lit(width) - F.lit(before_us))
+    near_start = F.col("_is_match") & (micros < F.col("_bk") * F.lit(width) + F.lit(after_us))
+    shifts = F.filter(F.array(F.lit(0), F.when(near_end, F.lit(1)), F.when(near_start, F.lit(-1))),
+                      lambda x: x.isNotNull())
+    spread = (rows.select("*", F.explode(shifts).alias("_shift"))
+              .withColumn("_bk", F.col("_bk") + F.col("_shift")))
+    frame = (Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(F.col(ts)))
+             .rangeBetween(-before_us, after_us))
+    out = spread.withColumn("_matches", F.sum(F.col("_is_match").cast("long")).over(frame))
+    if carry:
+        picked = F.when(F.col("_is_match"), F.struct(*[F.col(c).alias(c) for c in carry]))
+        out = out.withColumn("_matched", F.collect_list(picked).over(frame))
+    out = out.filter(F.col("_is_anchor") & (F.col("_shift") == 0))
+    return out.select(*df.columns, "_matches", *(["_matched"] if carry else []))

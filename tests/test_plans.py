@@ -97,3 +97,18 @@ def test_trailing_count_matches_plain_window(spark, hot):
     w = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-within, 0)
     want = hot.withColumn("count", F.count(F.lit(1)).over(w))
     assert _rows(got, ["event_id", "count"]) == _rows(want, ["event_id", "count"])
+
+
+def test_range_matches_match_plain_window(spark, hot):
+    from eventflow.operators.sequence import with_range_matches
+    before, after = 20_000_000, 45_000_000
+    anchor, match = F.col("event_type") == "checkout_start", F.col("event_type") == "purchase"
+    got = with_range_matches(hot, ["user_id"], anchor, match, before, after, carry=("event_id",),
+                             bucket_us=50_000_000)
+    frame = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-before, after)
+    want = (hot.withColumn("_matches", F.sum(match.cast("long")).over(frame))
+            .withColumn("_matched", F.collect_list(F.when(match, F.struct("event_id"))).over(frame))
+            .filter(anchor))
+    def norm(df):
+        return sorted((r.event_id, r._matches, tuple(sorted(m.event_id for m in r._matched))) for r in df.collect())
+    assert norm(got) == norm(want)
