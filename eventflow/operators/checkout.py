@@ -54,6 +54,11 @@ def _ranked(events: DataFrame, as_of=None) -> DataFrame:
     return picked.withColumn("_rank", F.when(F.col("event_type") == CHECKOUT, 0).otherwise(1))
 
 
+def checkout_sequence(events: DataFrame, as_of=None) -> DataFrame:
+    """Checkouts and purchases (up to ``as_of``) with ``_rank``: 0 for a checkout, 1 for a purchase."""
+    return _ranked(events, as_of)
+
+
 def checkout_outcomes(events: DataFrame, timeout="30 seconds", as_of=None,
                       bucket_us: int | None = None) -> DataFrame:
     """Every checkout with ``abandoned`` (no later checkout or purchase of the user

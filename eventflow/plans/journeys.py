@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators import journeys as J
-from eventflow.operators.checkout import checkout_outcomes
+from eventflow.functions.time import to_micros
+from eventflow.operators.checkout import CHECKOUT, ORDER, PURCHASE, checkout_outcomes, checkout_sequence
+from eventflow.operators.sequence import with_next_within, with_range_matches
 from eventflow.functions.steps import first_by_time
 from eventflow.operators.validate import valid_events
 from eventflow.plans.reference_sql import with_events
@@ -99,6 +101,24 @@ def campaign_abandonment_rate(spark, folder, timeout="30 seconds"):
     return per.withColumn("rate", F.col("abandoned") / F.col("checkouts"))
 
 
+def checkout_recovery_rate(spark, folder, timeout="30 seconds", recovery="24 hours"):
+    """Per attributed campaign: abandoned checkouts and how many the user recovered
+    with a purchase within ``recovery`` after the checkout, for judging reminder value."""
+    events = _events(spark, folder)
+    ranked = checkout_sequence(events)
+    flagged = with_next_within(ranked, ["user_id"], list(ORDER), ["event_id"], to_micros(timeout), prefix="next_")
+    abandoned = (F.col("event_type") == CHECKOUT) & F.col("next_event_id").isNull()
+    recovered = with_range_matches(flagged, ["user_id"], abandoned, F.col("event_type") == PURCHASE,
+                                   0, to_micros(recovery))
+    campaigns = (J.journey_events(events).groupBy("tracking_id")
+                 .agg(first_by_time(F.col("campaign_id"), F.col("campaign_id").isNotNull()).alias("_campaign"))
+                 .filter(F.col("_campaign").isNotNull()))
+    per = (recovered.filter(F.col("tracking_id").isNotNull()).select("tracking_id", "_matches")
+           .join(campaigns, "tracking_id").groupBy(F.col("_campaign").alias("campaign_id"))
+           .agg(F.count(F.lit(1)).alias("abandoned"), F.count_if(F.col("_matches") > 0).alias("recovered")))
+    return per.withColumn("recovery_rate", F.col("recovered") / F.col("abandoned"))
+
+
 # --- DuckDB reference statements (test oracles) -------------------------------
 
 _STEP = ("CASE event_type " + " ".join(f"WHEN '{n}' THEN {i}" for i, n in enumerate(FUNNEL_STEPS, 1))
@@ -258,3 +278,17 @@ o AS (SELECT event_id, tracking_id, (next_ts IS NULL OR next_ts > ts + INTERVAL
 SELECT jc.campaign AS campaign_id, count(*) AS checkouts, count(*) FILTER (WHERE abandoned) AS abandoned,
        count(*) FILTER (WHERE abandoned) / count(*) AS rate
 FROM o JOIN jc USING (tracking_id) WHERE jc.campaign IS NOT NULL GROUP BY 1""")
+
+CHECKOUT_RECOVERY_RATE_SQL = with_events(f"""
+WITH {_ATTRIBUTED},
+seq AS (
+  SELECT *, lead(ts) OVER (PARTITION BY user_id ORDER BY ts,
+             CASE WHEN event_type = 'checkout_start' THEN 0 ELSE 1 END, event_id) AS next_ts
+  FROM valid WHERE event_type IN ('checkout_start', 'purchase')),
+a AS (SELECT * FROM seq WHERE event_type = 'checkout_start' AND tracking_id IS NOT NULL
+        AND (next_ts IS NULL OR next_ts > ts + INTERVAL 30 SECOND)),
+r AS (SELECT a.*, EXISTS (SELECT 1 FROM valid p WHERE p.event_type = 'purchase' AND p.user_id = a.user_id
+                           AND p.ts >= a.ts AND p.ts <= a.ts + INTERVAL 24 HOUR) AS rec FROM a)
+SELECT jc.campaign AS campaign_id, count(*) AS abandoned, count(*) FILTER (WHERE rec) AS recovered,
+       count(*) FILTER (WHERE rec) / count(*) AS recovery_rate
+FROM r JOIN jc USING (tracking_id) WHERE jc.campaign IS NOT NULL GROUP BY 1""")
