@@ -143,16 +143,27 @@ def parse_events(raw: DataFrame, keep=()) -> DataFrame:
     return valid.select(*keep, *_typed_columns(None))
 
 
-def valid_events(raw: DataFrame) -> DataFrame:
+def valid_events(raw: DataFrame, columns=None) -> DataFrame:
     """Valid typed events, one row per distinct event_id.
 
     Copies of an event (producer retries, re-delivered records) carry identical
     payloads, so keeping any one per event_id is exact. The de-duplication hashes
-    on event_id (uniform UUIDs, so no hot key) and combines copies map-side before
-    the shuffle. A full-row ``distinct`` would use a hash aggregate, but over keys
-    this wide it measured about twice as slow.
+    on event_id (uniform UUIDs, so no hot key) and combines copies map-side.
+
+    Without ``columns`` it is ``dropDuplicates``, whose unused columns Catalyst
+    prunes per query. Queries that use the events twice (an aggregate joined back,
+    a bucket-edge repair) pass the ``columns`` they need: the row is then reduced
+    with a deterministic aggregate over one struct of exactly those columns, so
+    both uses share one de-duplication shuffle and the topic is parsed once
+    (``dropDuplicates`` relies on ``first``, which Spark never reuses).
     """
-    return parse_events(raw).dropDuplicates(["event_id"])
+    if columns is None:
+        return parse_events(raw).dropDuplicates(["event_id"])
+    rest = [c for c in columns if c != "event_id"]
+    parsed = parse_events(raw).select("event_id", *rest)
+    # Copies are identical, so the maximum over a constant key is any copy.
+    one = parsed.groupBy("event_id").agg(F.max_by(F.struct(*rest), F.lit(0)).alias("_e"))
+    return one.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in rest])
 
 
 TYPED_EVENT_SCHEMA = ("event_id STRING, tracking_id STRING, timestamp STRING, ts TIMESTAMP, user_id BIGINT, "

@@ -11,8 +11,8 @@ from eventflow.plans.reference_sql import with_events
 from eventflow.sources.tables import read_raw_events, read_table
 
 
-def _events(spark, folder):
-    return valid_events(read_raw_events(spark, folder))
+def _events(spark, folder, columns=None):
+    return valid_events(read_raw_events(spark, folder), columns)
 
 
 def _profiles(spark, folder):
@@ -50,11 +50,11 @@ def ip_purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
 
 
 def past_behavior(spark, folder):
-    return U.past_behavior(_events(spark, folder))
+    return U.past_behavior(_events(spark, folder, ("user_id", "event_type", "ts")))
 
 
 def fraud_review_queue(spark, folder):
-    return U.fraud_review_queue(_events(spark, folder), _profiles(spark, folder))
+    return U.fraud_review_queue(_events(spark, folder, ("user_id", "event_type", "ts")), _profiles(spark, folder))
 
 
 # --- DuckDB reference statements (test oracles) -------------------------------

@@ -90,7 +90,8 @@ def retargeting_candidates(spark: SparkSession, folder: str, wait="10 minutes")
 
 
 def checkout_purchase_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return C.checkout_purchase_latency_quantiles(valid_events(read_raw_events(spark, folder)))
+    columns = ("user_id", "event_type", "ts", "payment_method")
+    return C.checkout_purchase_latency_quantiles(valid_events(read_raw_events(spark, folder), columns))
 
 
 # --- DuckDB reference statements (test oracles) -------------------------------

@@ -16,8 +16,13 @@ from eventflow.schemas import FUNNEL_STEPS
 from eventflow.sources.tables import read_raw_events, read_table
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return valid_events(read_raw_events(spark, folder))
+def _events(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    return valid_events(read_raw_events(spark, folder), columns)
+
+
+# Columns of the reports that read the events twice (see valid_events).
+_ATTRIBUTION = ("tracking_id", "ts", "user_id", "event_type", "campaign_id")
+_CHECKOUT_ATTRIBUTION = _ATTRIBUTION + ("timestamp", "cart_items", "email")
 
 
 def journey_summary(spark, folder):
@@ -41,11 +46,11 @@ def dropoff_alerts(spark, folder, below: float = 0.20):
 
 
 def abandoned_products(spark, folder):
-    return J.abandoned_products(_events(spark, folder))
+    return J.abandoned_products(_events(spark, folder, ("tracking_id", "event_type", "product_id")))
 
 
 def top_abandoned_products(spark, folder, k: int = 10):
-    return J.top_abandoned_products(_events(spark, folder), k=k)
+    return J.top_abandoned_products(_events(spark, folder, ("tracking_id", "event_type", "product_id")), k=k)
 
 
 def frequent_abandoners(spark, folder, min_journeys: int = 3):
@@ -65,19 +70,20 @@ def reallocate_budget(spark, folder, total: float = 1_000_000.0):
 
 
 def drop_bounced_journeys(spark, folder, min_events: int = 2):
-    return J.drop_bounced_journeys(_events(spark, folder), min_events=min_events)
+    return J.drop_bounced_journeys(_events(spark, folder, ("tracking_id", "user_id", "event_type", "ts")),
+                                   min_events=min_events)
 
 
 def journey_path_counts(spark, folder):
-    return J.journey_path_counts(_events(spark, folder))
+    return J.journey_path_counts(_events(spark, folder, ("tracking_id", "ts", "event_type")))
 
 
 def daily_campaign_report(spark, folder):
-    return J.daily_campaign_report(_events(spark, folder))
+    return J.daily_campaign_report(_events(spark, folder, _ATTRIBUTION))
 
 
 def approx_daily_unique_users(spark, folder):
-    return J.approx_daily_unique_users(_events(spark, folder))
+    return J.approx_daily_unique_users(_events(spark, folder, _ATTRIBUTION))
 
 
 def user_lifetime_summary(spark, folder):
@@ -90,7 +96,7 @@ def approx_top_carted_products(spark, folder, k: int = 20):
 
 def campaign_abandonment_rate(spark, folder, timeout="30 seconds"):
     """Per attributed campaign: checkouts, abandoned checkouts and their ratio."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, _CHECKOUT_ATTRIBUTION)
     campaigns = (J.journey_events(events).groupBy("tracking_id")
                  .agg(first_by_time(F.col("campaign_id"), F.col("campaign_id").isNotNull()).alias("_campaign"))
                  .filter(F.col("_campaign").isNotNull()))
@@ -104,7 +110,7 @@ def campaign_abandonment_rate(spark, folder, timeout="30 seconds"):
 def checkout_recovery_rate(spark, folder, timeout="30 seconds", recovery="24 hours"):
     """Per attributed campaign: abandoned checkouts and how many the user recovered
     with a purchase within ``recovery`` after the checkout, for judging reminder value."""
-    events = _events(spark, folder)
+    events = _events(spark, folder, _ATTRIBUTION)
     ranked = checkout_sequence(events)
     flagged = with_next_within(ranked, ["user_id"], list(ORDER), ["event_id"], to_micros(timeout), prefix="next_")
     abandoned = (F.col("event_type") == CHECKOUT) & F.col("next_event_id").isNull()

@@ -13,4 +13,5 @@ def conversion_propensity_model(spark, folder, horizon="2 minutes", open_after="
 
 
 def purchase_anomaly_model(spark, folder, min_history: int = 3, threshold: float = 3.0):
-    return M.purchase_anomalies(valid_events(read_raw_events(spark, folder)), min_history, threshold)
+    events = valid_events(read_raw_events(spark, folder), ("user_id", "event_type", "ts"))
+    return M.purchase_anomalies(events, min_history, threshold)
