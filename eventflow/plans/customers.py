@@ -20,10 +20,12 @@ def _profiles(spark, folder):
 
 
 def current_user_profiles(spark, folder):
+    """One current profile per user: the version with the greatest updated_at."""
     return U.current_profiles(_profiles(spark, folder))
 
 
 def enrich_events(spark, folder):
+    """Every distinct event with its user's country, city and IP address from the current profile."""
     return (U.enrich_events(_events(spark, folder), _profiles(spark, folder))
             .select("event_id", "user_id", "event_type", "ts", "country_code", "city", "ip_address"))
 
@@ -38,22 +40,27 @@ def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
 
 
 def cart_velocity(spark, folder, n: int = 10, within="5 seconds"):
+    """Cart adds whose user made at least ``n`` cart adds in the trailing ``within``."""
     return U.cart_velocity(_events(spark, folder), n=n, within=within)
 
 
 def purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
+    """Purchases whose user made at least ``n`` purchases in the trailing ``within``."""
     return U.purchase_velocity(_events(spark, folder), n=n, within=within)
 
 
 def ip_purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
+    """Purchases from an IP address that saw at least ``n`` purchases in the trailing ``within``."""
     return U.ip_purchase_velocity(_events(spark, folder), _profiles(spark, folder), n=n, within=within)
 
 
 def past_behavior(spark, folder):
+    """Every event with the user's earlier purchase count and last purchase time."""
     return U.past_behavior(_events(spark, folder, ("user_id", "event_type", "ts")))
 
 
 def fraud_review_queue(spark, folder):
+    """Users flagged by the cart or purchase velocity rule, with counts, times, country and IP."""
     return U.fraud_review_queue(_events(spark, folder, ("user_id", "event_type", "ts")), _profiles(spark, folder))
 
 

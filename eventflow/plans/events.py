@@ -69,27 +69,33 @@ def abandoned_checkouts(spark: SparkSession, folder: str, timeout="30 seconds")
 
 
 def latest_checkouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most recent checkout, the keyed state a recovery flow would act on."""
     return C.latest_checkouts(valid_events(read_raw_events(spark, folder)))
 
 
 def pending_checkouts(spark: SparkSession, folder: str, as_of="2025-03-20T12:00:00Z",
                       timeout="30 seconds") -> DataFrame:
+    """Checkouts still open at ``as_of``: neither cleared by a later event nor timed out."""
     return C.pending_checkouts(valid_events(read_raw_events(spark, folder)), as_of=as_of, timeout=timeout)
 
 
 def join_checkouts_purchases(spark: SparkSession, folder: str, window="10 seconds") -> DataFrame:
+    """Every checkout paired with each purchase of the same user within +/- ``window``."""
     return C.join_checkouts_purchases(valid_events(read_raw_events(spark, folder)), window=window)
 
 
 def unmatched_checkouts(spark: SparkSession, folder: str, window="10 seconds") -> DataFrame:
+    """Checkouts with no purchase of the same user within +/- ``window``."""
     return C.unmatched_checkouts(valid_events(read_raw_events(spark, folder)), window=window)
 
 
 def retargeting_candidates(spark: SparkSession, folder: str, wait="10 minutes") -> DataFrame:
+    """Ad clicks not followed by a purchase within ``wait``, with the time to send an offer."""
     return C.retargeting_candidates(valid_events(read_raw_events(spark, folder)), wait=wait)
 
 
 def checkout_purchase_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and tail checkout-to-purchase time per payment method."""
     columns = ("user_id", "event_type", "ts", "payment_method")
     return C.checkout_purchase_latency_quantiles(valid_events(read_raw_events(spark, folder), columns))
 

@@ -25,71 +25,88 @@ _ATTRIBUTION = ("tracking_id", "ts", "user_id", "event_type", "campaign_id")
 
 
 def journey_summary(spark, folder):
+    """One row per journey: user, span, size, furthest step, campaign and purchase flag."""
     return J.journey_summary(_events(spark, folder))
 
 
 def funnel_conversion(spark, folder, unit: str = "tracking_id"):
+    """Units (journeys or users) reaching each funnel step, with conversion and drop-off."""
     return J.funnel_conversion(_events(spark, folder), unit=unit)
 
 
 def funnel_by_segment(spark, folder):
+    """Journeys reaching each funnel step per ad platform and device."""
     return J.funnel_by_segment(_events(spark, folder))
 
 
 def funnel_over_event_table(spark, folder):
+    """Journey funnel counts over the landed envelope table."""
     return J.envelope_funnel(read_table(spark, folder, "event_log"))
 
 
 def dropoff_alerts(spark, folder, below: float = 0.20):
+    """Campaigns whose click-to-cart conversion is below ``below``, for an alert message."""
     return J.dropoff_alerts(_events(spark, folder), below=below)
 
 
 def abandoned_products(spark, folder):
+    """Products carted in journeys that bought nothing, with the number of such journeys."""
     return J.abandoned_products(_events(spark, folder, ("tracking_id", "event_type", "product_id")))
 
 
 def top_abandoned_products(spark, folder, k: int = 10):
+    """The ``k`` products abandoned in the most journeys."""
     return J.top_abandoned_products(_events(spark, folder, ("tracking_id", "event_type", "product_id")), k=k)
 
 
 def frequent_abandoners(spark, folder, min_journeys: int = 3):
+    """Users with at least ``min_journeys`` journeys that carted and never bought."""
     return J.frequent_abandoners(_events(spark, folder), min_journeys=min_journeys)
 
 
 def cart_reminders(spark, folder, min_adds: int = 3):
+    """Journeys with at least ``min_adds`` cart adds and no purchase, to receive a reminder."""
     return J.cart_reminders(_events(spark, folder), min_adds=min_adds)
 
 
 def campaign_conversion(spark, folder):
+    """Clicks, purchases and purchases per click of each campaign's attributed journeys."""
     return J.campaign_conversion(_events(spark, folder))
 
 
 def reallocate_budget(spark, folder, total: float = 1_000_000.0):
+    """Campaigns ranked by purchase rate with a ``total`` budget split in proportion to it."""
     return J.reallocate_budget(J.campaign_conversion(_events(spark, folder)), total=total)
 
 
 def drop_bounced_journeys(spark, folder, min_events: int = 2):
+    """Events of journeys with at least ``min_events`` events (single-event journeys removed)."""
     return J.drop_bounced_journeys(_events(spark, folder, ("tracking_id", "user_id", "event_type", "ts")),
                                    min_events=min_events)
 
 
 def journey_path_counts(spark, folder):
+    """How many journeys follow each sequence of event types, and how many of them bought."""
     return J.journey_path_counts(_events(spark, folder, ("tracking_id", "ts", "event_type")))
 
 
 def daily_campaign_report(spark, folder):
+    """Per UTC day and campaign: events per funnel step, distinct users and click-through rate."""
     return J.daily_campaign_report(_events(spark, folder, _ATTRIBUTION))
 
 
 def approx_daily_unique_users(spark, folder):
+    """Estimated distinct users per UTC day and campaign from HyperLogLog++ sketches."""
     return J.approx_daily_unique_users(_events(spark, folder, _ATTRIBUTION))
 
 
 def user_lifetime_summary(spark, folder):
+    """Per user: journeys, events, purchases, campaigns seen, first and last activity."""
     return J.user_lifetime_summary(_events(spark, folder))
 
 
 def approx_top_carted_products(spark, folder, k: int = 20):
+    """The ``k`` products added to carts most often."""
     return J.top_carted_products(_events(spark, folder), k=k)
 
 

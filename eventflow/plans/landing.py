@@ -25,26 +25,32 @@ def event_table_backfill(spark, folder, table_path: str | None = None):
 
 
 def ad_clicks(spark, folder):
+    """The refined ad-click view of the event table."""
     return E.ad_clicks(read_table(spark, folder, "event_log"))
 
 
 def validation_error_summary(spark, folder):
+    """Raw records per arrival day and validation outcome, with each outcome's share."""
     return Q.validation_error_summary(read_raw_events(spark, folder))
 
 
 def event_log_quality_report(spark, folder):
+    """Per stored event type: rows, distinct events and defect counts."""
     return Q.event_log_quality_report(read_table(spark, folder, "event_log"))
 
 
 def duplicate_events(spark, folder):
+    """Event ids delivered more than once, with distinct offsets and arrival span."""
     return Q.duplicate_events(read_raw_events(spark, folder))
 
 
 def late_events(spark, folder, grace="10 minutes"):
+    """Valid records more than ``grace`` behind the event-time high-water mark on arrival."""
     return Q.late_events(read_raw_events(spark, folder), grace=grace)
 
 
 def raw_event_tap(spark, folder):
+    """Every raw record as one log line."""
     return Q.tap_lines(read_raw_events(spark, folder))
 
 

@@ -8,10 +8,12 @@ from eventflow.sources.tables import read_raw_events, read_table
 
 
 def conversion_propensity_model(spark, folder, horizon="2 minutes", open_after="1 hour"):
+    """Purchase probability per journey from its early activity; open journeys are scored."""
     return M.conversion_propensity(valid_events(read_raw_events(spark, folder)),
                                    read_table(spark, folder, "user_profiles"), horizon, open_after)
 
 
 def purchase_anomaly_model(spark, folder, min_history: int = 3, threshold: float = 3.0):
+    """Each purchase scored against the same user's earlier purchase rhythm."""
     events = valid_events(read_raw_events(spark, folder), ("user_id", "event_type", "ts"))
     return M.purchase_anomalies(events, min_history, threshold)

@@ -17,43 +17,53 @@ def _readings(spark, folder):
 
 
 def unpivot_snapshots(spark, folder):
+    """Wide station snapshots as one (sensor, ts, metric, value) row per non-NULL metric."""
     return S.unpivot_snapshots(read_table(spark, folder, "station_snapshots"))
 
 
 def snapshot_metric_routing(spark, folder):
+    """Snapshot values split per metric, normalised and tagged with their metric's topic."""
     long = S.unpivot_snapshots(read_table(spark, folder, "station_snapshots"))
     return S.route_readings(long).select("sensor", "ts", "metric", "value", "topic")
 
 
 def sensor_metric_routing(spark, folder):
+    """Valid readings, normalised and tagged with the topic named after their metric."""
     return S.route_readings(_readings(spark, folder)).select("sensor", "metric", "value", "ts", "topic")
 
 
 def station_current_values(spark, folder):
+    """The current value of each station and metric (latest ts, then greatest value)."""
     return S.current_values(_readings(spark, folder))
 
 
 def measure_groups(spark, folder, group: str = "air"):
+    """The latest wide air, ground or water record per station."""
     return S.measure_groups(_readings(spark, folder), group=group)
 
 
 def sensor_hourly_stats(spark, folder):
+    """Hourly count, minimum, maximum and mean per station and metric."""
     return S.hourly_stats(_readings(spark, folder))
 
 
 def sensor_value_quantiles(spark, folder):
+    """5th, 50th and 95th percentile of each station's metric values."""
     return S.value_quantiles(_readings(spark, folder))
 
 
 def stale_stations(spark, folder, as_of="2025-03-09T12:00:00Z", threshold="1 hour"):
+    """Stations silent for longer than ``threshold`` at ``as_of``."""
     return S.stale_stations(_readings(spark, folder), as_of=as_of, threshold=threshold)
 
 
 def reading_quality_report(spark, folder):
+    """Per station, readings that validation or normalisation would reject or change."""
     return S.quality_report(_readings(spark, folder))
 
 
 def weather_alert_feed(spark, folder, kinds=DEFAULT_ALERT_KINDS):
+    """One row per stored alert of the chosen ``kinds``, ready for the weather-alerts feed."""
     return W.alert_feed(read_table(spark, folder, "alert_responses"), kinds)
 
 
@@ -65,18 +75,22 @@ def publish_weather_alerts(spark, folder, destination: str, kinds=DEFAULT_ALERT_
 
 
 def distinct_active_alerts(spark, folder):
+    """One row per alert ever seen: first and last sighting, polls and latest content."""
     return W.distinct_alerts(read_table(spark, folder, "alert_responses"))
 
 
 def alert_counts_by_event(spark, folder):
+    """New alerts per UTC day of first sighting and alert kind."""
     return W.alert_counts_by_event(read_table(spark, folder, "alert_responses"))
 
 
 def forecast_periods_feed(spark, folder):
+    """One row per forecast period of the stored grid-point replies."""
     return W.forecast_periods(read_table(spark, folder, "forecast_responses"))
 
 
 def latest_forecast_by_grid(spark, folder):
+    """The newest usable forecast per grid point with its first period."""
     return W.latest_forecasts(read_table(spark, folder, "forecast_responses"))
 
 

@@ -203,3 +203,23 @@ def test_reminder_and_dropoff_messages(spark):
     values = [event(f"a{i}", "add_to_cart", i, tracking_id="ja", user_id=7) for i in range(3)]
     msgs = J.reminder_messages(J.cart_reminders(valid_events(raw_frame(spark, values)))).collect()
     assert [(m.key, json.loads(m.value)["tracking_id"]) for m in msgs] == [("7", "ja")]
+
+
+def test_reading_normalisation_rules(spark):
+    import datetime as dt
+    from eventflow.operators.sensors import normalize_readings, quarantined_readings, route_readings
+    from eventflow.schemas import TABLE_SCHEMAS
+    t = dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc)
+    rows = [("s", "temperature", -0.004, t), ("s", "pressure", 20.126, t), ("s", "uv_index", 2.675, t),
+            ("s", "wind_direction", 365.0, t), ("s", "soil_humidity", None, t), ("s", "co2", 400.0, t)]
+    df = spark.createDataFrame(rows, TABLE_SCHEMAS["sensor_readings"])
+    routed = {r.metric: (r.value, r.topic) for r in route_readings(df).collect()}
+    assert routed["temperature"] == (0.0, "sensor_temperature")
+    assert routed["pressure"][0] == 20.13 and routed["uv_index"][0] == 2.68
+    assert routed["wind_direction"][0] == 365.0 and routed["soil_humidity"][0] is None
+    assert "co2" not in routed
+    assert [r.metric for r in quarantined_readings(df).collect()] == ["co2"]
+    wrapped = {r.metric: r.value for r in normalize_readings(
+        df.union(spark.createDataFrame([("s", "wind_speed", -5.0, t)], TABLE_SCHEMAS["sensor_readings"])),
+        circular=("wind_direction", "wind_speed")).collect()}
+    assert wrapped["wind_direction"] == 5.0 and wrapped["wind_speed"] == 355.0
