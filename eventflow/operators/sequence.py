@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS
 
-DEFAULT_BUCKET = MICROS["hour"]
+# Bucket length of the summary-repaired helpers: short enough that one very active
+# key's bucket stays small, long enough that the per-bucket summary stays far
+# smaller than the events.
+DEFAULT_BUCKET = 10 * MICROS["minute"]
+# Shadow-row helpers use buckets of at least this many window lengths (shadow
+# copies are then at most 1/8 of the rows) and never shorter than a minute.
+SHADOW_FACTOR = 8
 
 
 def _bucket(ts: str, bucket_us: int) -> Column:
@@ -93,7 +99,7 @@ def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", nam
     or ts are dropped (no key, no window).
     """
     keys = list(keys)
-    width = bucket_us or max(4 * within_us, MICROS["hour"])
+    width = bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"])
     micros = F.unix_micros(F.col(ts))
     base = (df.filter(F.col(ts).isNotNull())
             .filter(F.lit(True) if not keys else F.col(keys[0]).isNotNull())
@@ -125,7 +131,7 @@ def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str
     one pass, no join, and no task holds more than one key's bucket.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    width = bucket_us or max(4 * within_us, MICROS["hour"])
+    width = bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"])
     micros = F.unix_micros(F.col(ts))
     base = df.withColumn("_bk", F.floor(micros / F.lit(width)))
     near_start = micros < F.col("_bk") * F.lit(width) + F.lit(within_us)
@@ -153,7 +159,7 @@ def with_range_matches(df: DataFrame, keys, anchor: Column, match: Column, befor
     matches themselves. Only anchor rows are returned.
     """
     keys, carry = list(keys), list(carry)
-    width = bucket_us or max(4 * max(before_us, after_us), MICROS["hour"])
+    width = bucket_us or max(SHADOW_FACTOR * max(before_us, after_us), MICROS["minute"])
     micros = F.unix_micros(F.col(ts))
     rows = (df.filter(anchor | match).withColumn("_is_anchor", anchor).withColumn("_is_match", match)
             .withColumn("_bk", F.floor(micros / F.lit(width))))
