@@ -3,7 +3,7 @@
 A message destination holds ``(key, value)`` records per topic. With a Kafka
 connector on the classpath it is a Kafka cluster (``kafka.bootstrap.servers``);
 otherwise it is a folder with one Parquet sub-folder per topic, which keeps the
-same contract for tests and replays.
+same message layout for tests and replays.
 """
 
 from __future__ import annotations

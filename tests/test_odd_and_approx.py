@@ -1,4 +1,4 @@
-"""The reference comparisons on the copy with nulls and repeated rows and keys,
+"""The SQL comparisons on the table copy with nulls and repeated rows and keys,
 error bounds of the approximate queries, and the encode/decode law."""
 
 import json
