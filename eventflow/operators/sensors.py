@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS, floor_to, instant, to_micros
+from eventflow.operators.sequence import with_neighbor
 from eventflow.schemas import MEASURE_GROUPS, METRICS
 
 TOPIC_PREFIX = "sensor_"
@@ -103,6 +104,21 @@ def stale_stations(readings: DataFrame, as_of, threshold="1 hour") -> DataFrame:
             .select("sensor", "last_seen", silent.alias("silent_seconds")))
 
 
+def reading_gaps(readings: DataFrame, threshold="5 minutes") -> DataFrame:
+    """Gaps longer than ``threshold`` between consecutive readings of a station's metric.
+
+    The previous reading comes from the time-bucketed sequence helper, so a very
+    busy station is split by time instead of landing in one task.
+    """
+    seq = with_neighbor(readings.select("sensor", "metric", "ts"), ["sensor", "metric"], ["ts"], ["ts"],
+                        direction="prev", prefix="prev_")
+    gap = (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts"))) / F.lit(1_000_000.0)
+    return (seq.filter(F.col("prev_ts").isNotNull()
+                       & (F.unix_micros(F.col("ts")) - F.unix_micros(F.col("prev_ts")) > F.lit(to_micros(threshold))))
+            .select("sensor", "metric", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
+                    gap.alias("gap_seconds")))
+
+
 def quality_report(readings: DataFrame, metrics=METRICS) -> DataFrame:
     """Per station, readings that validation or normalisation would reject or change."""
     valid = F.coalesce(F.col("metric").isin(*metrics), F.lit(False))

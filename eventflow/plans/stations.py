@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from eventflow.operators import sensors as S
 from eventflow.operators import weather as W
 from eventflow.schemas import MEASURE_GROUPS, METRICS
@@ -57,6 +59,12 @@ def stale_stations(spark, folder, as_of="2025-03-09T12:00:00Z", threshold="1 hou
     return S.stale_stations(_readings(spark, folder), as_of=as_of, threshold=threshold)
 
 
+def sensor_gap_report(spark, folder, threshold="5 minutes"):
+    """Gaps longer than ``threshold`` between consecutive valid readings of each station's metric."""
+    readings = _readings(spark, folder).filter(F.col("metric").isin(*METRICS))
+    return S.reading_gaps(readings, threshold)
+
+
 def reading_quality_report(spark, folder):
     """Per station, readings that validation or normalisation would reject or change."""
     return S.quality_report(_readings(spark, folder))
@@ -203,3 +211,9 @@ SELECT office, grid_x, grid_y, response_id, fetched_at,
        json_extract_string(body, '$.properties.periods[0].name') AS first_name,
        json_extract_string(body, '$.properties.periods[0].detailedForecast') AS first_detailed_forecast
 FROM u WHERE rn = 1"""
+
+SENSOR_GAP_REPORT_SQL = f"""
+SELECT sensor, metric, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_us(prev)) / 1e6 AS gap_seconds
+FROM (SELECT sensor, metric, ts, lag(ts) OVER (PARTITION BY sensor, metric ORDER BY ts) AS prev
+      FROM sensor_readings WHERE metric IN ({_METRIC_LIST}))
+WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 300000000"""
