@@ -13,6 +13,7 @@ from eventflow.functions.steps import first_by_time
 from eventflow.operators.validate import valid_events
 from eventflow.plans.reference_sql import with_events
 from eventflow.schemas import FUNNEL_STEPS
+from eventflow.sources.sinks import write_messages
 from eventflow.sources.tables import read_raw_events, read_table
 
 
@@ -69,6 +70,18 @@ def cart_reminders(spark, folder, min_adds: int = 3):
     return J.cart_reminders(_events(spark, folder), min_adds=min_adds)
 
 
+def publish_cart_reminders(spark, folder, destination: str, min_adds: int = 3, kafka_options: dict | None = None):
+    """Send one reminder message per returned journey to the cart-reminders topic."""
+    write_messages(J.reminder_messages(cart_reminders(spark, folder, min_adds)), destination, "cart-reminders",
+                   kafka_options=kafka_options)
+
+
+def publish_dropoff_alerts(spark, folder, destination: str, below: float = 0.20, kafka_options: dict | None = None):
+    """Send one alert message per campaign under the drop-off threshold to the campaign-alerts topic."""
+    write_messages(J.dropoff_messages(dropoff_alerts(spark, folder, below)), destination, "campaign-alerts",
+                   kafka_options=kafka_options)
+
+
 def campaign_conversion(spark, folder):
     """Clicks, purchases and purchases per click of each campaign's attributed journeys."""
     return J.campaign_conversion(_events(spark, folder))

@@ -89,3 +89,18 @@ def test_typed_event_table_feeds_the_same_reports(spark, sf):
     a = sorted(r.event_id for r in C.abandoned_checkouts(staged).collect())
     b = sorted(r.event_id for r in C.abandoned_checkouts(direct).collect())
     assert a == b
+
+
+def test_alert_and_reminder_messages_are_written(spark, sf):
+    import tempfile
+    from eventflow.plans import journeys, stations
+    from eventflow.sources.sinks import read_messages
+    dest = tempfile.mkdtemp(prefix="messages-")
+    journeys.publish_cart_reminders(spark, sf, dest)
+    journeys.publish_dropoff_alerts(spark, sf, dest)
+    stations.publish_weather_alerts(spark, sf, dest)
+    assert read_messages(spark, dest, "cart-reminders").count() == journeys.cart_reminders(spark, sf).count()
+    assert read_messages(spark, dest, "campaign-alerts").count() == journeys.dropoff_alerts(spark, sf).count()
+    alerts = read_messages(spark, dest, "weather-alerts").collect()
+    assert len(alerts) == stations.weather_alert_feed(spark, sf).count()
+    assert all(json.loads(m.value)["event"] in ("Hurricane Warning", "Tornado Warning") for m in alerts)
