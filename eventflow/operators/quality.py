@@ -40,13 +40,14 @@ def duplicate_events(raw: DataFrame) -> DataFrame:
         .filter(F.col("records") >= 2))
 
 
-def late_events(raw: DataFrame, grace="10 minutes", bucket_us: int = MICROS["hour"]) -> DataFrame:
+def late_events(raw: DataFrame, grace="10 minutes", bucket_us: int = MICROS["minute"]) -> DataFrame:
     """Valid records whose event time is more than ``grace`` behind the high-water mark.
 
     The mark of a record is the greatest event time among valid records that
     arrived strictly earlier (by kafka_ts, across partitions). Arrival time is
-    bucketed: a running maximum inside each bucket plus the maxima of all earlier
-    buckets (one row per bucket) give the exact mark without a single global sort.
+    bucketed by minute: a running maximum inside each bucket plus the maxima of all
+    earlier buckets (one row per bucket, so a small table) give the exact mark
+    without a single global sort.
     """
     valid = (parse_events(raw, keep=("partition", "offset", "kafka_ts"))
              .select("partition", "offset", "event_id", "ts", "kafka_ts")
