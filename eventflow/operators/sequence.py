@@ -99,7 +99,8 @@ def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", nam
     or ts are dropped (no key, no window).
     """
     keys = list(keys)
-    width = bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"])
+    # A bucket must be at least one window long for the shadows to be complete.
+    width = max(bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"]), within_us, 1)
     micros = F.unix_micros(F.col(ts))
     base = (df.filter(F.col(ts).isNotNull())
             .filter(F.lit(True) if not keys else F.col(keys[0]).isNotNull())
@@ -131,7 +132,8 @@ def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str
     one pass, no join, and no task holds more than one key's bucket.
     """
     keys, order, carry = list(keys), list(order), list(carry)
-    width = bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"])
+    # A bucket must be at least one window long for the shadows to be complete.
+    width = max(bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"]), within_us, 1)
     micros = F.unix_micros(F.col(ts))
     base = df.withColumn("_bk", F.floor(micros / F.lit(width)))
     near_start = micros < F.col("_bk") * F.lit(width) + F.lit(within_us)
@@ -159,7 +161,9 @@ def with_range_matches(df: DataFrame, keys, anchor: Column, match: Column, befor
     matches themselves. Only anchor rows are returned.
     """
     keys, carry = list(keys), list(carry)
-    width = bucket_us or max(SHADOW_FACTOR * max(before_us, after_us), MICROS["minute"])
+    # A bucket must be at least as long as either bound for the shadows to be complete.
+    width = max(bucket_us or max(SHADOW_FACTOR * max(before_us, after_us), MICROS["minute"]),
+                before_us, after_us, 1)
     micros = F.unix_micros(F.col(ts))
     rows = (df.filter(anchor | match).withColumn("_is_anchor", anchor).withColumn("_is_match", match)
             .withColumn("_bk", F.floor(micros / F.lit(width))))
