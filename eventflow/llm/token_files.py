@@ -23,6 +23,7 @@ from eventflow.llm.tokenizer import worker_encoder
 END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 18
 LONGEST_CODE = 20
+TEXTS_PER_CALL = 200  # bounds the pieces in memory at once
 BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids binary, lengths binary, "
                 "checkpoints binary, data binary")
 
@@ -37,7 +38,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, order: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition.value)
         end = END_OF_DOCUMENT.to_bytes(encoder.id_bytes, "little")
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_PER_CALL) for b in batches for at in range(0, b.num_rows, TEXTS_PER_CALL)):
             ids = encoder.encode(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([i + end for i in ids], pa.binary()),
