@@ -9,13 +9,12 @@ is less than one block away from its share.
 from __future__ import annotations
 
 import heapq
-import json
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.llm.staging import checkpointed, with_running_total
+from eventflow.llm.staging import checkpointed, constant_table, with_running_total
 
 OTHER_SOURCES = -1
 
@@ -91,15 +90,12 @@ def mix_sources(docs: DataFrame, exponent: float = 0.5, block_bytes: int = 65_53
         plan += [{"p": phase, "l": lane, "j": j, "s": slot} for (lane, j), slot in pfair_slots(left).items()]
     begins = [0, *accumulate((end - begin) * n for begin, end, n in zip([0, *ends], ends, lengths))]
 
-    def constant(rows: list[dict], schema: str) -> DataFrame:
-        return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
-
-    lanes = constant([{"source": s["source"], "lane": lane, "parts": parts[lane]} for lane, s in enumerate(own)],
-                     "source:string,lane:int,parts:int").withColumnRenamed("source", "_source")
-    phases = constant([{"p": p, "first_round": b, "first_slot": s, "slots": n}
-                       for p, (b, s, n) in enumerate(zip([0, *ends[:-1]], begins, lengths))],
-                      "p:int,first_round:long,first_slot:long,slots:long").withColumnRenamed("p", "phase")
-    plan = constant(plan, "p:int,l:int,j:int,s:int")
+    lanes = constant_table(spark, [{"_source": s["source"], "lane": lane, "parts": parts[lane]}
+                                   for lane, s in enumerate(own)], "_source:string,lane:int,parts:int")
+    phases = constant_table(spark, [{"phase": p, "first_round": b, "first_slot": s, "slots": n}
+                                    for p, (b, s, n) in enumerate(zip([0, *ends[:-1]], begins, lengths))],
+                            "phase:int,first_round:long,first_slot:long,slots:long")
+    plan = constant_table(spark, plan, "p:int,l:int,j:int,s:int")
 
     laned = checkpointed(
         sized.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("_source")), "left")

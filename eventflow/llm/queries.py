@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import decontamination, host_rules, mixing, sharding, simhash, token_files
+from eventflow.llm import decontamination, host_rules, html, licenses, mixing, rule_ensemble, sharding, simhash, token_files
 from eventflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -55,3 +55,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, two differing bits."""
     return simhash.near_duplicates(table(spark, folder, "documents"), shingle_words=3, max_bits=2)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html.extract_pages(table(spark, folder, "pages"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled ones."""
+    return rule_ensemble.score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families named in every document."""
+    return licenses.document_licenses(table(spark, folder, "documents"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.arrow import map_texts
 from eventflow.llm.components import components
-from eventflow.llm.staging import checkpointed
+from eventflow.llm.staging import checkpointed, keep_documents
 
 BYTE_LANES = np.uint64(0x0101010101010101)
 
@@ -108,5 +108,4 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> D
     it are kept or dropped together.
     """
     groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi") \
-        .select(docs.columns)
+    return keep_documents(docs, groups.filter("doc_id = component_id"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.session import ensure_checkpoint_dir, new_work_dir
@@ -26,6 +28,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A small table of constants, e.g. ``schema`` "name:string,n:int"."""
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
+def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs``, all columns as they are, whose doc_id is among ``ids``."""
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+
+
 def with_running_total(rows: DataFrame, group: str, order: str, value: Column, name: str,
                        rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Add the sum of ``value`` over the rows before each one in its group.

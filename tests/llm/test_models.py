@@ -1,0 +1,62 @@
+import re
+
+from pyspark.sql import functions as F
+
+from eventflow.llm.licenses import ANCHOR, document_licenses, license_paragraphs, templates
+from eventflow.llm.queries import document_quality
+from eventflow.llm.rule_ensemble import score_quality, tree_rules
+
+
+def test_paths_become_rules():
+    text = """Model: depth=2
+  Tree 0 (weight 1.0):
+    If (feature 3 <= 0.5)
+     Predict: 0.0
+    Else (feature 3 > 0.5)
+     If (feature 1 <= 2.0E-4)
+      Predict: 1.0
+     Else (feature 1 > 2.0E-4)
+      Predict: 0.0
+"""
+    assert tree_rules(text) == {((3, "<=", 0.5),), ((3, ">", 0.5),), ((1, "<=", 2e-4), (3, ">", 0.5)), ((1, ">", 2e-4), (3, ">", 0.5))}
+
+
+def test_held_out_documents_are_told_apart(spark, sf):
+    folder = sf.replace("sf0.001", "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = document_quality(spark, folder).join(labels, "doc_id", "left").collect()
+    assert len(rows) == 1000 and all(0 <= r.score <= 1 for r in rows)
+    held = [r for r in rows if r.held_out and r.quality is not None]
+    good, bad = ([r.score for r in held if r.quality == q] for q in (1, 0))
+    wins = sum((g > b) + (g == b) / 2 for g in good for b in bad)
+    assert wins / (len(good) * len(bad)) > 0.95
+
+
+def test_scores_without_usable_labels(spark, documents):
+    docs = documents((1, None), (2, ""), (3, "some text"))
+    labels = spark.createDataFrame([(1, None), (2, 1), (3, 1), (9, 0)], "doc_id long, quality int")
+    assert {r.score for r in score_quality(docs, labels).collect()} == {1.0}
+    assert {r.score for r in score_quality(docs, labels.limit(0)).collect()} == {0.5}
+    assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_every_template_has_an_anchor():
+    assert all(re.search(ANCHOR, t["text"]) for t in templates())
+
+
+def test_licenses_of_documents(documents):
+    rows = [(1, "Prose.\nReleased under the MIT License.\nMore prose."), (2, "Licensed under CC BY-NC 4.0."),
+            (3, "This work is licensed under the GNU General Public License, version 3.\nLicensed under the Apache License, Version 2.0."),
+            (4, "He renewed his driving licence and bought a dog."), (5, None), (6, ""), (7, "word " * 100_000),
+            (8, "long prose " * 500 + "is released under the Mozilla Public License, version 2.0 and " + "so on " * 500)]
+    got = {r.doc_id: (r.licenses, r.n_unknown) for r in document_licenses(documents(*rows)).collect()}
+    assert got == {1: (["MIT"], 0), 2: (["CC-BY-NC"], 0), 3: (["Apache-2.0", "GPL-3.0"], 0), 4: ([], 1), 5: ([], 0), 6: ([], 0),
+                   7: ([], 0), 8: (["MPL-2.0"], 0)}
+    assert document_licenses(documents((1, "a")).limit(0)).count() == 0
+
+
+def test_templates_are_recognised(documents):
+    texts = [(i, t["text"]) for i, t in enumerate(templates())]
+    got = {r.doc_id: r.family for r in license_paragraphs(documents(*texts)).filter(F.col("family") != "unknown").collect()}
+    right = sum(got.get(i) == t["family"] for i, t in enumerate(templates()))
+    assert right >= 0.95 * len(texts)
