@@ -44,9 +44,9 @@ def ranked_paths(messages: DataFrame, best: int) -> DataFrame:
             raise ValueError(f"{climbing} messages answer each other in a circle")
         jumps.append(reached.filter("up IS NOT NULL").select("tree", "node", "up"))
         above = reached.select("tree", F.col("node").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_score"))
-        reached = checkpointed(
-            reached.join(above, ["tree", "up"], "left")
-            .select("tree", "node", F.col("_up").alias("up"), (F.col("score") + F.coalesce("_score", F.lit(0.0))).alias("score")))
+        moved = (reached.filter("up IS NOT NULL").join(above, ["tree", "up"])
+                 .select("tree", "node", F.col("_up").alias("up"), (F.col("score") + F.col("_score")).alias("score")))
+        reached = checkpointed(reached.filter("up IS NULL").unionByName(moved))
 
     answered = messages.select("tree", F.col("parent").alias("node")).distinct()
     by_score = Window.partitionBy("tree").orderBy(F.desc("score"), "node")
