@@ -14,9 +14,23 @@ from pyspark.sql import functions as F
 INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Follows the text when it is parsed as the first element of an array.
+_END = "end-of-text"
+
+
 def parse(text: Column) -> Column:
-    """Parse JSON text to VARIANT; NULL for invalid JSON or repeated keys."""
-    return F.try_parse_json(text)
+    """Parse JSON text to VARIANT; NULL for invalid JSON or repeated keys.
+
+    Spark's parser stops after the first value and ignores what follows. Parsing the
+    text as an array element with a marker after it rejects such text.
+    """
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+    def whole(v: Column) -> Column:
+        ends = (F.try_variant_get(v, "$[1]", "string") == _END) & F.variant_get(v, "$[2]", "variant").isNull()
+        return F.when(ends, F.variant_get(v, "$[0]", "variant"))
+
+    return F.element_at(F.transform(F.array(array), whole), 1)
 
 
 def with_parsed(df, text: str, name: str = "_v", keep=()):

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T', time with seconds, optional fraction, then Z or an offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
 
 MICROS = {"microsecond": 1, "millisecond": 1000, "second": 1_000_000,
           "minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
@@ -22,10 +22,10 @@ def parse_instant(text: Column) -> Column:
 
 
 def instant(value) -> Column:
-    """A literal instant from a datetime (naive means UTC) or ISO-8601 text."""
+    """A literal instant from a datetime (naive means UTC) or ISO-8601 text; other text fails the query."""
     import datetime as _dt
     if isinstance(value, str):
-        return F.lit(value).try_cast("timestamp")
+        return F.lit(value).cast("timestamp")
     if isinstance(value, _dt.datetime) and value.tzinfo is None:
         value = value.replace(tzinfo=_dt.timezone.utc)
     return F.lit(value).cast("timestamp")

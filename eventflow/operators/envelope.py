@@ -49,7 +49,7 @@ def read_flattened(messages: DataFrame) -> DataFrame:
     v = F.col("_v")
     data = F.variant_get(v, "$.event_data", "variant")
     ts_text = J.text(v, "timestamp")
-    return parsed.filter(v.isNotNull()).select(
+    return parsed.filter(v.isNotNull() & J.looks_like_object(F.col("value"))).select(
         J.integer(v, "user_id").alias("user_id"), J.text(v, "event_id").alias("event_id"),
         J.text(v, "tracking_id").alias("tracking_id"), ts_text.alias("timestamp"),
         J.text(v, "event_type").alias("event_type"),
@@ -74,14 +74,14 @@ def ad_clicks(envelopes: DataFrame) -> DataFrame:
 def cluster_for_table(envelopes: DataFrame, partitions: int | None = None) -> DataFrame:
     """Order envelopes for the event table: by date, then ts, then event type.
 
-    Range partitioning on (event_date, ts) spreads a busy day over several tasks,
-    and sorting within partitions satisfies the writer's per-date ordering, so the
-    write adds no further sort and each file holds a sorted, disjoint ts range.
+    Range partitioning spreads a busy day over several tasks, and a hash of the event
+    id at the end of the key does so for records without a timestamp. Each file holds
+    a sorted range. Without ``partitions``, their number follows the shuffle settings.
     """
-    n = partitions or envelopes.sparkSession.sparkContext.defaultParallelism
-    return (envelopes.repartitionByRange(n, F.col("event_date").asc_nulls_first(), F.col("ts").asc_nulls_first())
-            .sortWithinPartitions(F.col("event_date").asc_nulls_first(), F.col("ts").asc_nulls_first(),
-                                  F.col("event_type").asc_nulls_first()))
+    order = [F.col(c).asc_nulls_first() for c in ("event_date", "ts", "event_type")]
+    key = [*order, F.xxhash64("event_id").asc()]
+    spread = envelopes.repartitionByRange(partitions, *key) if partitions else envelopes.repartitionByRange(*key)
+    return spread.sortWithinPartitions(*order)
 
 
 def write_event_table(envelopes: DataFrame, path: str, partitions: int | None = None) -> None:

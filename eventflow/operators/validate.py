@@ -137,18 +137,24 @@ def validation_outcomes(raw: DataFrame, keep=("kafka_ts",)) -> DataFrame:
     return _checked(raw, keep).select(*keep, "error")
 
 
-def parse_events(raw: DataFrame, keep=()) -> DataFrame:
-    """Valid typed events, duplicate deliveries included (one row per valid record)."""
+def parse_events(raw: DataFrame, keep=(), types=None) -> DataFrame:
+    """Valid typed events, duplicate deliveries included (one row per valid record).
+
+    ``types`` names the event types to keep; all by default.
+    """
     valid = _checked(raw, keep).filter(F.col("error").isNull())
+    if types:
+        valid = valid.filter(F.col("_type").isin(*types))
     return valid.select(*keep, *_typed_columns(None))
 
 
-def valid_events(raw: DataFrame, columns=None) -> DataFrame:
+def valid_events(raw: DataFrame, columns=None, types=None) -> DataFrame:
     """Valid typed events, one row per distinct event_id.
 
     Copies of an event (producer retries, re-delivered records) carry identical
     payloads, so keeping any one per event_id is exact. The de-duplication hashes
-    on event_id (uniform UUIDs, so no hot key) and combines copies map-side.
+    on event_id (uniform UUIDs, so no hot key) and combines copies map-side. Only
+    events of the named ``types`` are shuffled for it.
 
     Without ``columns`` it is ``dropDuplicates``, whose unused columns Catalyst
     prunes per query. Queries that use the events twice (an aggregate joined back,
@@ -158,9 +164,9 @@ def valid_events(raw: DataFrame, columns=None) -> DataFrame:
     (``dropDuplicates`` relies on ``first``, which Spark never reuses).
     """
     if columns is None:
-        return parse_events(raw).dropDuplicates(["event_id"])
+        return parse_events(raw, types=types).dropDuplicates(["event_id"])
     rest = [c for c in columns if c != "event_id"]
-    parsed = parse_events(raw).select("event_id", *rest)
+    parsed = parse_events(raw, types=types).select("event_id", *rest)
     # Copies are identical, so the maximum over a constant key is any copy.
     one = parsed.groupBy("event_id").agg(F.max_by(F.struct(*rest), F.lit(0)).alias("_e"))
     return one.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in rest])
@@ -180,7 +186,7 @@ def write_typed_events(raw: DataFrame, path: str) -> None:
     scans only the columns and dates it needs.
     """
     typed = valid_events(raw).withColumn("event_date", utc_date(F.col("ts")))
-    (typed.repartitionByRange(F.col("event_date"), F.col("user_id"))
+    (typed.repartitionByRange(F.col("event_date"), F.col("user_id"), F.col("ts"))
      .sortWithinPartitions("event_date", "user_id", "ts")
      .write.mode("errorifexists").partitionBy("event_date").parquet(path))
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.functions import json as J
 from eventflow.functions.time import utc_date
 
 ALERT_PROPERTIES = (("alert_id", "id"), ("event", "event"), ("severity", "severity"),
@@ -18,7 +19,7 @@ ALERT_PROPERTIES = (("alert_id", "id"), ("event", "event"), ("severity", "severi
 
 def alert_features(responses: DataFrame) -> DataFrame:
     """One row per element of ``features`` with its position and properties."""
-    body = F.try_parse_json(F.col("body"))
+    body = J.parse(F.col("body"))
     features = F.try_variant_get(body, "$.features", "array<variant>")
     exploded = responses.select("response_id", "fetched_at", F.posexplode(features).alias("position", "_f"))
     props = [F.try_variant_get(F.col("_f"), f"$.properties.{key}", "string").alias(name)
@@ -59,7 +60,7 @@ def alert_counts_by_event(responses: DataFrame) -> DataFrame:
 
 
 def _periods(responses: DataFrame) -> DataFrame:
-    body = F.try_parse_json(F.col("body"))
+    body = J.parse(F.col("body"))
     return responses.withColumn("_periods", F.try_variant_get(body, "$.properties.periods", "array<variant>"))
 
 

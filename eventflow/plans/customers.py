@@ -11,8 +11,8 @@ from eventflow.plans.reference_sql import with_events
 from eventflow.sources.tables import read_raw_events, read_table
 
 
-def _events(spark, folder, columns=None):
-    return valid_events(read_raw_events(spark, folder), columns)
+def _events(spark, folder, columns=None, types=None):
+    return valid_events(read_raw_events(spark, folder), columns, types)
 
 
 def _profiles(spark, folder):
@@ -32,7 +32,7 @@ def enrich_events(spark, folder):
 
 def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
     """Abandoned checkouts with a contact email (checkout's, else profile's) and location."""
-    alerts = abandoned_checkouts(_events(spark, folder), timeout=timeout)
+    alerts = abandoned_checkouts(_events(spark, folder, types=("checkout_start", "purchase")), timeout=timeout)
     enriched = U.enrich_events(alerts.withColumnRenamed("email", "_checkout_email"), _profiles(spark, folder),
                                ("email", "country_code", "city"))
     return enriched.select("event_id", "user_id", "abandoned_at",
@@ -41,17 +41,17 @@ def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
 
 def cart_velocity(spark, folder, n: int = 10, within="5 seconds"):
     """Cart adds whose user made at least ``n`` cart adds in the trailing ``within``."""
-    return U.cart_velocity(_events(spark, folder), n=n, within=within)
+    return U.cart_velocity(_events(spark, folder, types=("add_to_cart",)), n=n, within=within)
 
 
 def purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
     """Purchases whose user made at least ``n`` purchases in the trailing ``within``."""
-    return U.purchase_velocity(_events(spark, folder), n=n, within=within)
+    return U.purchase_velocity(_events(spark, folder, types=("purchase",)), n=n, within=within)
 
 
 def ip_purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
     """Purchases from an IP address that saw at least ``n`` purchases in the trailing ``within``."""
-    return U.ip_purchase_velocity(_events(spark, folder), _profiles(spark, folder), n=n, within=within)
+    return U.ip_purchase_velocity(_events(spark, folder, types=("purchase",)), _profiles(spark, folder), n=n, within=within)
 
 
 def past_behavior(spark, folder):
@@ -61,7 +61,8 @@ def past_behavior(spark, folder):
 
 def fraud_review_queue(spark, folder):
     """Users flagged by the cart or purchase velocity rule, with counts, times, country and IP."""
-    return U.fraud_review_queue(_events(spark, folder, ("user_id", "event_type", "ts")), _profiles(spark, folder))
+    return U.fraud_review_queue(
+        _events(spark, folder, ("user_id", "event_type", "ts"), ("add_to_cart", "purchase")), _profiles(spark, folder))
 
 
 # --- DuckDB reference statements (test oracles) -------------------------------

@@ -19,6 +19,13 @@ from eventflow.sources.tables import read_raw_events
 USER_EVENTS_TOPIC = "user-events"
 
 
+CHECKOUTS_AND_PURCHASES = ("checkout_start", "purchase")
+
+
+def _events(spark, folder, types) -> DataFrame:
+    return valid_events(read_raw_events(spark, folder), types=types)
+
+
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw record with its validation error and typed columns."""
     return _validate(read_raw_events(spark, folder))
@@ -65,39 +72,40 @@ def publish_events(spark: SparkSession, folder: str, destination: str | None = N
 
 def abandoned_checkouts(spark: SparkSession, folder: str, timeout="30 seconds") -> DataFrame:
     """Abandoned checkouts over the complete topic (batch form of the streaming alert job)."""
-    return C.abandoned_checkouts(valid_events(read_raw_events(spark, folder)), timeout=timeout)
+    return C.abandoned_checkouts(_events(spark, folder, CHECKOUTS_AND_PURCHASES), timeout=timeout)
 
 
 def latest_checkouts(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's most recent checkout, the keyed state a recovery flow would act on."""
-    return C.latest_checkouts(valid_events(read_raw_events(spark, folder)))
+    return C.latest_checkouts(_events(spark, folder, ("checkout_start",)))
 
 
 def pending_checkouts(spark: SparkSession, folder: str, as_of="2025-03-20T12:00:00Z",
                       timeout="30 seconds") -> DataFrame:
     """Checkouts still open at ``as_of``: neither cleared by a later event nor timed out."""
-    return C.pending_checkouts(valid_events(read_raw_events(spark, folder)), as_of=as_of, timeout=timeout)
+    return C.pending_checkouts(_events(spark, folder, CHECKOUTS_AND_PURCHASES), as_of=as_of, timeout=timeout)
 
 
 def join_checkouts_purchases(spark: SparkSession, folder: str, window="10 seconds") -> DataFrame:
     """Every checkout paired with each purchase of the same user within +/- ``window``."""
-    return C.join_checkouts_purchases(valid_events(read_raw_events(spark, folder)), window=window)
+    return C.join_checkouts_purchases(_events(spark, folder, CHECKOUTS_AND_PURCHASES), window=window)
 
 
 def unmatched_checkouts(spark: SparkSession, folder: str, window="10 seconds") -> DataFrame:
     """Checkouts with no purchase of the same user within +/- ``window``."""
-    return C.unmatched_checkouts(valid_events(read_raw_events(spark, folder)), window=window)
+    return C.unmatched_checkouts(_events(spark, folder, CHECKOUTS_AND_PURCHASES), window=window)
 
 
 def retargeting_candidates(spark: SparkSession, folder: str, wait="10 minutes") -> DataFrame:
     """Ad clicks not followed by a purchase within ``wait``, with the time to send an offer."""
-    return C.retargeting_candidates(valid_events(read_raw_events(spark, folder)), wait=wait)
+    return C.retargeting_candidates(_events(spark, folder, ("ad_click", "purchase")), wait=wait)
 
 
 def checkout_purchase_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median and tail checkout-to-purchase time per payment method."""
     columns = ("user_id", "event_type", "ts", "payment_method")
-    return C.checkout_purchase_latency_quantiles(valid_events(read_raw_events(spark, folder), columns))
+    return C.checkout_purchase_latency_quantiles(
+        valid_events(read_raw_events(spark, folder), columns, CHECKOUTS_AND_PURCHASES))
 
 
 # --- DuckDB reference statements (test oracles) -------------------------------

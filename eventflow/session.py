@@ -8,7 +8,8 @@ tests).
 
 from __future__ import annotations
 
-import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,21 +55,22 @@ def build_session(master: str | None = None, app_name: str = "eventflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Raises when the cluster names none: a machine-local fallback would lose state
-    when an executor or the driver host goes away.
+    Without a setting, a local session uses a temporary folder. A cluster must name
+    one: state on a single machine would be lost with it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.match(r"local(\[|$)", context.master):
+        root = tempfile.mkdtemp(prefix="eventflow-")
+        context.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for it")
     return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/eventflow/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """An unused path under the checkpoint root for one run."""
+    return f"{checkpoint_root(spark)}/eventflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

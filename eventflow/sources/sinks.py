@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 MESSAGE_SCHEMA = "key STRING, value STRING"
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
 
 
 def apply_trigger(writer, trigger: dict | None):
@@ -53,16 +54,21 @@ def write_batch_output(rows: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>/attempt=a<unique>``.
 
     A replayed batch writes a new attempt next to the old one instead of deleting
-    anything; files only appear once a write commits, and :func:`read_batches`
-    keeps one committed attempt per batch, so replays neither duplicate nor lose rows.
+    anything. A record under ``_commits`` follows once all files are there, and
+    :func:`read_batches` takes one recorded attempt per batch, so a crash or a replay
+    neither duplicates nor loses rows.
     """
-    rows.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}")
+    target, attempt = target.rstrip("/"), f"a{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
+    commit = rows.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{target}/_commits")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """All micro-batch outputs under ``path``, one committed attempt per batch."""
     df = spark.read.parquet(path)
-    chosen = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{path.rstrip('/')}/_commits")
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
@@ -125,8 +131,8 @@ def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: di
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if batch.isEmpty():
-                return
+            if batch_id and batch.isEmpty():
+                return  # the first batch leaves a table even without rows
             for target, shape in outputs.items():
                 rows = shape(batch)
                 if target.startswith("kafka:"):

@@ -16,34 +16,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
-    """Batch read of one table.
-
-    A large table arrives in many splits and is used as is. When the scan yields
-    fewer splits than the cluster has cores (a small file with one row group), the
-    rows are spread round-robin first so parsing and the map side of every shuffle
-    use all cores; the check reads only file metadata.
-    """
-    df = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Batch read of one table."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one table's files.
+    """Streaming read of one table, which may be a single file or a folder of files.
 
-    The file source watches a directory, so the folder is watched and only files
-    named after the table are taken.
+    The file source accepts a single file only as a pattern, so the last letter of
+    the path is written as one.
     """
-    reader = (spark.readStream.schema(TABLE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,15 +32,18 @@ def _duration(value) -> str:
 
 
 def timed_events(raw: DataFrame, lateness=DEFAULT_LATENESS, distinct: bool = True,
-                 name: str = "events") -> DataFrame:
+                 name: str = "events", types=None) -> DataFrame:
     """Valid events with an event-time watermark; copies of an event are dropped once.
 
     The observation right after the watermark keeps the optimizer from pushing a
     later event-type filter below it, so every valid event, not only the types a
-    job keeps, advances event time and results are emitted without waiting.
+    job keeps, advances event time and results are emitted without waiting. Only the
+    named ``types`` are kept in the de-duplication state.
     """
     events = (parse_events(raw).withWatermark("ts", _duration(lateness))
               .observe(f"{name}_seen", F.count(F.lit(1)).alias("events")))
+    if types:
+        events = events.filter(F.col("event_type").isin(*types))
     return events.dropDuplicatesWithinWatermark(["event_id"]) if distinct else events
 
 
@@ -90,7 +93,7 @@ def _no_purchase_within(raw: DataFrame, anchor_type: str, before, after, columns
     """
     b, a = to_micros(before), to_micros(after)
     width = max(b, a, 1)
-    events = timed_events(raw, lateness)
+    events = timed_events(raw, lateness, types=(anchor_type, PURCHASE))
     anchors = (events.filter(F.col("event_type") == anchor_type)
                .withColumn("_bk", _bucket(F.col("ts"), width)))
     shifts = [-1, 0] + ([1] if b > 0 else [])
@@ -134,7 +137,7 @@ def windowed_funnel_stream(raw: DataFrame, size="1 hour", lateness=DEFAULT_LATEN
 def velocity_alert_stream(raw: DataFrame, event_type="purchase", n: int = 3, within="24 hours",
                           slide="1 hour", lateness=DEFAULT_LATENESS) -> DataFrame:
     """Users with at least ``n`` events of a type inside a sliding window, once the window closes."""
-    counts = (timed_events(raw, lateness).filter(F.col("event_type") == event_type)
+    counts = (timed_events(raw, lateness, types=(event_type,))
               .groupBy("user_id", F.window("ts", _duration(within), _duration(slide)))
               .agg(F.count(F.lit(1)).alias("events")))
     return (counts.filter(F.col("events") >= n)
