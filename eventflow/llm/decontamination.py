@@ -7,6 +7,7 @@ consecutive item words and reads a document once, word by word.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -66,7 +67,7 @@ def _spans(text: bytes, hit: set[int]) -> list[dict[str, int]]:
 
 def _scan_block(docs: DataFrame, items: list[tuple[str, str]], window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items)
-    name = f"{shared._jbroadcast.id() if hasattr(shared, '_jbroadcast') else id(shared)}-{window}"
+    name = uuid.uuid4().hex  # a worker builds the automaton once and keeps it between tasks
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _built:
