@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.llm import decontamination, host_rules, mixing, simhash, token_files
 from eventflow.llm.queries import TOKENIZER, describe_corpus, table
@@ -34,9 +35,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep all documents and add mix_position, the order that holds the target weights."""
-    places = mixing.mix_sources(docs).select("doc_id", "mix_position")
-    return docs.drop("mix_position").join(places, "doc_id")
+    """Keep all documents and add mix_position, the order that holds the target weights.
+
+    Rows that share a doc_id, or have none, share the first of their places.
+    """
+    places = mixing.mix_sources(docs).groupBy(F.col("doc_id").alias("_placed_id")).agg(F.min("mix_position").alias("mix_position"))
+    return docs.drop("mix_position").join(places, F.col("doc_id").eqNullSafe(F.col("_placed_id"))).drop("_placed_id")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -129,12 +129,12 @@ def document_licenses(docs: DataFrame) -> DataFrame:
     """Licence families of every document, sorted, and how many other paragraphs mention licences.
 
     Returns doc_id, licenses and n_unknown. A document without such paragraphs, a null
-    text included, has an empty list.
+    text included, has an empty list. Rows that share a doc_id, or have none, share their findings.
     """
     known = F.col("family") != UNKNOWN
-    found = license_paragraphs(docs).groupBy("doc_id").agg(
+    found = license_paragraphs(docs).groupBy(F.col("doc_id").alias("_found_id")).agg(
         F.sort_array(F.collect_set(F.when(known, F.col("family")))).alias("licenses"),
         F.sum((~known).cast("long")).alias("n_unknown"))
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("n_unknown", F.lit(0)).cast("long").alias("n_unknown"))

@@ -83,9 +83,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
     Labels of a fifth of the documents, chosen by a checksum of doc_id, are held out.
     Of the others at most ``max_training_rows`` are learned from, picked by hash, which
     bounds the model's cost; all documents are scored. Null and empty texts have
-    statistics of zero and are scored like any other.
+    statistics of zero and are scored like any other. Documents without an id are held out.
     """
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
     measured = checkpointed(map_texts(docs, "text", ["doc_id"], statistics, ", ".join(f"{s} double" for s in STATISTICS))
                             .withColumn("held_out", held_out))
     known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))

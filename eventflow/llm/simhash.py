@@ -104,8 +104,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 def one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Keep the document with the smallest doc_id of every near-duplicate group.
 
-    All columns stay as they are. A doc_id names one document, so rows that repeat
-    it are kept or dropped together.
+    All columns stay as they are. Of rows that repeat a document's id and text one
+    stays. Other texts under the same id, or without an id, are kept or dropped together.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return keep_documents(docs, groups.filter("doc_id = component_id"))
+    groups = checkpointed(near_duplicates(docs, shingle_words, max_bits).select("doc_id", "component_id"))
+    kept = keep_documents(docs, groups.filter("doc_id <=> component_id"))
+    repeated = groups.groupBy("doc_id").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -34,8 +34,11 @@ def constant_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
 
 
 def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs``, all columns as they are, whose doc_id is among ``ids``."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Rows of ``docs``, all columns as they are, whose doc_id is among ``ids``.
+
+    A null doc_id is an id like any other: documents without one stay if one of them is kept.
+    """
+    return docs.join(ids.select(F.col("doc_id").alias("_kept_id")), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 
 
 def with_running_total(rows: DataFrame, group: str, order: str, value: Column, name: str,

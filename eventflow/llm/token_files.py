@@ -24,7 +24,7 @@ END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 18
 LONGEST_CODE = 20
 TEXTS_PER_CALL = 200  # bounds the pieces in memory at once
-BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids binary, lengths binary, "
+BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids array<bigint>, lengths binary, "
                 "checkpoints binary, data binary")
 
 
@@ -71,7 +71,8 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, path: str, order: str = "
     """Tokenise documents once, build a code from the counts of all ids and write both tables.
 
     Documents are written in ascending order of the ``order`` column. A null text is
-    written as an empty document, which holds only the end id.
+    written as an empty document, which holds only the end id. Documents without a
+    place in that order come first.
     """
     spark = docs.sparkSession
     tokens = staged(tokenize(docs, tokenizer_path, order), "token-ids")
@@ -91,9 +92,9 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, path: str, order: str = "
             ids = np.concatenate(parts)
             data, checkpoints = shared.value.encode(ids)
             row = {"part": part, "block": block, "first_token": written, "n_tokens": len(ids),
-                   "doc_ids": np.array(doc_ids, "<i8").tobytes(),
+                   "doc_ids": doc_ids,
                    "lengths": np.array([len(p) for p in parts], "<i8").tobytes(), "checkpoints": checkpoints, "data": data}
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types)], names=list(row))
 
         for batch in batches:
@@ -130,7 +131,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(lengths)
                 starts = (ends - lengths).tolist()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.frombuffer(row["doc_ids"], "<i8")), pa.array(np.array(starts, "<i8") + row["start"]),
+                    [pa.array(row["doc_ids"], pa.int64()), pa.array(np.array(starts, "<i8") + row["start"]),
                      pa.array([ids[4 * a:4 * b] for a, b in zip(starts, ends.tolist())], pa.binary())],
                     names=["doc_id", "start", "ids"])
 

@@ -30,3 +30,18 @@ def test_each_stage_takes_plain_documents(spark, folder):
         assert "doc_id" in result.columns and result.count() > 0, name
         assert name == "token files" or result.columns[:5] == docs.columns
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_stages_keep_rows_without_id_and_do_not_multiply_repeats(spark, folder, documents):
+    def own(name):
+        return " ".join(f"{name}x{j}" for j in range(60))
+
+    rows = [(1, own("a")), (1, own("a")), (2, own("b")), (2, own("c")), (None, own("d")), (None, own("e")), (None, own("e")),
+            (3, own("f"))]
+    docs = documents(*rows)
+    every = sorted((str(i), text) for i, text in rows)
+    for name, stage in STAGES[:-1]:
+        got = sorted((str(r.doc_id), r.text) for r in stage(spark, docs, folder).collect())
+        assert got == (sorted(set(every)) if name == "near duplicates" else every), name
+    written = STAGES[-1][1](spark, docs, folder).collect()
+    assert sorted(str(r.doc_id) for r in written) == [i for i, _ in every]
