@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import instant, to_micros
-from eventflow.operators.sequence import with_neighbor, with_next_within, with_range_matches
+from eventflow.operators.sequence import with_neighbor, with_next_within, with_range_count, with_range_matches
 
 CHECKOUT = "checkout_start"
 PURCHASE = "purchase"
@@ -131,9 +131,9 @@ def join_checkouts_purchases(events: DataFrame, window="10 seconds") -> DataFram
 def _without_purchase(events: DataFrame, anchor_type: str, before_us: int, after_us: int,
                       columns) -> DataFrame:
     """Events of ``anchor_type`` with no purchase of the same user in [ts - before, ts + after]."""
-    matched = with_range_matches(events, ["user_id"], F.col("event_type") == anchor_type,
-                                 F.col("event_type") == PURCHASE, before_us, after_us)
-    return matched.filter(F.col("_matches") == 0).select(*columns)
+    counted = with_range_count(events, ["user_id"], F.col("event_type") == anchor_type,
+                               F.col("event_type") == PURCHASE, before_us, after_us, name="_purchases")
+    return counted.filter(F.col("_purchases") == 0).select(*columns)
 
 
 def unmatched_checkouts(events: DataFrame, window="10 seconds") -> DataFrame:

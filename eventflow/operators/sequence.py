@@ -88,36 +88,40 @@ def with_running_totals(df: DataFrame, keys, order, sums: dict, maxes: dict, ts:
         *[F.greatest(F.col(f"_in_{n}"), F.col(f"_p_{n}")).alias(n) for n in maxes])
 
 
-def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", name: str = "count",
-                        bucket_us: int | None = None) -> DataFrame:
-    """Add, per row, the number of rows of the same key with ts in [ts - within, ts].
-
-    Both bounds are inclusive and rows at the same instant count. Rows are bucketed
-    by time with buckets at least ``within`` long; each row near the end of its
-    bucket is also copied into the next bucket as a shadow, so every trailing
-    window is complete inside one ``(key, bucket)`` partition. Rows with a NULL key
-    or ts are dropped (no key, no window).
+def with_range_count(df: DataFrame, keys, anchor: Column, match: Column, before_us: int, after_us: int,
+                     ts: str = "ts", name: str = "count", bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
+    """Anchor rows with the number of ``match`` rows of the same key in [ts - before, ts + after].
+
+    Both bounds are inclusive. A match counts for anchors from ``after`` before it to
+    ``before`` after it: it adds one where that span begins and takes one off just
+    past its end, so a running sum is the count. The work grows with the rows, not
+    with the rows in a window, and buckets stay short for windows of any length. Rows
+    with a NULL key or ts are dropped (no key, no window). The input is read twice.
     """
     keys = list(keys)
-    # A bucket must be at least one window long for the shadows to be complete.
-    width = max(bucket_us or max(SHADOW_FACTOR * within_us, MICROS["minute"]), within_us, 1)
     micros = F.unix_micros(F.col(ts))
-    base = (df.filter(F.col(ts).isNotNull())
-            .filter(F.lit(True) if not keys else F.col(keys[0]).isNotNull())
-            .withColumn("_bk", F.floor(micros / F.lit(width))))
-    for k in keys[1:]:
-        base = base.filter(F.col(k).isNotNull())
-    # Each row once in its own bucket, plus a shadow copy in the next bucket when it
-    # lies in the last ``within`` of its own; one generator, so the input is read once.
-    near_end = micros >= (F.col("_bk") + 1) * F.lit(width) - F.lit(within_us)
-    shift = F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    both = (base.select("*", shift.alias("_shift"))
-            .withColumn("_bk", F.col("_bk") + F.col("_shift"))
-            .withColumn("_real", F.col("_shift") == 0))
-    frame = (Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(F.col(ts)))
-             .rangeBetween(-within_us, 0))
-    counted = both.withColumn(name, F.count(F.lit(1)).over(frame))
-    return counted.filter(F.col("_real")).select(*df.columns, name)
+
+    def step(at: Column, change: int) -> Column:
+        return F.struct(at.alias("_at"), F.lit(change).alias("_change"))
+
+    steps = F.array_compact(F.array(F.when(anchor, step(micros, 0)), F.when(match, step(micros - F.lit(after_us), 1)),
+                                    F.when(match, step(micros + F.lit(before_us + 1), -1))))
+    spread = df.dropna(subset=[*keys, ts]).select("*", F.inline(steps))
+    own = F.col("_change") == 0
+    spread = spread.select(*keys, *[F.when(own, F.col(c)).alias(c) for c in df.columns if c not in keys], "_at", "_change",
+                           F.floor(F.col("_at") / F.lit(bucket_us)).alias("_bk"))
+    so_far = Window.partitionBy(*keys, "_bk").orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (spread.groupBy(*keys, "_bk").agg(F.sum("_change").alias("_total"))
+              .select(*keys, "_bk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
+    return (spread.withColumn("_within", F.sum("_change").over(so_far)).filter(own).join(before, [*keys, "_bk"])
+            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))
+
+
+def with_trailing_count(df: DataFrame, keys, within_us: int, ts: str = "ts", name: str = "count",
+                        bucket_us: int = DEFAULT_BUCKET) -> DataFrame:
+    """Add, per row, the number of rows of the same key with ts in [ts - within, ts], itself included."""
+    return with_range_count(df, keys, F.lit(True), F.lit(True), within_us, 0, ts, name, bucket_us)
 
 
 def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str = "ts",
@@ -149,12 +153,12 @@ def with_next_within(df: DataFrame, keys, order, carry, within_us: int, ts: str
 
 
 def with_range_matches(df: DataFrame, keys, anchor: Column, match: Column, before_us: int, after_us: int,
-                       carry=(), ts: str = "ts", bucket_us: int | None = None) -> DataFrame:
+                       carry, ts: str = "ts", bucket_us: int | None = None) -> DataFrame:
     """Anchor rows with the ``match`` rows of the same key whose ts lies in
     [anchor ts - before, anchor ts + after] (bounds inclusive).
 
-    Adds ``_matches`` (their number) and, when ``carry`` names columns, ``_matched``
-    (an array of structs of those columns). One pass and no join: rows are bucketed
+    Adds ``_matched``, an array with the ``carry`` columns of each match. To count
+    matches, use :func:`with_range_count`. One pass and no join: rows are bucketed
     by time (buckets at least as long as either bound); a match near a bucket edge
     is also copied into the neighbouring bucket, so a range frame inside each
     ``(key, bucket)`` partition sees every match. The list is bounded by the
@@ -175,9 +179,6 @@ def with_range_matches(df: DataFrame, keys, anchor: Column, match: Column, befor
               .withColumn("_bk", F.col("_bk") + F.col("_shift")))
     frame = (Window.partitionBy(*keys, "_bk").orderBy(F.unix_micros(F.col(ts)))
              .rangeBetween(-before_us, after_us))
-    out = spread.withColumn("_matches", F.sum(F.col("_is_match").cast("long")).over(frame))
-    if carry:
-        picked = F.when(F.col("_is_match"), F.struct(*[F.col(c).alias(c) for c in carry]))
-        out = out.withColumn("_matched", F.collect_list(picked).over(frame))
-    out = out.filter(F.col("_is_anchor") & (F.col("_shift") == 0))
-    return out.select(*df.columns, "_matches", *(["_matched"] if carry else []))
+    picked = F.when(F.col("_is_match"), F.struct(*[F.col(c).alias(c) for c in carry]))
+    out = spread.withColumn("_matched", F.collect_list(picked).over(frame))
+    return out.filter(F.col("_is_anchor") & (F.col("_shift") == 0)).select(*df.columns, "_matched")

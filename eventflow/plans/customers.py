@@ -10,6 +10,8 @@ from eventflow.operators.validate import valid_events
 from eventflow.plans.reference_sql import with_events
 from eventflow.sources.tables import read_raw_events, read_table
 
+_TIMES = ("user_id", "event_type", "ts")
+
 
 def _events(spark, folder, columns=None, types=None):
     return valid_events(read_raw_events(spark, folder), columns, types)
@@ -41,28 +43,28 @@ def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
 
 def cart_velocity(spark, folder, n: int = 10, within="5 seconds"):
     """Cart adds whose user made at least ``n`` cart adds in the trailing ``within``."""
-    return U.cart_velocity(_events(spark, folder, types=("add_to_cart",)), n=n, within=within)
+    return U.cart_velocity(_events(spark, folder, _TIMES, ("add_to_cart",)), n=n, within=within)
 
 
 def purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
     """Purchases whose user made at least ``n`` purchases in the trailing ``within``."""
-    return U.purchase_velocity(_events(spark, folder, types=("purchase",)), n=n, within=within)
+    return U.purchase_velocity(_events(spark, folder, _TIMES, ("purchase",)), n=n, within=within)
 
 
 def ip_purchase_velocity(spark, folder, n: int = 50, within="10 seconds"):
     """Purchases from an IP address that saw at least ``n`` purchases in the trailing ``within``."""
-    return U.ip_purchase_velocity(_events(spark, folder, types=("purchase",)), _profiles(spark, folder), n=n, within=within)
+    return U.ip_purchase_velocity(_events(spark, folder, _TIMES, ("purchase",)), _profiles(spark, folder), n=n, within=within)
 
 
 def past_behavior(spark, folder):
     """Every event with the user's earlier purchase count and last purchase time."""
-    return U.past_behavior(_events(spark, folder, ("user_id", "event_type", "ts")))
+    return U.past_behavior(_events(spark, folder, _TIMES))
 
 
 def fraud_review_queue(spark, folder):
     """Users flagged by the cart or purchase velocity rule, with counts, times, country and IP."""
     return U.fraud_review_queue(
-        _events(spark, folder, ("user_id", "event_type", "ts"), ("add_to_cart", "purchase")), _profiles(spark, folder))
+        _events(spark, folder, _TIMES, ("add_to_cart", "purchase")), _profiles(spark, folder))
 
 
 # --- DuckDB reference statements (test oracles) -------------------------------

@@ -22,8 +22,8 @@ USER_EVENTS_TOPIC = "user-events"
 CHECKOUTS_AND_PURCHASES = ("checkout_start", "purchase")
 
 
-def _events(spark, folder, types) -> DataFrame:
-    return valid_events(read_raw_events(spark, folder), types=types)
+def _events(spark, folder, types, columns=None) -> DataFrame:
+    return valid_events(read_raw_events(spark, folder), columns, types)
 
 
 def validate_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +93,14 @@ def join_checkouts_purchases(spark: SparkSession, folder: str, window="10 second
 
 def unmatched_checkouts(spark: SparkSession, folder: str, window="10 seconds") -> DataFrame:
     """Checkouts with no purchase of the same user within +/- ``window``."""
-    return C.unmatched_checkouts(_events(spark, folder, CHECKOUTS_AND_PURCHASES), window=window)
+    columns = ("user_id", "event_type", "ts", "timestamp", "cart_items", "email")
+    return C.unmatched_checkouts(_events(spark, folder, CHECKOUTS_AND_PURCHASES, columns), window=window)
 
 
 def retargeting_candidates(spark: SparkSession, folder: str, wait="10 minutes") -> DataFrame:
     """Ad clicks not followed by a purchase within ``wait``, with the time to send an offer."""
-    return C.retargeting_candidates(_events(spark, folder, ("ad_click", "purchase")), wait=wait)
+    columns = ("user_id", "event_type", "ts", "tracking_id", "campaign_id", "ad_platform")
+    return C.retargeting_candidates(_events(spark, folder, ("ad_click", "purchase"), columns), wait=wait)
 
 
 def checkout_purchase_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:

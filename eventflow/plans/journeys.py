@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import journeys as J
 from eventflow.functions.time import to_micros
 from eventflow.operators.checkout import CHECKOUT, ORDER, PURCHASE, checkout_outcomes, checkout_sequence
-from eventflow.operators.sequence import with_next_within, with_range_matches
+from eventflow.operators.sequence import with_next_within, with_range_count
 from eventflow.functions.steps import first_by_time
 from eventflow.operators.validate import valid_events
 from eventflow.plans.reference_sql import with_events
@@ -143,14 +143,14 @@ def checkout_recovery_rate(spark, folder, timeout="30 seconds", recovery="24 hou
     ranked = checkout_sequence(events)
     flagged = with_next_within(ranked, ["user_id"], list(ORDER), ["event_id"], to_micros(timeout), prefix="next_")
     abandoned = (F.col("event_type") == CHECKOUT) & F.col("next_event_id").isNull()
-    recovered = with_range_matches(flagged, ["user_id"], abandoned, F.col("event_type") == PURCHASE,
-                                   0, to_micros(recovery))
+    recovered = with_range_count(flagged, ["user_id"], abandoned, F.col("event_type") == PURCHASE,
+                                 0, to_micros(recovery), name="_purchases")
     campaigns = (J.journey_events(events).groupBy("tracking_id")
                  .agg(first_by_time(F.col("campaign_id"), F.col("campaign_id").isNotNull()).alias("_campaign"))
                  .filter(F.col("_campaign").isNotNull()))
-    per = (recovered.filter(F.col("tracking_id").isNotNull()).select("tracking_id", "_matches")
+    per = (recovered.filter(F.col("tracking_id").isNotNull()).select("tracking_id", "_purchases")
            .join(campaigns, "tracking_id").groupBy(F.col("_campaign").alias("campaign_id"))
-           .agg(F.count(F.lit(1)).alias("abandoned"), F.count_if(F.col("_matches") > 0).alias("recovered")))
+           .agg(F.count(F.lit(1)).alias("abandoned"), F.count_if(F.col("_purchases") > 0).alias("recovered")))
     return per.withColumn("recovery_rate", F.col("recovered") / F.col("abandoned"))
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventflow.operators.sequence import with_neighbor, with_next_within, with_running_totals, with_trailing_count
+from eventflow.operators.sequence import (with_neighbor, with_next_within, with_range_count, with_running_totals,
+                                          with_trailing_count)
 from eventflow.plans import customers, events, journeys, landing, models, stations
 
 BATCH_QUERIES = [
@@ -91,9 +92,9 @@ def test_running_totals_match_plain_window(spark, hot):
     assert _rows(got, ["event_id", "n", "last"]) == _rows(want, ["event_id", "n", "last"])
 
 
-def test_trailing_count_matches_plain_window(spark, hot):
-    within = 10_000_000
-    got = with_trailing_count(hot, ["user_id"], within, bucket_us=30_000_000)
+@pytest.mark.parametrize("within", [0, 10_000_000, 86_400_000_000])
+def test_trailing_count_matches_plain_window(spark, hot, within):
+    got = with_trailing_count(hot, ["user_id"], within)
     w = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-within, 0)
     want = hot.withColumn("count", F.count(F.lit(1)).over(w))
     assert _rows(got, ["event_id", "count"]) == _rows(want, ["event_id", "count"])
@@ -106,9 +107,17 @@ def test_range_matches_match_plain_window(spark, hot):
     got = with_range_matches(hot, ["user_id"], anchor, match, before, after, carry=("event_id",),
                              bucket_us=50_000_000)
     frame = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-before, after)
-    want = (hot.withColumn("_matches", F.sum(match.cast("long")).over(frame))
-            .withColumn("_matched", F.collect_list(F.when(match, F.struct("event_id"))).over(frame))
+    want = (hot.withColumn("_matched", F.collect_list(F.when(match, F.struct("event_id"))).over(frame))
             .filter(anchor))
     def norm(df):
-        return sorted((r.event_id, r._matches, tuple(sorted(m.event_id for m in r._matched))) for r in df.collect())
+        return sorted((r.event_id, tuple(sorted(m.event_id for m in r._matched))) for r in df.collect())
     assert norm(got) == norm(want)
+
+
+@pytest.mark.parametrize("before, after", [(0, 86_400_000_000), (20_000_000, 45_000_000)])
+def test_range_count_matches_plain_window(spark, hot, before, after):
+    anchor, match = F.col("event_type") == "checkout_start", F.col("event_type") == "purchase"
+    got = with_range_count(hot, ["user_id"], anchor, match, before, after)
+    frame = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-before, after)
+    want = hot.withColumn("count", F.sum(match.cast("long")).over(frame)).filter(anchor)
+    assert _rows(got, ["event_id", "count"]) == _rows(want, ["event_id", "count"])
