@@ -7,13 +7,13 @@ from eventflow.operators.validate import valid_events
 from eventflow.sources.tables import read_raw_events, read_table
 
 
-def conversion_propensity_model(spark, folder, horizon="2 minutes", open_after="1 hour"):
+def conversion_propensity_model(spark, folder, horizon="2 minutes", open_after="1 hour", as_of=None):
     """Purchase probability per journey from its early activity; open journeys are scored."""
     return M.conversion_propensity(valid_events(read_raw_events(spark, folder)),
-                                   read_table(spark, folder, "user_profiles"), horizon, open_after)
+                                   read_table(spark, folder, "user_profiles"), horizon, open_after, as_of)
 
 
 def purchase_anomaly_model(spark, folder, min_history: int = 3, threshold: float = 3.0):
-    """Each purchase scored against the same user's earlier purchase rhythm."""
+    """Each purchase scored against its user's earlier rhythm and the purchases from its IP address."""
     events = valid_events(read_raw_events(spark, folder), ("user_id", "event_type", "ts"))
-    return M.purchase_anomalies(events, min_history, threshold)
+    return M.purchase_anomalies(events, read_table(spark, folder, "user_profiles"), min_history, threshold)

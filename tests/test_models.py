@@ -1,15 +1,24 @@
 """Model queries: held-out quality of the propensity model and an exact check of the
 anomaly scores against a direct computation. Records in the second test are made up."""
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-from fixtures import event, raw_frame
-from eventflow.operators.models import purchase_anomalies
+from fixtures import event, iso, raw_frame
+from eventflow.operators.models import journey_features, purchase_anomalies
 from eventflow.operators.validate import valid_events
 from eventflow.plans import models
+from eventflow.schemas import TABLE_SCHEMAS
+
+
+def _profiles(spark, *users):
+    """Profiles of users who share one address."""
+    now = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(u, "a@x", "DE", "Bonn", "10.0.0.1", now, now) for u in users],
+                                 TABLE_SCHEMAS["user_profiles"])
 
 
 def test_propensity_beats_chance_on_held_out_journeys(spark, sf):
@@ -30,7 +39,7 @@ def test_anomaly_scores_match_direct_computation(spark):
         times.append(t)
     values = [event(f"p{i}", "purchase", s, user_id=9) for i, s in enumerate(times)]
     values += [event("q0", "purchase", 0, user_id=8), event("q1", "purchase", 1, user_id=8)]
-    rows = {r.event_id: r for r in purchase_anomalies(valid_events(raw_frame(spark, values))).collect()}
+    rows = {r.event_id: r for r in purchase_anomalies(valid_events(raw_frame(spark, values)), _profiles(spark)).collect()}
     xs = [math.log1p(g) for g in gaps]
     for i in range(len(times)):
         r = rows[f"p{i}"]
@@ -47,3 +56,25 @@ def test_anomaly_scores_match_direct_computation(spark):
         assert r.score == pytest.approx((mean - xs[i - 1]) / max(std, 0.1))
     assert rows["p5"].anomalous and not rows["p4"].anomalous
     assert rows["q1"].score is None and not rows["q1"].anomalous
+
+
+def test_many_purchases_from_one_address_are_anomalous(spark):
+    values = [event(f"p{i}", "purchase", i, user_id=i) for i in range(4)]
+    rows = purchase_anomalies(valid_events(raw_frame(spark, values)), _profiles(spark, 0, 1, 2), address_limit=3).collect()
+    assert {r.event_id: (r.address_purchases, r.anomalous) for r in rows} == {
+        "p0": (1, False), "p1": (2, False), "p2": (3, True), "p3": (0, False)}
+
+
+def test_later_events_change_no_feature_and_open_journeys_have_no_label(spark):
+    early = [event("i", "ad_impression", 0, user_id=1), event("v", "landing_page_view", 30, user_id=1)]
+    later = [event("k", "ad_click", 400, user_id=1), event("b", "purchase", 500, user_id=1)]
+
+    def features(values, as_of):
+        row = journey_features(valid_events(raw_frame(spark, values)), _profiles(spark, 1), as_of=as_of).first().asDict()
+        return row.pop("label"), row.pop("open"), row
+
+    label, is_open, before = features(early, iso(60))
+    assert label is None and is_open
+    assert features(early + later, iso(60)) == (None, True, before)
+    assert features(early + later, iso(900)) == (1.0, False, before)
+    assert features(early, iso(90_000)) == (0.0, False, before)
