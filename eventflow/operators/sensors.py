@@ -53,6 +53,12 @@ def route_readings(readings: DataFrame, metrics=METRICS, prefix: str = TOPIC_PRE
     return normalize_readings(valid).withColumn("topic", F.concat(F.lit(prefix), F.col("metric")))
 
 
+def reading_messages(routed: DataFrame) -> DataFrame:
+    """Routed readings as JSON messages keyed by station, each with its topic."""
+    return routed.select(F.col("sensor").alias("key"),
+                         F.to_json(F.struct("sensor", "metric", "value", "ts")).alias("value"), "topic")
+
+
 def quarantined_readings(readings: DataFrame, metrics=METRICS) -> DataFrame:
     """Readings rejected by validation, with the reason."""
     return reading_errors(readings, metrics).filter(F.col("error").isNotNull())

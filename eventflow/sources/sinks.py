@@ -50,7 +50,7 @@ def read_messages(spark: SparkSession, destination: str, topic: str) -> DataFram
     return df.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
-def write_batch_output(rows: DataFrame, target: str, batch_id: int) -> None:
+def write_batch_output(rows: DataFrame, target: str, batch_id: int, partition_by=()) -> None:
     """Write one micro-batch's rows under ``batch_id=<n>/attempt=a<unique>``.
 
     A replayed batch writes a new attempt next to the old one instead of deleting
@@ -59,7 +59,7 @@ def write_batch_output(rows: DataFrame, target: str, batch_id: int) -> None:
     neither duplicates nor loses rows.
     """
     target, attempt = target.rstrip("/"), f"a{uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{target}/batch_id={batch_id}/attempt={attempt}")
     commit = rows.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{target}/_commits")
 
@@ -84,15 +84,16 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     return apply_trigger(writer, trigger).start()
 
 
-def start_messages(stream: DataFrame, destination: str, topic: str, checkpoint: str,
+def start_messages(stream: DataFrame, destination: str, topic: str | None, checkpoint: str,
                    trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
-    """Publish a stream of ``(key, value)`` messages to a topic."""
-    messages = stream.select("key", "value")
+    """Publish a stream of ``(key, value)`` messages to a topic, or by a ``topic`` column when ``topic`` is None."""
+    messages = stream.select("key", "value") if topic else stream.select("key", "value", "topic")
     if kafka_options:
-        writer = (messages.writeStream.format("kafka").options(**kafka_options).option("topic", topic)
-                  .option("checkpointLocation", checkpoint))
-        return apply_trigger(writer, trigger).start()
-    return start_append(messages, topic_path(destination, topic), checkpoint, trigger)
+        writer = messages.writeStream.format("kafka").options(**kafka_options).option("checkpointLocation", checkpoint)
+        return apply_trigger(writer.option("topic", topic) if topic else writer, trigger).start()
+    if topic:
+        return start_append(messages, topic_path(destination, topic), checkpoint, trigger)
+    return start_append(messages, destination, checkpoint, trigger, partition_by=("topic",))
 
 
 def start_upserts(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -119,11 +120,12 @@ def read_upserts(spark: SparkSession, path: str, keys) -> DataFrame:
 
 
 def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: dict | None = None,
-                  kafka_options: dict | None = None) -> StreamingQuery:
+                  kafka_options: dict | None = None, partition_by: dict | None = None) -> StreamingQuery:
     """One streaming query writing each micro-batch to several destinations.
 
     ``outputs`` maps a file path (or, with ``kafka_options``, a ``kafka:<topic>``
-    name) to a function turning the batch into that output's rows. The stateful
+    name) to a function turning the batch into that output's rows; ``partition_by``
+    maps file paths to partition columns. The stateful
     part of the stream runs once; each output of batch ``n`` is written under
     ``batch_id=n`` by :func:`write_batch_output`, so a restart neither duplicates
     nor loses rows (Kafka outputs are at-least-once).
@@ -139,7 +141,7 @@ def start_fan_out(stream: DataFrame, outputs: dict, checkpoint: str, trigger: di
                     rows.select("key", "value").write.format("kafka").options(**(kafka_options or {})) \
                         .option("topic", target[len("kafka:"):]).save()
                 else:
-                    write_batch_output(rows, target, batch_id)
+                    write_batch_output(rows, target, batch_id, (partition_by or {}).get(target, ()))
         finally:
             batch.unpersist()
 

@@ -8,6 +8,7 @@ Parquet reader, and gives streaming readers the fixed schema they require.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventflow.schemas import TABLE_SCHEMAS
 
@@ -35,5 +36,17 @@ def read_table_stream(spark: SparkSession, folder: str, name: str,
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def read_topic(spark: SparkSession, topic: str, kafka_options: dict, stream: bool = True) -> DataFrame:
+    """A Kafka topic in the columns of the raw_events table, as a stream or as it is now."""
+    reader = spark.readStream if stream else spark.read
+    return as_raw_events(reader.format("kafka").options(**kafka_options).option("subscribe", topic).load())
+
+
+def as_raw_events(records: DataFrame) -> DataFrame:
+    """Kafka records (binary key and value, timestamp) as raw_events rows."""
+    return records.select("topic", "partition", "offset", F.col("timestamp").alias("kafka_ts"),
+                          F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_events")

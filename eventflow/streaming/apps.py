@@ -9,13 +9,12 @@ Checkpoint folders must live on shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.envelope import ENVELOPE_COLUMNS, ad_clicks
 from eventflow.operators.quality import tap_lines
 from eventflow.operators.customers import enrich_events
-from eventflow.operators.sensors import quarantined_readings, route_readings, unpivot_snapshots
+from eventflow.operators.sensors import quarantined_readings, reading_messages, route_readings, unpivot_snapshots
 from eventflow.sources import sinks
 from eventflow.streaming import jobs
 
@@ -31,10 +30,15 @@ def start_abandoned_checkout_alerts(raw: DataFrame, alerts_path: str, destinatio
     One streaming query keeps the per-user session state and fans each micro-batch
     out to both outputs.
     """
-    alerts = jobs.alert_message_value(jobs.abandoned_checkout_stream(raw, timeout, lateness))
+    return [_start_alerts(jobs.abandoned_checkout_stream(raw, timeout, lateness), alerts_path, destination, checkpoint,
+                          trigger, kafka_options)]
+
+
+def _start_alerts(alerts: DataFrame, alerts_path: str, destination: str, checkpoint: str, trigger: dict | None,
+                  kafka_options: dict | None) -> StreamingQuery:
     topic = f"kafka:{ALERTS_TOPIC}" if kafka_options else sinks.topic_path(destination, ALERTS_TOPIC)
     outputs = {alerts_path: lambda b: b.drop("value"), topic: lambda b: b.select("key", "value")}
-    return [sinks.start_fan_out(alerts, outputs, checkpoint, trigger, kafka_options)]
+    return sinks.start_fan_out(jobs.alert_message_value(alerts), outputs, checkpoint, trigger, kafka_options)
 
 
 def read_alerts(spark, alerts_path: str) -> DataFrame:
@@ -67,30 +71,46 @@ def start_raw_tap(raw: DataFrame, path: str, checkpoint: str, trigger: dict | No
 def start_event_topology(raw: DataFrame, root: str, checkpoint: str, timeout="30 seconds",
                          lateness=jobs.DEFAULT_LATENESS, trigger: dict | None = None,
                          kafka_options: dict | None = None) -> list[StreamingQuery]:
-    """The tap, abandoned-checkout and envelope branches over one definition of the raw topic.
+    """The tap, abandoned-checkout and envelope branches from a single read of the raw topic.
 
-    Structured Streaming runs one query per sink, each tracking its own offsets in
-    its checkpoint, so a slow or failed branch never holds back the others.
+    One query reads the topic and writes each micro-batch to the tap, the event table,
+    the flattened topic and a feed of checkouts and purchases. The alert job keeps its
+    per-user state in a second query, which reads only that feed. A run with trigger
+    availableNow waits for the first query, so that the alerts cover all of its events.
+    Read the outputs with :func:`read_topology_branch` and :func:`read_alerts`.
     """
-    queries = [start_raw_tap(raw, f"{root}/tap", f"{checkpoint}/tap", trigger)]
-    queries += start_abandoned_checkout_alerts(raw, f"{root}/alerts", f"{root}/messages", f"{checkpoint}/alerts",
-                                               timeout, lateness, trigger, kafka_options)
-    queries += start_event_table_ingest(raw, f"{root}/event_table", f"{root}/messages", f"{checkpoint}/ingest",
-                                        trigger, kafka_options)
-    return queries
+    table, feed = f"{root}/event_table", f"{root}/checkout_feed"
+    flattened = f"kafka:{FLATTENED_TOPIC}" if kafka_options else sinks.topic_path(f"{root}/messages", FLATTENED_TOPIC)
+    outputs = {
+        f"{root}/tap": tap_lines,
+        table: lambda batch: jobs.envelope_stream(batch).select(*ENVELOPE_COLUMNS),
+        flattened: lambda batch: jobs.envelope_messages(jobs.envelope_stream(batch)),
+        feed: jobs.checkout_feed,
+    }
+    reader = sinks.start_fan_out(raw, outputs, f"{checkpoint}/topic", trigger, kafka_options, {table: ("event_date",)})
+    if "availableNow" in (trigger or {}):
+        reader.awaitTermination()
+    alerts = jobs.abandoned_in_feed(jobs.read_checkout_feed(raw, feed), timeout, lateness)
+    return [reader, _start_alerts(alerts, f"{root}/alerts", f"{root}/messages", f"{checkpoint}/alerts", trigger,
+                                  kafka_options)]
+
+
+def read_topology_branch(spark, root: str, branch: str) -> DataFrame:
+    """The ``tap``, ``event_table`` or ``checkout_feed`` written by :func:`start_event_topology`."""
+    return sinks.read_batches(spark, f"{root}/{branch}").drop("batch_id")
 
 
 def start_sensor_routing(readings: DataFrame, destination: str, checkpoint: str, quarantine_path: str,
-                         trigger: dict | None = None):
+                         trigger: dict | None = None, kafka_options: dict | None = None):
     """Route valid readings to per-metric topics and quarantine the rest."""
-    routed = route_readings(readings).select(
-        F.col("sensor").alias("key"),
-        F.to_json(F.struct("sensor", "metric", "value", "ts")).alias("value"), "topic")
-    writer = (routed.writeStream.format("parquet").option("path", destination)
-              .option("checkpointLocation", f"{checkpoint}/routed").partitionBy("topic").outputMode("append"))
-    main = sinks.apply_trigger(writer, trigger).start()
-    bad = sinks.start_append(quarantined_readings(readings), quarantine_path, f"{checkpoint}/quarantine", trigger)
-    return [main, bad]
+    return [sinks.start_messages(reading_messages(route_readings(readings)), destination, None, f"{checkpoint}/routed",
+                                 trigger, kafka_options),
+            sinks.start_append(quarantined_readings(readings), quarantine_path, f"{checkpoint}/quarantine", trigger)]
+
+
+def publish_readings(readings: DataFrame, destination: str, kafka_options: dict | None = None) -> None:
+    """Publish the valid readings of a table to per-metric topics; snapshots go through ``unpivot_snapshots`` first."""
+    sinks.write_messages(reading_messages(route_readings(readings)), destination, kafka_options=kafka_options)
 
 
 def start_live_funnel(raw: DataFrame, path: str, checkpoint: str, size="1 hour",
@@ -107,14 +127,11 @@ def read_live_funnel(spark, path: str) -> DataFrame:
 
 
 def start_snapshot_routing(snapshots: DataFrame, destination: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
     """Split each wide snapshot into per-metric readings, normalise them and write each
     as JSON to the topic named after its metric."""
-    routed = route_readings(unpivot_snapshots(snapshots)).select(
-        F.col("sensor").alias("key"), F.to_json(F.struct("sensor", "ts", "metric", "value")).alias("value"), "topic")
-    writer = (routed.writeStream.format("parquet").option("path", destination)
-              .option("checkpointLocation", checkpoint).partitionBy("topic").outputMode("append"))
-    return sinks.apply_trigger(writer, trigger).start()
+    return sinks.start_messages(reading_messages(route_readings(unpivot_snapshots(snapshots))), destination, None,
+                                checkpoint, trigger, kafka_options)
 
 
 def start_enrichment(events: DataFrame, profiles: DataFrame, path: str, checkpoint: str,

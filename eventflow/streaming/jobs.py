@@ -40,15 +40,42 @@ def timed_events(raw: DataFrame, lateness=DEFAULT_LATENESS, distinct: bool = Tru
     job keeps, advances event time and results are emitted without waiting. Only the
     named ``types`` are kept in the de-duplication state.
     """
-    events = (parse_events(raw).withWatermark("ts", _duration(lateness))
-              .observe(f"{name}_seen", F.count(F.lit(1)).alias("events")))
+    events = _in_event_time(parse_events(raw), lateness, name)
     if types:
         events = events.filter(F.col("event_type").isin(*types))
     return events.dropDuplicatesWithinWatermark(["event_id"]) if distinct else events
 
 
+def _in_event_time(events: DataFrame, lateness, name: str) -> DataFrame:
+    return (events.withWatermark("ts", _duration(lateness))
+            .observe(f"{name}_seen", F.count(F.lit(1)).alias("events")))
+
+
+def checkout_feed(raw: DataFrame) -> DataFrame:
+    """Checkouts and purchases of one micro-batch, with its newest event of any type.
+
+    The newest event lets event time advance in the jobs that read the feed.
+    """
+    events = parse_events(raw)
+    newest = events.agg(F.max_by(F.struct(*events.columns), F.col("ts")).alias("e")).filter("e IS NOT NULL").select("e.*")
+    return events.filter(F.col("event_type").isin(CHECKOUT, PURCHASE)).unionByName(newest)
+
+
+def read_checkout_feed(raw: DataFrame, path: str) -> DataFrame:
+    """A stream of the feed of ``raw`` written to ``path`` in batches.
+
+    A replayed batch repeats events, which change no alert.
+    """
+    return raw.sparkSession.readStream.schema(parse_events(raw).schema).parquet(f"{path}/batch_id=*/attempt=*")
+
+
 def abandoned_checkout_stream(raw: DataFrame, timeout="30 seconds", lateness=DEFAULT_LATENESS) -> DataFrame:
-    """Abandoned-checkout alerts as a stream.
+    """Abandoned-checkout alerts as a stream over the raw topic."""
+    return abandoned_in_feed(parse_events(raw), timeout, lateness)
+
+
+def abandoned_in_feed(events: DataFrame, timeout="30 seconds", lateness=DEFAULT_LATENESS) -> DataFrame:
+    """Abandoned-checkout alerts as a stream over valid events, copies of an event included.
 
     Per user, checkouts and purchases form sessions that stay open while the next
     such event follows within ``timeout``; a session whose last event (by ts,
@@ -56,7 +83,7 @@ def abandoned_checkout_stream(raw: DataFrame, timeout="30 seconds", lateness=DEF
     The session's state is one running ``max_by`` per user, so the state stays
     one row per open session however many events a user sends.
     """
-    events = (timed_events(raw, lateness, distinct=False, name="checkout_alerts")
+    events = (_in_event_time(events, lateness, "checkout_alerts")
               .filter(F.col("event_type").isin(CHECKOUT, PURCHASE))
               .withColumn("_rank", F.when(F.col("event_type") == CHECKOUT, 0).otherwise(1)))
     last = F.max_by(F.struct("event_id", "timestamp", "user_id", "cart_items", "event_type", "email", "ts",

@@ -177,3 +177,38 @@ def test_replayed_batch_is_read_once(spark):
     sinks.write_batch_output(rows, f"{work}/out", 0)
     sinks.write_batch_output(rows.limit(1), f"{work}/out", 1)
     assert sinks.read_batches(spark, f"{work}/out").count() == 3
+
+
+def test_topology_branches_survive_restart(spark):
+    work = tempfile.mkdtemp(prefix="stream-topology-")
+    inbox, root = f"{work}/inbox", f"{work}/out"
+    for name, values in (("a", [*FIRST, "not json"]), ("b", SECOND), ("c", HEARTBEAT)):
+        _drop_file(spark, inbox, name, values)
+        apps.await_all(apps.start_event_topology(_stream(spark, f"{inbox}/*"), root, f"{work}/cp", lateness="1 hour",
+                                                 trigger=ONCE))
+    n_json = len(FIRST + SECOND + HEARTBEAT)
+    assert apps.read_topology_branch(spark, root, "tap").count() == n_json + 1
+    table = apps.read_topology_branch(spark, root, "event_table")
+    assert table.count() == n_json and "event_date" in table.columns
+    assert sinks.read_messages(spark, f"{root}/messages", apps.FLATTENED_TOPIC).count() == n_json
+    assert sorted(r.event_id for r in apps.read_alerts(spark, f"{root}/alerts").collect()) == ["c2", "c3", "c5"]
+
+
+def test_batch_and_stream_publish_the_same_readings(spark, sf):
+    from eventflow.sources.tables import read_table, read_table_stream
+    work = tempfile.mkdtemp(prefix="publish-readings-")
+    apps.publish_readings(read_table(spark, sf, "sensor_readings"), f"{work}/batch")
+    apps.await_all(apps.start_sensor_routing(read_table_stream(spark, sf, "sensor_readings"), f"{work}/stream", f"{work}/cp",
+                                             f"{work}/quarantine", ONCE))
+    batch, stream = (spark.read.parquet(f"{work}/{kind}").select("key", "value", "topic") for kind in ("batch", "stream"))
+    assert batch.count() > 0 and batch.exceptAll(stream).isEmpty() and stream.exceptAll(batch).isEmpty()
+
+
+def test_kafka_records_become_raw_events(spark):
+    from eventflow.sources.tables import as_raw_events
+    records = spark.sql("""SELECT X'6b' AS key, X'7b7d' AS value, 'user-events' AS topic, 3 AS partition, 7L AS offset,
+                           TIMESTAMP'2025-01-01 00:00:00' AS timestamp, 0 AS timestampType""")
+    raw = as_raw_events(records)
+    assert [(f.name, f.dataType) for f in raw.schema] == [(f.name, f.dataType) for f in spark.createDataFrame(
+        [], TABLE_SCHEMAS["raw_events"]).schema]
+    assert (raw.first().key, raw.first().value) == ("k", "{}")
