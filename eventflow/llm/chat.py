@@ -110,7 +110,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format all conversations and describe what reads back from the result.
 
     Turns without a conv_id belong to no conversation and are left out. Returns
-    conv_id, n_turns, turns_sha256 (role, text and line ends of all turns), loss_chars and loss_sha256 (all text under the loss mask) and formatted_chars.
+    conv_id, n_turns, turns_sha256 (role, text and line ends of all turns), loss_chars
+    and loss_sha256 (all text under the loss mask) and formatted_chars.
     """
     trees = format_trees(staged(reply_chains(conversations), "chat-messages"))
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescape(s["text"])), "")
