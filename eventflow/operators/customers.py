@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import to_micros
+from eventflow.operators.components import components
 from eventflow.operators.sequence import with_running_totals, with_trailing_count
 
 PROFILE_COLUMNS = ("user_id", "email", "country_code", "city", "ip_address", "signup_ts", "updated_at")
@@ -97,3 +98,21 @@ def fraud_review_queue(events: DataFrame, profiles: DataFrame) -> DataFrame:
         F.sum("_buy").cast("long").alias("flagged_purchases"),
         F.min("ts").alias("first_flagged_at"), F.max("ts").alias("last_flagged_at"))
     return enrich_events(per_user, profiles, ("country_code", "ip_address"))
+
+
+def linked_accounts(profiles: DataFrame) -> DataFrame:
+    """Users tied together by a shared IP address or email in any version of their profiles.
+
+    Emails are compared without outer spaces and letter case; blank values link nobody.
+    Returns every user of a group of two or more with group_id, its least user_id, and
+    its number of members. All users of a value are linked to the least of them, so a
+    value shared by many users gives one link each.
+    """
+    values = F.array(F.struct(F.lit("ip").alias("kind"), F.col("ip_address").alias("value")),
+                     F.struct(F.lit("email").alias("kind"), F.lower(F.trim("email")).alias("value")))
+    held = (profiles.select("user_id", F.inline(values)).filter("user_id IS NOT NULL AND trim(value) <> ''").distinct())
+    least = held.groupBy("kind", "value").agg(F.min("user_id").alias("least"))
+    links = held.join(least, ["kind", "value"]).filter("user_id <> least")
+    groups = components(links.select(F.col("user_id").alias("a"), F.col("least").alias("b")))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "members")

@@ -96,3 +96,34 @@ def write_event_table(envelopes: DataFrame, path: str, partitions: int | None =
 
 def read_event_table(spark, path: str) -> DataFrame:
     return spark.read.schema(EVENT_TABLE_SCHEMA).parquet(path)
+
+
+ARRIVAL = ("kafka_ts", "topic", "partition", "offset")
+STORED_COLUMNS = ("user_id", "event_id", "tracking_id", "timestamp", "event_type", "event_data")
+
+
+def merge_events(table: DataFrame, raw: DataFrame) -> DataFrame:
+    """The event table with newly arrived records: every event_id once.
+
+    Rows of the table stay as they are. Of new records with the same event_id the first
+    to arrive counts; missing values get the table's fillers, 0 and ''. Records without
+    an event_id are left out (see :func:`unmergeable_records`). Merging the same
+    records again changes nothing.
+    """
+    arrived = flatten_events(raw, keep=ARRIVAL).filter("event_id <> ''").select(
+        F.coalesce("user_id", F.lit(0)).cast("long").alias("user_id"), "event_id",
+        *[F.coalesce(c, F.lit("")).alias(c) for c in ("tracking_id", "timestamp", "event_type")], "event_data",
+        F.struct(F.lit(1).alias("new"), *ARRIVAL).alias("_order"))
+    stored = table.select(*STORED_COLUMNS, F.struct(
+        F.lit(0).alias("new"), *[F.lit(None).cast(raw.schema[c].dataType).alias(c) for c in ARRIVAL]).alias("_order"))
+    rest = [c for c in STORED_COLUMNS if c != "event_id"]
+    return (stored.unionByName(arrived).groupBy("event_id").agg(F.min_by(F.struct(*rest), "_order").alias("_e"))
+            .select(*[F.col(c if c == "event_id" else f"_e.{c}").alias(c) for c in STORED_COLUMNS]))
+
+
+def unmergeable_records(raw: DataFrame) -> DataFrame:
+    """Raw records that are no JSON object or have no event_id, unchanged, for a quarantine table."""
+    keep = (*ARRIVAL, "key")
+    parsed = J.with_parsed(raw.select(*keep, "value"), "value", keep=keep)
+    usable = J.looks_like_object(F.col("value")) & (J.text(F.col("_v"), "event_id") != "")
+    return parsed.filter(~F.coalesce(usable, F.lit(False))).drop("_v")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import ISO_INSTANT, MICROS, to_micros, utc_date
+from eventflow.functions.time import ISO_INSTANT, MICROS, floor_to, to_micros, utc_date
 from eventflow.operators.validate import parse_events, validation_outcomes
 
 
@@ -72,3 +72,25 @@ def tap_lines(raw: DataFrame) -> DataFrame:
     line = F.concat(F.lit("Received event - key: "), F.coalesce(F.col("key"), F.lit("null")),
                     F.lit(", value: "), F.coalesce(F.col("value"), F.lit("null")))
     return raw.select(line.alias("line"))
+
+
+def delivery_latency_report(raw: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per UTC hour of arrival: records, delay from event time in seconds and busiest second.
+
+    Re-read copies of a record count once, retries of the producer each. The two
+    percentiles are estimates whose rank is off by at most 1 / ``accuracy`` of the records;
+    the rest is exact. Negative delays (clocks that run ahead) are kept.
+    """
+    place = ("topic", "partition", "offset")
+    delay = F.unix_micros("kafka_ts") - F.unix_micros("ts")
+    records = (parse_events(raw, keep=(*place, "kafka_ts")).select(*place, "kafka_ts", delay.alias("delay"))
+               .groupBy(*place).agg(F.min(F.struct("kafka_ts", "delay")).alias("r")).select("r.*"))
+    hour = floor_to(F.col("kafka_ts"), MICROS["hour"]).alias("hour_start")
+    delays = records.groupBy(hour).agg(
+        F.count("*").alias("records"), (F.sum("delay") / F.count("*") / 1e6).alias("mean_latency"),
+        F.percentile_approx("delay", [0.95, 0.99], accuracy).alias("p"), (F.max("delay") / 1e6).alias("max_latency"))
+    seconds = records.groupBy(floor_to(F.col("kafka_ts"), MICROS["second"]).alias("kafka_ts")).agg(F.count("*").alias("n"))
+    peaks = seconds.groupBy(hour).agg(F.max("n").alias("peak_per_second"))
+    return delays.join(peaks, "hour_start").select(
+        "hour_start", "records", "mean_latency", (F.col("p")[0] / 1e6).alias("p95_latency"),
+        (F.col("p")[1] / 1e6).alias("p99_latency"), "max_latency", "peak_per_second")

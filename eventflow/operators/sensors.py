@@ -136,3 +136,26 @@ def quality_report(readings: DataFrame, metrics=METRICS) -> DataFrame:
         F.count_if(valid & (v < 0)).alias("negative"),
         F.count_if((F.col("metric") == "wind_direction") & (v >= 360)).alias("wind_out_of_range"),
         F.count_if(valid & (F.round(v, 2) != v)).alias("extra_decimals"))
+
+
+def station_time_series(readings: DataFrame, step="15 minutes", max_age="1 hour", metrics=METRICS) -> DataFrame:
+    """A regular wide series: sensor, tick and one column per metric.
+
+    At each multiple of ``step``, a metric has the value of the station's latest reading
+    less than ``max_age`` old (the greatest one of that time), else NULL. Ticks at which
+    no metric has a value are left out. Readings are first reduced to the latest between
+    two ticks, so each adds at most ``max_age / step`` rows, however often a station sends.
+    """
+    step_us, age_us = to_micros(step), to_micros(max_age)
+    micros = F.unix_micros("ts")
+    latest = (readings.filter(F.col("metric").isin(*metrics) & F.col("value").isNotNull() & F.col("ts").isNotNull())
+              .groupBy("sensor", "metric", F.ceil(micros / F.lit(step_us)).alias("first"))
+              .agg(F.max(F.struct("ts", "value")).alias("r")))
+    last = F.floor((F.unix_micros("r.ts") + F.lit(age_us - 1)) / F.lit(step_us))
+    at_ticks = latest.filter(last >= F.col("first")).withColumn("n", F.explode(F.sequence("first", last)))
+
+    def value(metric: str) -> Column:
+        return F.max(F.when(F.col("metric") == metric, F.col("r")))["value"].alias(metric)
+
+    return (at_ticks.groupBy("sensor", "n").agg(*[value(m) for m in metrics])
+            .select("sensor", F.timestamp_micros(F.col("n") * F.lit(step_us)).alias("tick"), *metrics))

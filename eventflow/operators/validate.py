@@ -148,6 +148,27 @@ def parse_events(raw: DataFrame, keep=(), types=None) -> DataFrame:
     return valid.select(*keep, *_typed_columns(None))
 
 
+def correct_event_times(raw: DataFrame, source_tz: str = "UTC-03:00") -> DataFrame:
+    """Valid records with the true time of events whose producer marked its clock time as UTC.
+
+    A timestamp ending in Z is read as local time in ``source_tz``; one with a numeric
+    offset is right already. Returns topic, partition, offset, key, event_id, ts and
+    value, the event's JSON object with only its timestamp changed. Copies stay.
+    """
+    keep = ("topic", "partition", "offset", "key", "_raw_value")
+    valid = _checked(raw.withColumn("_raw_value", F.col("value")), keep).filter(F.col("error").isNull())
+    text = F.try_variant_get(F.col("_v"), "$.timestamp", "string")
+    stated = parse_instant(text)
+    marked = valid.select("*", text.endswith("Z").alias("_local"),
+                          F.when(text.endswith("Z"), F.to_utc_timestamp(stated, source_tz)).otherwise(stated).alias("ts"))
+    others = F.map_filter(F.try_variant_get(F.col("_v"), "$", "map<string,variant>"), lambda k, _: k != "timestamp")
+    written = F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    changed = F.to_json(F.map_concat(others, F.create_map(F.lit("timestamp"), F.parse_json(F.concat(F.lit('"'), written, F.lit('"'))))))
+    return marked.select("topic", "partition", "offset", "key",
+                         F.try_variant_get(F.col("_v"), "$.event_id", "string").alias("event_id"), "ts",
+                         F.when(F.col("_local"), changed).otherwise(F.col("_raw_value")).alias("value"))
+
+
 def valid_events(raw: DataFrame, columns=None, types=None) -> DataFrame:
     """Valid typed events, one row per distinct event_id.
 

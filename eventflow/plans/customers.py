@@ -67,6 +67,11 @@ def fraud_review_queue(spark, folder):
         _events(spark, folder, _TIMES, ("add_to_cart", "purchase")), _profiles(spark, folder))
 
 
+def linked_accounts(spark, folder):
+    """Groups of users tied together by shared IP addresses or emails, over any number of links."""
+    return U.linked_accounts(_profiles(spark, folder))
+
+
 # --- DuckDB reference statements (test oracles) -------------------------------
 
 _CURRENT = """

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventflow.operators import checkout as C
 from eventflow.operators.encode import encode_events as _encode, to_messages
+from eventflow.operators import validate as V
 from eventflow.operators.validate import parse_events, valid_events, validate_events as _validate
 from eventflow.plans.reference_sql import with_events
 from eventflow.session import new_work_dir
@@ -110,6 +111,22 @@ def checkout_purchase_latency_quantiles(spark: SparkSession, folder: str) -> Dat
         valid_events(read_raw_events(spark, folder), columns, CHECKOUTS_AND_PURCHASES))
 
 
+def correct_event_times(spark: SparkSession, folder: str, source_tz: str = "UTC-03:00", target: str | None = None,
+                        kafka_options: dict | None = None) -> DataFrame:
+    """Events whose producer marked its local time as UTC, republished with their true times.
+
+    Corrected events keep their key; invalid records are written unchanged, with their
+    error, to ``quarantine``. Both go under ``target``, by default a fresh folder
+    under the checkpoint root.
+    """
+    target = target or new_work_dir(spark, "corrected-events")
+    raw = read_raw_events(spark, folder)
+    corrected = V.correct_event_times(raw, source_tz)
+    write_messages(corrected, f"{target}/messages", USER_EVENTS_TOPIC, kafka_options=kafka_options)
+    V.quarantine(raw).write.parquet(f"{target}/quarantine")
+    return corrected
+
+
 # --- DuckDB reference statements (test oracles) -------------------------------
 
 

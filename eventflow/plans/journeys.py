@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.operators import attribution as A
 from eventflow.operators import journeys as J
 from eventflow.functions.time import to_micros
 from eventflow.operators.checkout import CHECKOUT, ORDER, PURCHASE, checkout_outcomes, checkout_sequence
 from eventflow.operators.sequence import with_next_within, with_range_count
 from eventflow.functions.steps import first_by_time
-from eventflow.operators.validate import valid_events
+from eventflow.operators.validate import parse_events, valid_events
 from eventflow.plans.reference_sql import with_events
 from eventflow.schemas import FUNNEL_STEPS
 from eventflow.sources.sinks import write_messages
@@ -154,6 +155,15 @@ def checkout_recovery_rate(spark, folder, timeout="30 seconds", recovery="24 hou
     return per.withColumn("recovery_rate", F.col("recovered") / F.col("abandoned"))
 
 
+def multi_touch_attribution(spark, folder, lookback="7 days"):
+    """Purchases and shared credit of each campaign whose ads the buyer clicked within ``lookback`` before."""
+    raw = read_raw_events(spark, folder)
+    purchases = valid_events(raw, ("user_id", "ts"), ("purchase",))
+    clicks = parse_events(raw, types=("ad_click",)).select(*A.CLICK_COLUMNS).unionByName(
+        A.stored_clicks(read_table(spark, folder, "event_log")))
+    return A.multi_touch_attribution(purchases, clicks, lookback)
+
+
 # --- DuckDB reference statements (test oracles) -------------------------------
 
 _STEP = ("CASE event_type " + " ".join(f"WHEN '{n}' THEN {i}" for i, n in enumerate(FUNNEL_STEPS, 1))
@@ -327,3 +337,20 @@ r AS (SELECT a.*, EXISTS (SELECT 1 FROM valid p WHERE p.event_type = 'purchase'
 SELECT jc.campaign AS campaign_id, count(*) AS abandoned, count(*) FILTER (WHERE rec) AS recovered,
        count(*) FILTER (WHERE rec) / count(*) AS recovery_rate
 FROM r JOIN jc USING (tracking_id) WHERE jc.campaign IS NOT NULL GROUP BY 1""")
+
+MULTI_TOUCH_ATTRIBUTION_SQL = with_events("""
+WITH stored AS (
+  SELECT event_id, user_id, try_cast(timestamp AS TIMESTAMPTZ) AS ts,
+         CASE WHEN json_valid(event_data) AND json_type(event_data, '$.campaign_id') = 'VARCHAR'
+              THEN json_extract_string(event_data, '$.campaign_id') END AS campaign_id
+  FROM event_log WHERE event_type = 'ad_click' AND user_id <> 0 AND regexp_full_match(timestamp,
+    '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})')),
+clicks AS (SELECT DISTINCT ON (event_id) * FROM (
+  SELECT event_id, user_id, ts, campaign_id FROM valid WHERE event_type = 'ad_click'
+  UNION ALL SELECT * FROM stored WHERE ts IS NOT NULL AND campaign_id IS NOT NULL)),
+pairs AS (
+  SELECT p.event_id, c.campaign_id, 1 / greatest(1, count(*) OVER (PARTITION BY p.event_id)) AS share
+  FROM valid p LEFT JOIN clicks c ON c.user_id = p.user_id AND epoch_us(c.ts) <= epoch_us(p.ts)
+   AND epoch_us(c.ts) >= epoch_us(p.ts) - 604800000000
+  WHERE p.event_type = 'purchase')
+SELECT campaign_id, count(DISTINCT event_id) AS purchases, sum(share) AS credit FROM pairs GROUP BY 1""")

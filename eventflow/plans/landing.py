@@ -54,6 +54,24 @@ def raw_event_tap(spark, folder):
     return Q.tap_lines(read_raw_events(spark, folder))
 
 
+def delivery_latency_report(spark, folder):
+    """Hourly delay from event to topic (mean, 95th and 99th percentile, maximum) and busiest second."""
+    return Q.delivery_latency_report(read_raw_events(spark, folder))
+
+
+def merged_event_history(spark, folder, target: str | None = None):
+    """Merge the topic's records into the landed event table: one row for every event.
+
+    Writes the merged table and a quarantine of records without an event id under
+    ``target``, by default a fresh folder under the checkpoint root.
+    """
+    target = target or new_work_dir(spark, "merged-events")
+    raw = read_raw_events(spark, folder)
+    E.unmergeable_records(raw).write.parquet(f"{target}/quarantine")
+    E.merge_events(read_table(spark, folder, "event_log"), raw).write.parquet(f"{target}/events")
+    return spark.read.parquet(f"{target}/events")
+
+
 # --- DuckDB reference statements (test oracles) -------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import sensors as S
 from eventflow.operators import weather as W
 from eventflow.schemas import MEASURE_GROUPS, METRICS
+from eventflow.session import new_work_dir
 from eventflow.sources.sinks import write_messages
 from eventflow.sources.tables import read_table
 
@@ -82,6 +83,22 @@ def publish_weather_alerts(spark, folder, destination: str, kinds=DEFAULT_ALERT_
                    kafka_options=kafka_options)
 
 
+def weather_alert_changes(spark, folder, destination: str | None = None, kafka_options: dict | None = None):
+    """When each weather alert started and ended; each change is also published to the weather-alerts topic.
+
+    Without ``destination`` a fresh folder under the checkpoint root stands in for the topic.
+    """
+    changes = W.alert_changes(read_table(spark, folder, "alert_responses"))
+    target = destination or new_work_dir(spark, "alert-changes") + "/messages"
+    write_messages(W.alert_change_messages(changes), target, "weather-alerts", kafka_options=kafka_options)
+    return changes
+
+
+def station_time_series(spark, folder, step="15 minutes", max_age="1 hour"):
+    """One regular wide series per station: the latest value of each metric at every ``step``."""
+    return S.station_time_series(_readings(spark, folder), step=step, max_age=max_age)
+
+
 def distinct_active_alerts(spark, folder):
     """One row per alert ever seen: first and last sighting, polls and latest content."""
     return W.distinct_alerts(read_table(spark, folder, "alert_responses"))
@@ -217,3 +234,29 @@ SELECT sensor, metric, prev AS gap_start, ts AS gap_end, (epoch_us(ts) - epoch_u
 FROM (SELECT sensor, metric, ts, lag(ts) OVER (PARTITION BY sensor, metric ORDER BY ts) AS prev
       FROM sensor_readings WHERE metric IN ({_METRIC_LIST}))
 WHERE prev IS NOT NULL AND epoch_us(ts) - epoch_us(prev) > 300000000"""
+
+WEATHER_ALERT_CHANGES_SQL = """
+WITH r AS (SELECT response_id, fetched_at, body, row_number() OVER (ORDER BY fetched_at, response_id) AS n
+           FROM alert_responses
+           WHERE CASE WHEN json_valid(body) THEN json_type(body, '$.features') = 'ARRAY' ELSE false END),
+f AS (SELECT n, generate_subscripts(json_extract(body, '$.features[*]'), 1) AS i,
+             unnest(json_extract(body, '$.features[*]')) AS f FROM r),
+a AS (SELECT n, f->>'$.properties.id' AS alert_id, arg_min(f, i) AS f FROM f
+      WHERE json_type(f, '$.properties.id') = 'VARCHAR' GROUP BY 1, 2),
+c AS (SELECT n, alert_id, f, 'started' AS change FROM a
+      WHERE NOT EXISTS (FROM a b WHERE b.n = a.n - 1 AND b.alert_id = a.alert_id)
+      UNION ALL
+      SELECT n + 1, alert_id, f, 'ended' FROM a
+      WHERE NOT EXISTS (FROM a b WHERE b.n = a.n + 1 AND b.alert_id = a.alert_id))
+SELECT response_id, fetched_at, alert_id, change, f->>'$.properties.event' AS event, f->>'$.properties.severity' AS severity,
+       f->>'$.properties.areaDesc' AS area_desc, f->>'$.properties.headline' AS headline
+FROM c JOIN r USING (n)"""
+
+STATION_TIME_SERIES_SQL = f"""
+WITH v AS (SELECT sensor, metric, ts, value, CAST(ceil(epoch_us(ts) / 900000000) AS BIGINT) AS first FROM sensor_readings
+           WHERE value IS NOT NULL AND metric IN ({", ".join(f"'{m}'" for m in METRICS)})),
+t AS (SELECT sensor, metric, ts, value, first + k AS tick FROM v, range(0, 5) AS s(k)
+      WHERE (first + k) * 900000000 < epoch_us(ts) + 3600000000)
+SELECT sensor, to_timestamp(tick * 900) AS tick,
+       {", ".join(f"arg_max(value, (ts, value)) FILTER (WHERE metric = '{m}') AS {m}" for m in METRICS)}
+FROM t GROUP BY sensor, t.tick"""

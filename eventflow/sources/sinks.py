@@ -30,7 +30,7 @@ def write_messages(messages: DataFrame, destination: str, topic: str | None = No
                    kafka_options: dict | None = None) -> None:
     """Append ``(key, value)`` messages to a topic, or route by a ``topic`` column when ``topic`` is None."""
     if kafka_options:
-        writer = messages.write.format("kafka").options(**kafka_options)
+        writer = (messages.select("key", "value") if topic else messages).write.format("kafka").options(**kafka_options)
         if topic:
             writer = writer.option("topic", topic)
         writer.save()

@@ -9,6 +9,7 @@ Checkpoint folders must live on shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.operators.envelope import ENVELOPE_COLUMNS, ad_clicks
@@ -20,6 +21,8 @@ from eventflow.streaming import jobs
 
 ALERTS_TOPIC = "abandoned-checkouts"
 FLATTENED_TOPIC = "user-events-flatten"
+VELOCITY_TOPIC = "velocity-alerts"
+DROPOFF_TOPIC = "campaign-dropoff-alerts"
 
 
 def start_abandoned_checkout_alerts(raw: DataFrame, alerts_path: str, destination: str, checkpoint: str,
@@ -36,9 +39,37 @@ def start_abandoned_checkout_alerts(raw: DataFrame, alerts_path: str, destinatio
 
 def _start_alerts(alerts: DataFrame, alerts_path: str, destination: str, checkpoint: str, trigger: dict | None,
                   kafka_options: dict | None) -> StreamingQuery:
-    topic = f"kafka:{ALERTS_TOPIC}" if kafka_options else sinks.topic_path(destination, ALERTS_TOPIC)
-    outputs = {alerts_path: lambda b: b.drop("value"), topic: lambda b: b.select("key", "value")}
-    return sinks.start_fan_out(jobs.alert_message_value(alerts), outputs, checkpoint, trigger, kafka_options)
+    return _to_table_and_topic(jobs.alert_message_value(alerts), ("value",), ALERTS_TOPIC, alerts_path, destination, checkpoint,
+                               trigger, kafka_options)
+
+
+def _to_table_and_topic(alerts: DataFrame, only_in_message: tuple[str, ...], topic: str, alerts_path: str, destination: str,
+                        checkpoint: str, trigger: dict | None, kafka_options: dict | None) -> StreamingQuery:
+    """Write alerts with a message ``key`` and ``value`` to a table and a topic in one query."""
+    target = f"kafka:{topic}" if kafka_options else sinks.topic_path(destination, topic)
+    outputs = {alerts_path: lambda b: b.drop(*only_in_message), target: lambda b: b.select("key", "value")}
+    return sinks.start_fan_out(alerts, outputs, checkpoint, trigger, kafka_options)
+
+
+def _start_window_alerts(alerts: DataFrame, key: str, topic: str, *sink) -> StreamingQuery:
+    message = alerts.select("*", F.col(key).alias("key"), F.to_json(F.struct(*alerts.columns)).alias("value"))
+    return _to_table_and_topic(message, ("key", "value"), topic, *sink)
+
+
+def start_ip_velocity_alerts(raw: DataFrame, profiles: DataFrame, alerts_path: str, destination: str, checkpoint: str,
+                             n: int = 50, within="10 seconds", slide="1 second", lateness=jobs.DEFAULT_LATENESS,
+                             trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
+    """Alerts on many purchases from one IP address, as a table and as messages keyed by the address."""
+    alerts = jobs.ip_velocity_alert_stream(raw, profiles, n, within, slide, lateness)
+    return _start_window_alerts(alerts, "ip_address", VELOCITY_TOPIC, alerts_path, destination, checkpoint, trigger, kafka_options)
+
+
+def start_campaign_dropoff_alerts(raw: DataFrame, alerts_path: str, destination: str, checkpoint: str, start="ad_impression",
+                                  end="ad_click", size="1 day", below: float = 0.2, lateness=jobs.DEFAULT_LATENESS,
+                                  trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
+    """Alerts on campaigns that lose too many users between two steps, as a table and as messages keyed by campaign."""
+    alerts = jobs.campaign_dropoff_stream(raw, start, end, size, below, lateness)
+    return _start_window_alerts(alerts, "campaign_id", DROPOFF_TOPIC, alerts_path, destination, checkpoint, trigger, kafka_options)
 
 
 def read_alerts(spark, alerts_path: str) -> DataFrame:

@@ -13,12 +13,15 @@ rows later than that behind the watermark are dropped by Spark.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.steps import step_number
 from eventflow.functions.time import to_micros
 from eventflow.operators.checkout import CHECKOUT, PURCHASE, user_key
+from eventflow.operators.customers import enrich_events
 from eventflow.operators.envelope import flatten_events
 from eventflow.operators.validate import parse_events
 from eventflow.schemas import FUNNEL_STEPS
@@ -164,12 +167,45 @@ def windowed_funnel_stream(raw: DataFrame, size="1 hour", lateness=DEFAULT_LATEN
 def velocity_alert_stream(raw: DataFrame, event_type="purchase", n: int = 3, within="24 hours",
                           slide="1 hour", lateness=DEFAULT_LATENESS) -> DataFrame:
     """Users with at least ``n`` events of a type inside a sliding window, once the window closes."""
-    counts = (timed_events(raw, lateness, types=(event_type,))
-              .groupBy("user_id", F.window("ts", _duration(within), _duration(slide)))
-              .agg(F.count(F.lit(1)).alias("events")))
-    return (counts.filter(F.col("events") >= n)
-            .select("user_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "events"))
+    return _busy_windows(timed_events(raw, lateness, types=(event_type,)), "user_id", n, within, slide, "events")
+
+
+def _busy_windows(events: DataFrame, key: str, n: int, within, slide, name: str) -> DataFrame:
+    """Sliding windows with at least ``n`` events of a key.
+
+    Events are counted once in short panes that divide every window; only the pane
+    counts are copied into the windows that slide over them.
+    """
+    pane = f"{gcd(to_micros(within), to_micros(slide))} microseconds"
+    panes = events.groupBy(key, F.window("ts", pane).alias("pane")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = (panes.groupBy(key, F.window(F.window_time("pane"), _duration(within), _duration(slide)).alias("window"))
+              .agg(F.sum("_n").alias(name)))
+    return (counts.filter(F.col(name) >= n)
+            .select(key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), name))
+
+
+def ip_velocity_alert_stream(raw: DataFrame, profiles: DataFrame, n: int = 50, within="10 seconds", slide="1 second",
+                             lateness=DEFAULT_LATENESS) -> DataFrame:
+    """IP addresses with at least ``n`` purchases of any users inside a sliding window, once it closes.
+
+    A purchase has the address of its user's current profile; without one it is ignored.
+    """
+    purchases = enrich_events(timed_events(raw, lateness, types=(PURCHASE,)), profiles, ("ip_address",))
+    return _busy_windows(purchases.filter("ip_address IS NOT NULL"), "ip_address", n, within, slide, "purchases")
+
+
+def campaign_dropoff_stream(raw: DataFrame, start="ad_impression", end="ad_click", size="1 day", below: float = 0.2,
+                            lateness=DEFAULT_LATENESS) -> DataFrame:
+    """Campaigns with fewer than ``below`` ``end`` events per ``start`` event in a window, once it closes.
+
+    ``start`` and ``end`` are event types that carry a campaign.
+    """
+    events = timed_events(raw, lateness, types=(start, end)).filter("campaign_id IS NOT NULL")
+    counts = events.groupBy(F.window("ts", _duration(size)), "campaign_id").agg(
+        F.count_if(F.col("event_type") == start).alias("started"), F.count_if(F.col("event_type") == end).alias("continued"))
+    return (counts.filter("started > 0").withColumn("rate", F.col("continued") / F.col("started")).filter(F.col("rate") < below)
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "campaign_id",
+                    "started", "continued", "rate"))
 
 
 def journey_session_stream(raw: DataFrame, gap="30 minutes", lateness=DEFAULT_LATENESS) -> DataFrame:

@@ -22,6 +22,7 @@ CASES = [
     ("daily_campaign_report", J.daily_campaign_report, J.DAILY_CAMPAIGN_REPORT_SQL),
     ("user_lifetime_summary", J.user_lifetime_summary, J.USER_LIFETIME_SUMMARY_SQL),
     ("campaign_abandonment_rate", J.campaign_abandonment_rate, J.CAMPAIGN_ABANDONMENT_RATE_SQL),
+    ("multi_touch_attribution", J.multi_touch_attribution, J.MULTI_TOUCH_ATTRIBUTION_SQL),
     ("checkout_recovery_rate", J.checkout_recovery_rate, J.CHECKOUT_RECOVERY_RATE_SQL),
 ]
 
