@@ -23,6 +23,7 @@ from eventflow.llm.tokenizer import worker_encoder
 END_OF_DOCUMENT = 0
 BLOCK_TOKENS = 1 << 18
 LONGEST_CODE = 20
+IDS_PER_COUNT = 1 << 20  # counted at once, over many documents
 TEXTS_PER_CALL = 200  # bounds the pieces in memory at once
 BLOCK_SCHEMA = ("part int, block int, first_token long, n_tokens long, doc_ids array<bigint>, lengths binary, "
                 "checkpoints binary, data binary")
@@ -55,8 +56,11 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for ids, id_bytes in zip(batch.column(0), batch.column(1)):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), f"<u{id_bytes}"))
+            if not batch.num_rows:
+                continue
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), f"<u{batch.column(1)[0].as_py()}")
+            for at in range(0, len(ids), IDS_PER_COUNT):
+                found = np.bincount(ids[at:at + IDS_PER_COUNT])
                 if len(found) > len(counts):
                     counts = np.pad(counts, (0, len(found) - len(counts)))
                 counts[:len(found)] += found
