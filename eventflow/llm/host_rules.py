@@ -1,8 +1,9 @@
 """Quality rules on documents and on the hosts they come from.
 
-A document is judged by its own text first. Rule failures are then counted by host.
-A host with few documents says little, so its failure rates are shrunk towards those
-of all hosts with a beta prior fitted to the hosts themselves.
+A document is judged by its own text. Rule failures are also counted by host: the more
+documents of a host fail a rule, the less that rule allows the others. A host with few
+documents says little, so its failure rates are shrunk towards those of all hosts with
+a beta prior fitted to the hosts themselves.
 """
 
 from __future__ import annotations
@@ -47,16 +48,25 @@ def words_in_repeats(words: list[bytes], window: int = REPEAT_WINDOW) -> int:
 
 
 def host_rules() -> dict[str, Column]:
-    """Failures that count against a host. Only base_failed rejects a document by itself."""
-    return {
-        "base": F.col("base_failed"),
-        "symbols": 10 * F.col("n_symbols") > F.col("word_chars"),
-        "lines": 10 * F.col("n_dup_lines") > F.col("n_words"),
-    }
+    """Failures that count against a host."""
+    return {"base": F.col("base_failed"), "symbols": symbols_exceed(F.lit(1.0)), "lines": lines_exceed(F.lit(1.0))}
+
+
+def symbols_exceed(allowance: Column) -> Column:
+    """More than a tenth of the characters are symbols; ``allowance`` scales the tenth."""
+    return 10 * F.col("n_symbols") > allowance * F.col("word_chars")
+
+
+def lines_exceed(allowance: Column) -> Column:
+    """More than one repeated line for ten words; ``allowance`` scales the limit."""
+    return 10 * F.col("n_dup_lines") > allowance * F.col("n_words")
 
 
 def shrunk_rates(judged: DataFrame, host: str, rules: dict[str, Column]) -> DataFrame:
-    """Posterior mean failure rate of each rule by host.
+    """Posterior mean failure rate of each rule by host, and what the rule allows there.
+
+    The allowance is 1 up to the common failure rate and falls to 0 at a host where
+    every document fails.
 
     The beta prior has the mean of all documents and the spread between hosts that
     sampling does not explain (method of moments). Hosts that do not differ get a
@@ -73,7 +83,9 @@ def shrunk_rates(judged: DataFrame, host: str, rules: dict[str, Column]) -> Data
     for name in rules:
         alpha, beta = beta_prior(totals["n"] or 0, totals["n2"] or 0, totals["hosts"], totals[name] or 0,
                                  totals[f"{name}_squares"] or 0.0)
-        rates.append(((F.col(f"{name}_failed") + alpha) / (F.col("n") + alpha + beta)).alias(f"{name}_rate"))
+        rate = (F.col(f"{name}_failed") + alpha) / (F.col("n") + alpha + beta)
+        rates += [rate.alias(f"{name}_rate"),
+                  F.least(F.lit(1.0), (1 - rate) * ((alpha + beta) / beta)).alias(f"{name}_allowance")]
     return hosts.select(host, F.col("n").alias("n_host_docs"), *rates)
 
 
@@ -95,9 +107,11 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 20,
     """Statistics and verdict of every document.
 
     base_failed: fewer than ``min_words`` words, or more than ``max_repeat_percent``
-    of them in repeated eight-word windows. host_failed: some rule's shrunk failure
-    rate at the document's host exceeds ``max_host_rate``. kept: neither. A null text
-    has no words. Documents without a host form one host of their own.
+    of them in repeated eight-word windows. symbols_failed and lines_failed: more
+    symbols or repeated lines than the rule allows at the document's host.
+    host_failed: some rule's shrunk failure rate at the host exceeds
+    ``max_host_rate``. kept: none of these. A null text has no words. Documents
+    without a host form one host of their own.
     """
     measured = map_texts(docs.withColumn("_host", F.coalesce(F.col(host).cast("string"), F.lit(""))), "text",
                          ["doc_id", "_host"], text_statistics, STATISTICS)
@@ -106,7 +120,11 @@ def judge_documents(docs: DataFrame, host: str = "source", min_words: int = 20,
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))))
     rates = shrunk_rates(judged, "_host", host_rules())
     worst = F.greatest(*(F.col(f"{name}_rate") for name in host_rules()))
-    hosts = rates.select("_host", worst.alias("host_rate"), (worst > max_host_rate).alias("host_failed"))
-    return judged.join(hosts, "_host").select(
+    hosts = rates.select("_host", "symbols_allowance", "lines_allowance", worst.alias("host_rate"),
+                         (worst > max_host_rate).alias("host_failed"))
+    failed = judged.join(hosts, "_host").withColumn("symbols_failed", symbols_exceed(F.col("symbols_allowance"))) \
+        .withColumn("lines_failed", lines_exceed(F.col("lines_allowance")))
+    kept = ~(F.col("base_failed") | F.col("symbols_failed") | F.col("lines_failed") | F.col("host_failed"))
+    return failed.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"), "host_rate", "host_failed")
+        kept.alias("kept"), "host_rate", "host_failed", "symbols_failed", "lines_failed")

@@ -137,6 +137,21 @@ def test_bad_hosts_lose_all_documents_and_small_hosts_are_forgiven(documents):
     assert not got[99_000].host_failed
 
 
+def test_documents_full_of_symbols_or_repeated_lines_are_rejected(documents):
+    clean = " ".join(f"word{i}" for i in range(40))
+    symbols, few_symbols = clean.replace("word", "$$"), clean + " " + "$" * 20
+    lines = clean + "\nmore" * 10
+    rows = [(1000 * h + i, clean, f"good{h}") for h in range(1, 9) for i in range(50)]
+    rows += [(1, symbols, "good1"), (2, lines, "good2"), (3, few_symbols, "good3")]
+    rows += [(10_000 + i, symbols if i < 35 else few_symbols if i < 40 else clean, "poor") for i in range(50)]
+    got = {r.doc_id: r for r in judge_documents(documents(*rows)).collect()}
+    assert (got[1].symbols_failed, got[1].kept) == (True, False)
+    assert (got[2].lines_failed, got[2].kept) == (True, False)
+    assert got[3].kept
+    assert [i for i in range(50) if got[10_000 + i].kept] == list(range(40, 50))  # stricter where most documents fail
+    assert all(got[1000 * h + i].kept for h in range(1, 9) for i in range(50))
+
+
 def test_prior_is_strong_where_hosts_agree():
     alpha, beta = beta_prior(1000, 100_000, 10, 100, 10.0)
     assert alpha + beta > 1000
