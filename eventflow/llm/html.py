@@ -1,22 +1,29 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped, with one line for every block element. Text lengths are summed
-over a sliding window of lines. The sums surge where an article begins and dive where
-it ends, since menus, notices and other furniture carry no article text.
+Markup and furniture such as menus and notices are stripped, with one line for every
+block of text. Text outside links surges where an article begins and dives where lists
+of links take over. Between the first surge and the last dive of the article all text
+is kept, however short. Text that the page marks as an article weighs more.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from eventflow.llm.arrow import map_texts
 
+# So many links in a row without other text are a dive.
 WINDOW = 3
-# A stretch of text counts as article text from this share of the longest stretch.
+# The article begins and ends with stretches of at least this share of the heaviest one's weight.
 LEAST_SHARE = 0.2
+# Weight of text in article and main elements. Text outside has to be longer than the article to count beside it.
+MARKED_WEIGHT = 6
+SEPARATORS = " |/\\·•-–—»›«‹>,:"
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -48,24 +55,38 @@ def _named_furniture(attributes: str) -> bool:
                for _, value in ATTRIBUTE.findall(attributes))
 
 
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """One line of text per block, and whether it lies in an article element.
+class Line(NamedTuple):
+    text: str
+    size: int  # of the text outside links
+    links: int
+    article: int  # number of the outermost article or main element around it, 0 outside
 
-    Furniture leaves WINDOW empty lines in its place. An element without an end tag
-    ends with the element around it.
+
+def page_lines(html: str) -> list[Line]:
+    """The text of every block outside furniture.
+
+    An element without an end tag ends with the element around it.
     """
-    lines, inside, text = [], [], []
+    lines: list[Line] = []
+    text: list[str] = []
+    own: list[str] = []  # the part of text outside links
     open_tags: list[str] = []
-    skipped, articles, at = 0, 0, 0  # skipped: depth at which furniture began
+    skipped, articles, article, links, in_link, at = 0, 0, 0, 0, False, 0  # skipped: depth at which furniture began
 
     def end_line() -> None:
-        lines.append(" ".join(unescape("".join(text)).split()))
-        inside.append(articles > 0)
+        nonlocal links
+        if line := " ".join(unescape("".join(text)).split()):
+            size = len(" ".join(unescape(" ".join(own)).split()).strip(SEPARATORS)) if links else len(line)
+            lines.append(Line(line, size, links, article if articles else 0))
         text.clear()
+        own.clear()
+        links = int(in_link)
 
     for match in MARKUP.finditer(html):
         if not skipped:
             text.append(html[at:match.start()])
+            if not in_link:
+                own.append(text[-1])
         at = match.end()
         closing, name, attributes = match[2], (match[3] or "").lower(), match[4] or ""
         if not name:
@@ -74,6 +95,10 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             text.append(" ")
         elif name not in INLINE and not skipped:
             end_line()
+        if name == "a" and not skipped:
+            # A linked page title is a title all the same.
+            in_link = not closing and "href" in attributes.lower() and "h1" not in open_tags[-2:]
+            links += in_link
         if name in EMPTY or attributes.endswith("/"):
             continue
         if not closing:
@@ -81,47 +106,56 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
                 open_tags.pop()
                 skipped = skipped if skipped <= len(open_tags) else 0
             open_tags.append(name)
-            articles += name in CONTAINERS and not skipped
+            if name in CONTAINERS and not skipped:
+                article += not articles
+                articles += 1
             if not skipped and is_furniture(name, attributes, articles > 0):
                 skipped = len(open_tags)
-                lines += [""] * WINDOW
-                inside += [articles > 0] * WINDOW
         elif name in open_tags:
             while open_tags:
                 depth, last = len(open_tags), open_tags.pop()
-                articles -= last in CONTAINERS and (not skipped or depth < skipped)
+                articles -= last in CONTAINERS and (not skipped or depth <= skipped)
                 if skipped == depth:
                     skipped = 0
                 if last == name:
                     break
     if not skipped:
         text.append(html[at:])
+        if not in_link:
+            own.append(text[-1])
     end_line()
-    return lines, inside
+    return lines
+
+
+def text_stretches(lines: list[Line]) -> list[tuple[int, list[Line]]]:
+    """Weight and lines of every article element, every stretch of text outside and every list of links between."""
+    stretches: list[tuple[int, list[Line]]] = []
+    for (article, only_links), run in groupby(lines, key=lambda line: (line.article, not line.article and not line.size)):
+        found = list(run)
+        kind = -1 if only_links and sum(line.links for line in found) >= WINDOW else article
+        if stretches and stretches[-1][0] == kind:
+            stretches[-1][1].extend(found)
+        else:
+            stretches.append((kind, found))
+    return [(sum(len(line.text) if kind > 0 else line.size for line in found) * (MARKED_WEIGHT if kind > 0 else 1), found)
+            for kind, found in stretches]
 
 
 def main_text(html: str) -> str:
-    """Text lines between surges and dives, in page order.
+    """All text from the first surge to the last dive of the article, in page order.
 
-    Where the page marks its article, lines outside have no weight and all text
-    inside is kept. Elsewhere a stretch is kept if it has at least LEAST_SHARE of the
-    text of the longest one.
+    These are the first and the last stretch that weigh at least LEAST_SHARE of the
+    heaviest. Beside a heaviest stretch in an article element, all such elements count.
     """
-    lines, inside = page_lines(html)
-    marked = any(line for line, article in zip(lines, inside) if article)
-    weights = [len(line) if article or not marked else 0 for line, article in zip(lines, inside)]
-    stretches, start = [], None
-    for i in range(len(weights) + 1):
-        block = sum(weights[i:i + WINDOW])
-        if start is None and block:
-            start = i  # surge
-        elif start is not None and not block:
-            stretches.append((start, i))  # dive
-            start = None
-    sizes = [sum(weights[a:b]) for a, b in stretches]
-    least = 0 if marked else LEAST_SHARE * max(sizes, default=0)
-    return "\n".join(lines[i] for (a, b), size in zip(stretches, sizes) if size >= least
-                     for i in range(a, b) if weights[i])
+    lines = page_lines(html)
+    if any(line.article for line in lines):
+        return "\n".join(line.text for line in lines if line.article)
+    stretches = text_stretches(lines)
+    heaviest, longest = max(stretches, key=lambda stretch: stretch[0], default=(0, []))
+    marked = bool(longest and longest[0].article)
+    article = [i for i, (weight, lines) in enumerate(stretches)
+               if weight >= LEAST_SHARE * heaviest or marked and lines[0].article]
+    return "\n".join(line.text for _, lines in stretches[article[0]:article[-1] + 1] for line in lines) if article else ""
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

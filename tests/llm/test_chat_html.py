@@ -70,6 +70,24 @@ def test_main_text(body, text):
     assert main_text(PAGE % body) == text
 
 
+LONG = ("Long text. " * 60).strip()
+MENU = "<div>%s</div>" % "".join(f"<div><a href='/{i}'>Topic {i}</a></div>" for i in range(5))
+
+
+@pytest.mark.parametrize("body, text", [
+    # paragraphs in elements of their own, an advert among them
+    (f"<div><div><h1>Title</h1></div></div><div><div><p>Short.</p></div></div><section><div><p>{LONG}</p></div></section>"
+     "<div class=advert><p>Buy</p></div><div><div><p>More.</p></div></div><div><section><p>The end.</p></section></div>",
+     f"Title\nShort.\n{LONG}\nMore.\nThe end."),
+    # lists of links around an article without marks
+    (f"<div>Site</div>{MENU}<h1><a href='/'>Title</a></h1><p>{LONG}</p><p>See <a href='/x'>this</a>.</p>{MENU}<p>All rights</p>",
+     f"Title\n{LONG}\nSee this."),
+    (f"<p>{LONG}</p>{MENU}<p>{LONG}</p>", "\n".join([LONG, *(f"Topic {i}" for i in range(5)), LONG])),
+])
+def test_surges_and_dives_bound_the_article(body, text):
+    assert main_text(PAGE % body) == text
+
+
 def test_pages_with_odd_html(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>cut <b"), (5, "u", "<p>" + "é " * 200_000),
             (6, "u", "<div " * 3000), (7, "u", "<a b='" * 3000)]
