@@ -147,10 +147,7 @@ def main_text(html: str) -> str:
     These are the first and the last stretch that weigh at least LEAST_SHARE of the
     heaviest. Beside a heaviest stretch in an article element, all such elements count.
     """
-    lines = page_lines(html)
-    if any(line.article for line in lines):
-        return "\n".join(line.text for line in lines if line.article)
-    stretches = text_stretches(lines)
+    stretches = text_stretches(page_lines(html))
     heaviest, longest = max(stretches, key=lambda stretch: stretch[0], default=(0, []))
     marked = bool(longest and longest[0].article)
     article = [i for i, (weight, lines) in enumerate(stretches)

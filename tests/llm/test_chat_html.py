@@ -79,10 +79,15 @@ MENU = "<div>%s</div>" % "".join(f"<div><a href='/{i}'>Topic {i}</a></div>" for
     (f"<div><div><h1>Title</h1></div></div><div><div><p>Short.</p></div></div><section><div><p>{LONG}</p></div></section>"
      "<div class=advert><p>Buy</p></div><div><div><p>More.</p></div></div><div><section><p>The end.</p></section></div>",
      f"Title\nShort.\n{LONG}\nMore.\nThe end."),
+    # the body in a plain element, teasers in article elements
+    (f"<div><p>Start.</p><p>{LONG}</p><p>End.</p></div>" + "<article><h3>Other</h3><p>Read on</p></article>" * 3,
+     f"Start.\n{LONG}\nEnd."),
+    ("<article><p>Teaser</p></article><div><p>The body is longer.</p></div>", "Teaser\nThe body is longer."),
     # lists of links around an article without marks
     (f"<div>Site</div>{MENU}<h1><a href='/'>Title</a></h1><p>{LONG}</p><p>See <a href='/x'>this</a>.</p>{MENU}<p>All rights</p>",
      f"Title\n{LONG}\nSee this."),
     (f"<p>{LONG}</p>{MENU}<p>{LONG}</p>", "\n".join([LONG, *(f"Topic {i}" for i in range(5)), LONG])),
+    ("<main class=comments><p>Reader</p></main><p>Text</p>", "Text"),
 ])
 def test_surges_and_dives_bound_the_article(body, text):
     assert main_text(PAGE % body) == text
