@@ -1,9 +1,10 @@
 """Interleaving of sources at target weights by proportionate-fair (Pfair) scheduling.
 
-Every source is cut into blocks of equal bytes. With weight w, its block j (from 0)
-may start at slot floor(j / w) and must be placed before slot ceil((j + 1) / w). The
-earliest deadline among the released blocks goes next, so at any point every source
-is less than one block away from its share.
+Every source is cut into blocks of equal bytes. In an ideal mix all sources flow at
+once, at their exact weights, and when one runs out the others share its part. A block
+may start at the slot in which the ideal mix begins it and must be placed by the slot
+in which the ideal mix ends it. The earliest deadline among the released blocks goes
+next, so at any point every source is less than one block away from its share.
 """
 
 from __future__ import annotations
@@ -16,22 +17,38 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.staging import checkpointed, constant_table, with_running_total
 
+# Releases and deadlines this close to a whole slot are whole: the rest is rounding of floating-point numbers.
+ROUNDING = 1e-6
 OTHER_SOURCES = -1
 
 
-def pfair_slots(parts: dict[int, int]) -> dict[tuple[int, int], int]:
-    """Slot of each (lane, block) in one round of sum(parts) slots.
+def pfair_slots(blocks: dict[int, int], weights: dict[int, float] | None = None) -> dict[tuple[int, int], int]:
+    """Slot of each (lane, block), for ``blocks[lane]`` blocks at ``weights[lane]``.
 
-    A lane has ``parts[lane]`` blocks in a round. After a round every lane has had
-    exactly its share, so rounds repeat.
+    Without weights, lanes are weighted by their blocks, so all end together.
     """
-    slots = sum(parts.values())
-    releases = sorted((j * slots // n, -(-(j + 1) * slots // n), lane, j) for lane, n in parts.items() for j in range(n))
+    weights = weights or blocks
+    # Ideal time runs until a lane is empty; between two such ends, slots pass at the weight of the lanes left.
+    ends = sorted((n / weights[lane], weights[lane]) for lane, n in blocks.items())
+    times = [0.0, *(time for time, _ in ends)]
+    rates = [*accumulate((w for _, w in reversed(ends)))][::-1]
+    begins = [0.0, *accumulate((b - a) * rate for a, b, rate in zip(times, times[1:], rates))]
+    starts: list[tuple[int, int, int, int]] = []
+    for lane, n in blocks.items():
+        phase, edge = 0, 0.0
+        for j in range(n):
+            released = edge
+            time = (j + 1) / weights[lane]
+            while phase < len(ends) - 1 and times[phase + 1] < time:
+                phase += 1
+            edge = begins[phase] + (time - times[phase]) * rates[phase]
+            starts.append((int(released + ROUNDING), -int(-(edge - ROUNDING) // 1), lane, j))
+    starts.sort()
     ready: list[tuple[int, int, int]] = []
     placed, at = {}, 0
-    for slot in range(slots):
-        while at < slots and releases[at][0] <= slot:
-            heapq.heappush(ready, releases[at][1:])
+    for slot in range(len(starts)):
+        while at < len(starts) and (starts[at][0] <= slot or not ready):
+            heapq.heappush(ready, starts[at][1:])
             at += 1
         _, lane, j = heapq.heappop(ready)
         placed[lane, j] = slot
@@ -54,9 +71,9 @@ def mix_sources(docs: DataFrame, exponent: float = 0.5, block_bytes: int = 65_53
 
     The target weight of a source is proportional to its bytes to the power
     ``exponent``: 1 keeps natural shares, 0 makes them equal. Sources below one part
-    in ``slots`` share a lane, so the plan's size is bounded by ``slots`` squared.
-    Nothing is dropped or repeated: when a source runs out, the others go on at
-    their weights among themselves.
+    in ``slots`` share a lane. Nothing is dropped or repeated: when a source runs out, the others go
+    on at their weights among themselves. The plan holds one number for each block,
+    in rows of up to ``slots``.
 
     Returns doc_id, source, lane, block (the document's block in its lane), slot (the
     place of that block in the mix) and mix_position, whose ascending order is the
@@ -67,50 +84,24 @@ def mix_sources(docs: DataFrame, exponent: float = 0.5, block_bytes: int = 65_53
     sized = checkpointed(docs.select("doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
                                      .alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("bytes")) \
-        .withColumn("weight", F.pow("bytes", F.lit(exponent)))
-    everything = sources.agg(F.sum("weight").alias("weight"), F.sum("bytes").alias("bytes")).first()
-    if not everything["bytes"]:
-        return sized.select("doc_id", "source", F.lit(0).alias("lane"), F.lit(0).cast("long").alias("block"),
-                            F.lit(0).cast("long").alias("slot"), F.lit(0).cast("long").alias("mix_position"))
-    own = sources.filter(F.col("weight") >= everything["weight"] / slots).orderBy("source").collect()
-    weights = {lane: s["weight"] for lane, s in enumerate(own)}
-    lane_bytes = {lane: s["bytes"] for lane, s in enumerate(own)}
-    if rest := everything["bytes"] - sum(lane_bytes.values()):
-        weights[OTHER_SOURCES] = max(everything["weight"] - sum(weights.values()), everything["weight"] / slots)
-        lane_bytes[OTHER_SOURCES] = rest
-    parts = whole_parts(weights, slots)
-
-    # A lane lasts for a whole number of rounds; each set of remaining lanes has its own round.
-    rounds = {lane: -(-lane_bytes[lane] // (block_bytes * n)) for lane, n in parts.items()}
-    ends = sorted(set(rounds.values()))
-    lengths, plan = [], []
-    for phase, begin in enumerate([0, *ends[:-1]]):
-        left = {lane: n for lane, n in parts.items() if rounds[lane] > begin}
-        lengths.append(sum(left.values()))
-        plan += [{"p": phase, "l": lane, "j": j, "s": slot} for (lane, j), slot in pfair_slots(left).items()]
-    begins = [0, *accumulate((end - begin) * n for begin, end, n in zip([0, *ends], ends, lengths))]
-
-    lanes = constant_table(spark, [{"_source": s["source"], "lane": lane, "parts": parts[lane]}
-                                   for lane, s in enumerate(own)], "_source:string,lane:int,parts:int")
-    phases = constant_table(spark, [{"phase": p, "first_round": b, "first_slot": s, "slots": n}
-                                    for p, (b, s, n) in enumerate(zip([0, *ends[:-1]], begins, lengths))],
-                            "phase:int,first_round:long,first_slot:long,slots:long")
-    plan = constant_table(spark, plan, "p:int,l:int,j:int,s:int")
-
-    laned = checkpointed(
-        sized.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("_source")), "left")
-        .select("doc_id", "source", "size", F.coalesce("lane", F.lit(OTHER_SOURCES)).alias("lane"),
-                F.coalesce("parts", F.lit(parts.get(OTHER_SOURCES, 1))).alias("parts")))
-    round_of = F.floor(F.col("block") / F.col("parts"))
-    phase_of = F.size(F.filter(F.lit(ends[:-1]).cast("array<bigint>"), lambda end: end <= F.col("round")))
+        .withColumn("weight", F.pow("bytes", F.lit(exponent))).orderBy("source").collect()
+    least = sum(s["weight"] for s in sources) / slots
+    lane_of = [lane if s["weight"] >= least else OTHER_SOURCES for lane, s in enumerate(sources)]
+    lane_bytes, weights = dict.fromkeys(lane_of, 0), dict.fromkeys(lane_of, 0.0)
+    for lane, s in zip(lane_of, sources):
+        lane_bytes[lane] += s["bytes"]
+        weights[lane] += s["weight"]
+    blocks = {lane: -(-size // block_bytes) for lane, size in lane_bytes.items()}
+    placed = pfair_slots(blocks, weights)
+    plan = constant_table(spark, [{"l": lane, "r": first // slots, "s": [placed[lane, j] for j in range(first, min(first + slots, n))]}
+                                  for lane, n in blocks.items() for first in range(0, n, slots)],
+                          "l:int,r:long,s:array<bigint>")
+    lanes = constant_table(spark, [{"_source": s["source"], "lane": lane} for lane, s in zip(lane_of, sources)],
+                           "_source:string,lane:int")
+    laned = checkpointed(sized.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
     return (with_running_total(laned, "lane", "doc_id", F.col("size"), "start")
             .withColumn("block", F.floor(F.col("start") / block_bytes))
-            .withColumn("round", round_of)
-            .withColumn("phase", phase_of)
-            .withColumn("within", (F.col("block") - F.col("round") * F.col("parts")).cast("int"))
-            .join(F.broadcast(phases), "phase")
-            .join(F.broadcast(plan), (F.col("phase") == F.col("p")) & (F.col("lane") == F.col("l"))
-                  & (F.col("within") == F.col("j")))
-            .withColumn("slot", F.col("first_slot") + (F.col("round") - F.col("first_round")) * F.col("slots") + F.col("s"))
+            .join(F.broadcast(plan), (F.col("lane") == F.col("l")) & (F.floor(F.col("block") / slots) == F.col("r")))
+            .withColumn("slot", F.element_at("s", (F.col("block") % slots + 1).cast("int")))
             .select("doc_id", "source", "lane", "block", "slot",
                     (F.col("slot") * block_bytes + F.col("start") % block_bytes).alias("mix_position")))

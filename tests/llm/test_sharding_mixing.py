@@ -48,6 +48,19 @@ def test_pfair_stays_within_one_block(parts):
             assert floor((slot + 1) * n / slots) <= had[lane] <= ceil((slot + 1) * n / slots)
 
 
+def test_exact_weights_hold_over_thousands_of_blocks():
+    weights = {lane: (lane + 1) ** 0.5 for lane in range(300)}
+    total = sum(weights.values())
+    blocks = {lane: ceil(20_000 * w / total) for lane, w in weights.items()}
+    placed = pfair_slots(blocks, weights)
+    assert sorted(placed.values()) == list(range(sum(blocks.values())))
+    had = Counter()
+    for slot, (lane, _) in enumerate(sorted(placed, key=placed.get)[:19_000], 1):
+        had[lane] += 1
+        if slot % 50 == 0:
+            assert all(abs(had[i] - slot * w / total) < 1 + 1e-5 for i, w in weights.items())
+
+
 def test_whole_parts():
     assert whole_parts({0: 1.0, 1: 1.0, 2: 2.0}, 8) == {0: 2, 1: 2, 2: 4}
     assert sum(whole_parts({i: 1 / (i + 1) for i in range(9)}, 64).values()) == 64
