@@ -19,7 +19,6 @@ from eventflow.llm.staging import checkpointed, constant_table, with_running_tot
 
 # Releases and deadlines this close to a whole slot are whole: the rest is rounding of floating-point numbers.
 ROUNDING = 1e-6
-OTHER_SOURCES = -1
 
 
 def pfair_slots(blocks: dict[int, int], weights: dict[int, float] | None = None) -> dict[tuple[int, int], int]:
@@ -70,8 +69,8 @@ def mix_sources(docs: DataFrame, exponent: float = 0.5, block_bytes: int = 65_53
     """Order all documents so that every stretch of the corpus holds the target mix.
 
     The target weight of a source is proportional to its bytes to the power
-    ``exponent``: 1 keeps natural shares, 0 makes them equal. Sources below one part
-    in ``slots`` share a lane. Nothing is dropped or repeated: when a source runs out, the others go
+    ``exponent``: 1 keeps natural shares, 0 makes them equal. Every source has a lane
+    of its own. Nothing is dropped or repeated: when a source runs out, the others go
     on at their weights among themselves. The plan holds one number for each block,
     in rows of up to ``slots``.
 
@@ -85,18 +84,12 @@ def mix_sources(docs: DataFrame, exponent: float = 0.5, block_bytes: int = 65_53
                                      .alias("size")))
     sources = sized.groupBy("source").agg(F.sum("size").alias("bytes")) \
         .withColumn("weight", F.pow("bytes", F.lit(exponent))).orderBy("source").collect()
-    least = sum(s["weight"] for s in sources) / slots
-    lane_of = [lane if s["weight"] >= least else OTHER_SOURCES for lane, s in enumerate(sources)]
-    lane_bytes, weights = dict.fromkeys(lane_of, 0), dict.fromkeys(lane_of, 0.0)
-    for lane, s in zip(lane_of, sources):
-        lane_bytes[lane] += s["bytes"]
-        weights[lane] += s["weight"]
-    blocks = {lane: -(-size // block_bytes) for lane, size in lane_bytes.items()}
-    placed = pfair_slots(blocks, weights)
+    blocks = {lane: -(-s["bytes"] // block_bytes) for lane, s in enumerate(sources)}
+    placed = pfair_slots(blocks, {lane: s["weight"] for lane, s in enumerate(sources)})
     plan = constant_table(spark, [{"l": lane, "r": first // slots, "s": [placed[lane, j] for j in range(first, min(first + slots, n))]}
                                   for lane, n in blocks.items() for first in range(0, n, slots)],
                           "l:int,r:long,s:array<bigint>")
-    lanes = constant_table(spark, [{"_source": s["source"], "lane": lane} for lane, s in zip(lane_of, sources)],
+    lanes = constant_table(spark, [{"_source": s["source"], "lane": lane} for lane, s in enumerate(sources)],
                            "_source:string,lane:int")
     laned = checkpointed(sized.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("_source"))).drop("_source"))
     return (with_running_total(laned, "lane", "doc_id", F.col("size"), "start")

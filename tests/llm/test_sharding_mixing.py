@@ -61,6 +61,17 @@ def test_exact_weights_hold_over_thousands_of_blocks():
             assert all(abs(had[i] - slot * w / total) < 1 + 1e-5 for i, w in weights.items())
 
 
+def test_many_small_sources_have_their_own_shares(spark, documents):
+    rows = [(i, "x" * 99, f"s{i % 40}") for i in range(400)] + [(1000 + i, "x" * 99, "hot") for i in range(400)]
+    got = mix_sources(documents(*rows), exponent=1.0, block_bytes=100, slots=8).orderBy("mix_position").collect()
+    assert len(got) == 800
+    had = Counter()
+    for n, r in enumerate(got, 1):
+        had[r.source] += 1
+        assert abs(had["hot"] - n / 2) < 1 + 1e-5
+        assert all(abs(had[f"s{i}"] - n / 80) < 1 + 1e-5 for i in range(40))
+
+
 def test_whole_parts():
     assert whole_parts({0: 1.0, 1: 1.0, 2: 2.0}, 8) == {0: 2, 1: 2, 2: 4}
     assert sum(whole_parts({i: 1 / (i + 1) for i in range(9)}, 64).values()) == 64
