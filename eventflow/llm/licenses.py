@@ -1,8 +1,10 @@
 """Licence notices in documents, by a paragraph classifier and its templates.
 
-A sparse logistic regression on word n-grams names the licence family of a paragraph
-or calls it unknown. A prediction counts once the paragraph also resembles a template
-of that family. Only DataFrame functions and Spark's own models are used.
+Wrapped lines are joined to paragraphs and cut into statements, each of which names one
+licence at most: "under A or B" becomes "under A" and "under B". A sparse logistic
+regression on word n-grams names the licence family of a statement or calls it unknown.
+A prediction counts once the statement also resembles a template of that family. Only
+DataFrame functions and Spark's own models are used.
 """
 
 from __future__ import annotations
@@ -19,6 +21,15 @@ from eventflow.llm.staging import checkpointed, constant_table
 UNKNOWN = "unknown"
 # A paragraph without any of these cannot resemble a template: each template has one.
 ANCHOR = r"(?i)licen[sc]|copyright|permission|redistribut|public domain|warrant|(?:released|distributed) under"
+# Blank lines, also with comment signs on them, and the signs that begin a line within a paragraph.
+BLANK_LINES = r"\n[\s#*/;]*\n"
+LINE_START = r"\s*\n[\s#*/;]*"
+STATEMENT_END = (r"(?<=[.!?])\s+(?=\W{0,5}[A-Z])"
+                 r"|\n(?=\W{0,5}(?:Licen[sc]ed under|Licen[sc]e:|Released under|Distributed under|SPDX|Copyright|This (?:work|file) is))")
+# The words that lead to a list of licences, the list, and what stands between its items.
+LICENSE_LIST = r"(?i)((?:\S+\s+){0,5}?(?:under(?: the terms of)?|licen[sc]e:|\S*identifier:))\s+(?:either of |either |both )?\(?(.+)"
+BETWEEN_LICENSES = (r"(?i),?\s+(?:and/or|or|and)\s+(?!\(?at your option|(?:any )?(?:later|newer))|\s*/\s*"
+                    r"|,\s+(?!v|either v|or |and )")
 WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
 
 # How works name their licence, by family. {} stands for each of the LEADS.
@@ -39,15 +50,23 @@ NAMES = {
     "MIT": ("the MIT License", "MIT"),
     "MPL-2.0": ("the Mozilla Public License, version 2.0", "MPL-2.0"),
 }
+GNU_NOTICE = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
+              "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later "
+              "version")
 # Opening words of licence texts that are often copied whole.
 NOTICES = {
     "Apache-2.0": ("you may not use this file except in compliance with the License",),
+    "AGPL-3.0": (GNU_NOTICE.format("program", "Affero General", "3"),),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met",),
+    "GPL-2.0": (GNU_NOTICE.format("program", "General", "2"),),
+    "GPL-3.0": (GNU_NOTICE.format("program", "General", "3"),),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted",),
+    "LGPL": (GNU_NOTICE.format("library", "Lesser General", "2.1"), GNU_NOTICE.format("program", "Lesser General", "3")),
     "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files",),
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
 # Paragraphs that mention licences without granting a known one.
 OTHER = (
@@ -97,8 +116,24 @@ def fit_classifier(spark: SparkSession):
     return model, families, max(0.5, highest)
 
 
+def _statements(paragraph: Column) -> Column:
+    """Sentences of a paragraph, and one more statement for each licence that a list in them names."""
+    sentences = F.filter(F.transform(F.split(paragraph, STATEMENT_END), lambda s: F.regexp_replace(s, LINE_START, " ")),
+                         lambda s: s.rlike(ANCHOR))
+
+    def one_by_one(sentence: Column) -> Column:
+        names = F.split(F.regexp_extract(sentence, LICENSE_LIST, 2), BETWEEN_LICENSES)
+        lead = F.regexp_extract(sentence, LICENSE_LIST, 1)
+        each = F.transform(names, lambda name: F.concat(lead, F.lit(" "), name))
+        return F.when(F.size(names) > 1, F.concat(F.array(sentence), each)).otherwise(F.array(sentence))
+
+    return F.flatten(F.transform(sentences, one_by_one))
+
+
 def license_paragraphs(docs: DataFrame, least_overlap: float = 0.7) -> DataFrame:
-    """Paragraphs that may concern licences: doc_id, text, family, probability and overlap.
+    """Statements that may concern licences: doc_id, paragraph, text, family, probability and overlap.
+
+    ``paragraph`` is a number that the statements of one paragraph share.
 
     ``overlap`` is the largest share of word pairs in common with a template of the
     predicted family, of the shorter of the two. The family is unknown below the
@@ -106,9 +141,11 @@ def license_paragraphs(docs: DataFrame, least_overlap: float = 0.7) -> DataFrame
     """
     spark = docs.sparkSession
     model, families, least = fit_classifier(spark)
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("text")).filter(F.col("text").rlike(ANCHOR))
-    scored = model.transform(_with_grams(lines)).select(
-        "doc_id", "text", F.array_distinct("pairs").alias("pairs"),
+    paragraphs = docs.filter(F.col("text").rlike(ANCHOR)).select("doc_id", F.explode(F.split("text", BLANK_LINES)).alias("whole")) \
+        .filter(F.col("whole").rlike(ANCHOR)).withColumn("paragraph", F.monotonically_increasing_id())
+    statements = paragraphs.select("doc_id", "paragraph", F.explode(_statements(F.col("whole"))).alias("text"))
+    scored = model.transform(_with_grams(statements)).select(
+        "doc_id", "paragraph", "text", F.array_distinct("pairs").alias("pairs"),
         F.element_at(F.lit(families), F.col("prediction").cast("int") + 1).alias("guess"),
         F.array_max(vector_to_array("probability")).alias("probability"))
     known = _with_grams(constant_table(spark, templates(), "family:string,text:string")) \
@@ -122,7 +159,7 @@ def license_paragraphs(docs: DataFrame, least_overlap: float = 0.7) -> DataFrame
     sure = (F.col("probability") >= least) & (F.col("overlap") >= least_overlap)
     return (scored.join(F.broadcast(known), F.col("guess") == F.col("family"), "left")  # one row per family
             .withColumn("overlap", alike)
-            .select("doc_id", "text", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", "overlap"))
+            .select("doc_id", "paragraph", "text", F.when(sure, F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", "overlap"))
 
 
 def document_licenses(docs: DataFrame) -> DataFrame:
@@ -131,10 +168,11 @@ def document_licenses(docs: DataFrame) -> DataFrame:
     Returns doc_id, licenses and n_unknown. A document without such paragraphs, a null
     text included, has an empty list. Rows that share a doc_id, or have none, share their findings.
     """
-    known = F.col("family") != UNKNOWN
-    found = license_paragraphs(docs).groupBy(F.col("doc_id").alias("_found_id")).agg(
-        F.sort_array(F.collect_set(F.when(known, F.col("family")))).alias("licenses"),
-        F.sum((~known).cast("long")).alias("n_unknown"))
+    named = F.when(F.col("family") != UNKNOWN, F.col("family"))
+    paragraphs = license_paragraphs(docs).groupBy("doc_id", "paragraph").agg(F.collect_set(named).alias("families"))
+    found = paragraphs.groupBy(F.col("doc_id").alias("_found_id")).agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("families")))).alias("licenses"),
+        F.sum((F.size("families") == 0).cast("long")).alias("n_unknown"))
     return docs.select("doc_id").join(found, F.col("doc_id").eqNullSafe(F.col("_found_id")), "left").select(
         "doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"),
         F.coalesce("n_unknown", F.lit(0)).cast("long").alias("n_unknown"))

@@ -55,6 +55,31 @@ def test_licenses_of_documents(documents):
     assert document_licenses(documents((1, "a")).limit(0)).count() == 0
 
 
+GPL = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# Some other text."""
+
+
+def test_wrapped_notices_and_lists_of_licenses(documents):
+    rows = {
+        GPL.format("", 3): ["GPL-3.0"], GPL.format("", 2): ["GPL-2.0"], GPL.format("Affero ", 3): ["AGPL-3.0"],
+        GPL.format("Lesser ", 3): ["LGPL"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not\n"
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+        "Licensed under MIT or Apache-2.0.": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["Apache-2.0", "MIT"],
+        "Released under the MIT License or the GNU General Public License, version 2.": ["GPL-2.0", "MIT"],
+        "License: MIT\nLicense: ISC": ["ISC", "MIT"],
+        "The shop was released under pressure from the public and the council.": [],
+    }
+    got = {r.doc_id: r.licenses for r in document_licenses(documents(*enumerate(rows))).collect()}
+    assert [got[i] for i in range(len(rows))] == list(rows.values())
+
+
 def test_templates_are_recognised(documents):
     texts = [(i, t["text"]) for i, t in enumerate(templates())]
     got = {r.doc_id: r.family for r in license_paragraphs(documents(*texts)).filter(F.col("family") != "unknown").collect()}
