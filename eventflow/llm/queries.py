@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import decontamination, host_rules, html, licenses, mixing, rule_ensemble, sharding, simhash, token_files
+from eventflow.llm import (decontamination, host_rules, html, licenses, line_dedup, mixing, rule_ensemble, sharding, simhash,
+                           token_alignment, token_files, whitening)
 from eventflow.session import new_work_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +72,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Licence families named in every document."""
     return licenses.document_licenses(table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    models = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_documents(table(spark, folder, "documents"), os.path.join(models, TOKENIZER),
+                                           os.path.join(models, PIECES))
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that newer documents repeat, as a digest."""
+    return line_dedup.drop_repeated_lines(table(spark, folder, "documents")) \
+        .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All usable embeddings on their eight directions of largest variance."""
+    usable = whitening.usable_vectors(table(spark, folder, "embeddings"), "embedding")
+    return whitening.whiten(usable.select("vec_id", whitening.whole_numbers(F.col("embedding")).alias("x")), "x")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventflow.session import ensure_checkpoint_dir, new_work_dir
 
 ROWS_PER_PART = 20_000
+HOT_SHARE = 1000
 
 
 def staged(rows: DataFrame, name: str) -> DataFrame:
@@ -41,6 +42,19 @@ def keep_documents(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids.select(F.col("doc_id").alias("_kept_id")), F.col("doc_id").eqNullSafe(F.col("_kept_id")), "left_semi")
 
 
+def join_counted(rows: DataFrame, counted: DataFrame, keys: list[str], count: str, total: int) -> DataFrame:
+    """Inner join with a table that has one row for each key and ``count``, the number of ``rows`` with it.
+
+    ``total`` is the number of rows. Fewer than HOT_SHARE keys can hold more than one
+    in HOT_SHARE rows; these few are broadcast, and no other key is large. Both tables
+    are read twice, so they should be staged.
+    """
+    hot = F.col(count) * HOT_SHARE > total
+    frequent = F.broadcast(counted.filter(hot))
+    others = rows.join(F.broadcast(counted.filter(hot).select(*keys)), keys, "left_anti").join(counted.filter(~hot), keys)
+    return rows.join(frequent, keys).unionByName(others)
+
+
 def with_running_total(rows: DataFrame, group: str, order: str, value: Column, name: str,
                        rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """Add the sum of ``value`` over the rows before each one in its group.
