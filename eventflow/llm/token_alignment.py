@@ -10,10 +10,10 @@ word, so every worker divides a word once and remembers the result.
 
 from __future__ import annotations
 
+import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -24,12 +24,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from eventflow.llm.staging import staged
-from eventflow.llm.tokenizer import worker_encoder
 
-BLOCK_BYTES = 4_000_000  # text aligned at once; longer documents are a block of their own
-MEMO_WORDS = 500_000
+BLOCK_BYTES = 2_000_000  # text aligned at once; longer documents are a block of their own
+MEMO_WORDS = 200_000
+WORDS_PER_TEXT = 256
 LONGEST_IN_MEMO = 64
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 # A space before which both tokenizers always end a token: it follows no space and is followed by a visible character.
@@ -51,63 +52,54 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def middle_cut(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
-    """Tokens of both sides up to the common end nearest to the middle of a[a0:a1], the last end left out."""
-    middle = (a0 + a1 - 1) // 2
-    for distance in range(max(middle - a0 + 1, a1 - middle)):
-        for i in (middle + distance, middle - distance):
-            if a0 <= i < a1 - 1:
-                j = bisect_left(b, a[i], b0, b1)
-                if b[j] == a[i]:
-                    return i + 1, j + 1
-    return None
+def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Numbers of tokens of the first side up to each common end, in order.
 
-
-def align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each side the groups up to each one hold, in order.
-
-    ``a`` and ``b`` are the ascending byte offsets at which tokens end; the last one is the same.
+    ``a_ends`` and ``b_ends`` are the ascending byte offsets at which tokens end. The text
+    consists of stretches of ``lengths`` tokens of the first side, which both sides end
+    together. Every stretch is divided at the common end nearest to its middle, which is
+    looked up in ``b_ends`` by bisection, and the halves are divided in turn. All
+    stretches take their steps at once.
     """
-    groups = []
-    intervals = [(0, len(a), 0, len(b))] if a else []
-    while intervals:
-        a0, a1, b0, b1 = intervals.pop()
-        cut = middle_cut(a, b, a0, a1, b0, b1) if a1 - a0 > 1 and b1 - b0 > 1 else None
-        if cut:
-            i, j = cut
-            intervals.append((i, a1, j, b1))
-            intervals.append((a0, i, b0, j))
-        else:
-            groups.append((a1, b1))
-    return groups
-
-
-def group_text(a: list[int], b: list[int], groups: list[tuple[int, int]]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``, with the ids of both sides in order."""
-    a_names, b_names = list(map(str, a)), list(map(str, b))
-    parts, a0, b0 = [], 0, 0
-    for a1, b1 in groups:
+    ends = np.cumsum(lengths)
+    cuts, low, high = [ends], ends - lengths, ends - 1  # the tokens from low to before high may have a common end
+    tries = np.zeros_like(low)
+    while len(low):
+        middle, away = (low + high) // 2, (tries + 1) // 2
+        at = np.where(tries % 2, middle + away, middle - away)
+        inside = (low <= at) & (at < high)
+        end = a_ends[np.where(inside, at, 0)]
+        found = inside & (b_ends[np.searchsorted(b_ends, end)] == end)
+        cuts.append(at[found] + 1)
+        left = ~found & (away <= np.maximum(middle - low, high - middle))
+        low, high, tries = (np.concatenate(parts) for parts in (
+            (low[found], at[found] + 1, low[left]), (at[found], high[found], high[left]),
+            (np.zeros(2 * np.count_nonzero(found), tries.dtype), tries[left] + 1)))
+        open_ = low < high
+        low, high, tries = low[open_], high[open_], tries[open_]
+    return np.sort(np.concatenate(cuts))
+
+
+def group_texts(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> list[str]:
+    """Every group as ``a1,a2|b1``, with the ids of both sides in order."""
+    a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
+    texts, a0, b0 = [], 0, 0
+    for a1, b1 in zip(a_cuts.tolist(), b_cuts.tolist()):
         if a1 - a0 == 1 == b1 - b0:
-            parts.append(a_names[a0] + "|" + b_names[b0])
+            texts.append(f"{a_names[a0]}|{b_names[b0]}")
         else:
-            parts.append(",".join(a_names[a0:a1]) + "|" + ",".join(b_names[b0:b1]))
+            texts.append(f"{','.join(a_names[a0:a1])}|{','.join(b_names[b0:b1])}")
         a0, b0 = a1, b1
-    return ";".join(parts)
+    return texts
 
 
-def overlaps(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
+def overlaps(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all tokens of both sides that share a byte, in order."""
-    found, j, start = [], 0, 0
-    for i, end in enumerate(a_ends):
-        while b_ends[j] <= start:
-            j += 1
-        last = j
-        found.append((i, j))
-        while b_ends[last] < end:
-            last += 1
-            found.append((i, last))
-        start = end
-    return found
+    a_starts = np.concatenate([np.zeros_like(a_ends[:1]), a_ends[:-1]])
+    first = np.searchsorted(b_ends, a_starts, side="right")
+    count = np.searchsorted(b_ends, a_ends) - first + 1
+    within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(np.arange(len(a_ends)), count), np.repeat(first, count) + within
 
 
 class Word(NamedTuple):
@@ -117,16 +109,18 @@ class Word(NamedTuple):
     n_b: int
     n_groups: int
     groups: str
-    links: list[int]  # a linked pair of ids as one number
+    links: bytes  # linked pairs of ids, each as one 64-bit number
 
 
 class Aligner:
     """Aligns texts of a byte-level tokenizer (A) and a SentencePiece model (B)."""
 
     def __init__(self, definition: str, model: bytes):
-        self.encoder, self.model = worker_encoder(definition), SentencePieceProcessor(model_proto=model)
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core
+        self.tokenizer, self.model = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
+        self.tokenizer.encode_special_tokens = True
         alphabet = byte_alphabet()
-        vocabulary = self.encoder.tokenizer.get_vocab()
+        vocabulary = self.tokenizer.get_vocab()
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(alphabet.__getitem__, token))
@@ -135,6 +129,7 @@ class Aligner:
                         for i, name in enumerate(names)]
         if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes):
             raise ValueError("the SentencePiece model joins words, so texts cannot be cut before them")
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
         self.memo: dict[str, Word] = {}
 
     def cut(self, text: str) -> list[str]:
@@ -148,22 +143,51 @@ class Aligner:
     def align_words(self, words: list[str]) -> list[Word]:
         """Every word with a space before it."""
         new = [w for w in words if w not in self.memo]
-        made = {}
-        for word, coded, b in zip(new, self.encoder.encode([" " + w for w in new]), self.model.encode(new, num_threads=1)):
-            a = np.frombuffer(coded, self.encoder.typecode).tolist()
-            a_tokens, b_tokens = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            if not b"".join(a_tokens) == b"".join(b_tokens) == b" " + word.encode():
-                made[word] = Word(0, 0, 0, "", [])
-                continue
-            a_ends, b_ends = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-            groups = align(a_ends, b_ends)
-            made[word] = Word(len(a), len(b), len(groups), group_text(a, b, groups),
-                              [a[i] * len(self.b_bytes) + b[j] for i, j in overlaps(a_ends, b_ends)])
+        # Many words are encoded as one text. One with white space at an end could change its neighbours, so it stays alone.
+        plain = [w for w in new if w and not (w[0].isspace() or w[-1].isspace())]
+        made = self._align([plain[at:at + WORDS_PER_TEXT] for at in range(0, len(plain), WORDS_PER_TEXT)])
+        if len(plain) < len(new):
+            made |= self._align([[w] for w in new if w not in made])
         aligned = [made.get(w) or self.memo[w] for w in words]
         if len(self.memo) < MEMO_WORDS:
             self.memo.update((w, found) for w, found in made.items() if len(w) <= LONGEST_IN_MEMO)
         return aligned
 
+    def _align(self, texts: list[list[str]]) -> dict[str, Word]:
+        joined = [" ".join(words) for words in texts]
+        coded = self.tokenizer.encode_batch_fast([" " + text for text in joined], add_special_tokens=False)
+        a_parts, b_parts, whole, doubtful = [], [], [], []
+        for words, text, a_text, b in zip(texts, joined, coded, self.model.encode(joined, num_threads=1)):
+            a = a_text.ids
+            same = b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == b" " + text.encode()
+            if same:
+                a_parts.append(a)
+                b_parts.append(b)
+                whole += words
+            else:
+                doubtful.append(words)
+        made = {}
+        for words in doubtful:
+            made |= self._align([[w] for w in words]) if len(words) > 1 else {words[0]: Word(0, 0, 0, "", b"")}
+        if not whole:
+            return made
+        a, b = (np.fromiter(chain.from_iterable(parts), np.int64) for parts in (a_parts, b_parts))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        word_ends = np.cumsum([len(w.encode()) + 1 for w in whole])
+        a_to, b_to = np.searchsorted(a_ends, word_ends) + 1, np.searchsorted(b_ends, word_ends) + 1
+        cuts = shared_ends(a_ends, b_ends, np.diff(a_to, prepend=0))
+        groups = group_texts(a, b, cuts, np.searchsorted(b_ends, a_ends[cuts - 1]) + 1)
+        a_at, b_at = overlaps(a_ends, b_ends)
+        links = (a[a_at] * len(self.b_bytes) + b[b_at]).tobytes()
+        places = zip(*([0, *ends.tolist()] for ends in (
+            a_to, b_to, np.searchsorted(cuts, a_to) + 1, 8 * np.searchsorted(a_at, a_to))))
+        before = next(places)
+        for word, after in zip(whole, places):
+            (a0, b0, g0, l0), (a1, b1, g1, l1) = before, after
+            made[word] = Word(a1 - a0, b1 - b0, g1 - g0, ";".join(groups[g0:g1]), links[l0:l1])
+            before = after
+        return made
+
     def align_block(self, texts: list[str | None]) -> dict[str, pa.Array]:
         """One row that describes all texts, in the columns of BLOCK_SCHEMA from n_a on."""
         places: dict[str, int] = {}
@@ -172,11 +196,11 @@ class Aligner:
         broken = {i for i, word in enumerate(words) if not word.n_a}
         if broken:
             used = [[] if broken.intersection(at) else at for at in used]
-        counts = np.array([(w.n_a, w.n_b, w.n_groups, len(w.links)) for w in words], np.int64).reshape(-1, 4)
+        counts = np.array([(w.n_a, w.n_b, w.n_groups, len(w.links) // 8) for w in words], np.int64).reshape(-1, 4)
         flat = np.fromiter((i for at in used for i in at), np.int64)
         n_words = np.array(list(map(len, used)), np.int64)
         sums = _sums(counts[flat], n_words)
-        pairs, links = np.unique(np.array([key for w in words for key in w.links], np.int64), return_inverse=True)
+        pairs, links = np.unique(np.frombuffer(b"".join(w.links for w in words), np.int64), return_inverse=True)
         times = np.repeat(np.bincount(flat, minlength=len(words)), counts[:, 3])
         n = np.zeros(len(pairs), np.int64)
         np.add.at(n, links, times)

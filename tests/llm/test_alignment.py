@@ -4,12 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from eventflow.llm.queries import PIECES, TOKENIZER
-from eventflow.llm.token_alignment import align, align_documents, byte_alphabet
+from eventflow.llm.token_alignment import align_documents, byte_alphabet, shared_ends
 
 TEXTS = [None, "", " ", "a", "Hello world, hello World!", "  two  spaces \n and\n\nlines ", "naïve café — 東京都は大きい 🙂🙂", "tab\there\r\n x",
          "a▁b", "<|endoftext|> and </s> <0x41>", "Donaudampfschifffahrtsgesellschaft " * 40, "x" * 3000, "Hello world, hello World!", " lead", "\x00\x1f odd"]
@@ -63,8 +64,14 @@ def test_groups_and_links_equal_plain_pairing(documents, paths):
     assert align_documents(docs.limit(0), *paths).count() == 0
 
 
-def test_groups_without_inner_cut():
-    assert align([3, 7], [5, 7]) == [(2, 2)]
-    assert align([1, 2, 3, 9], [3, 4, 5, 9]) == [(3, 1), (4, 4)]
-    assert align([4], [1, 2, 3, 4]) == [(1, 4)]
-    assert align([], []) == []
+def test_common_ends():
+    def ends(a, b, lengths):
+        return shared_ends(np.array(a), np.array(b), np.array(lengths)).tolist()
+
+    assert ends([3, 7], [5, 7], [2]) == [2]
+    assert ends([1, 2, 3, 9], [3, 4, 5, 9], [4]) == [3, 4]
+    assert ends([4], [1, 2, 3, 4], [1]) == [1]
+    random = np.random.default_rng(1)
+    for _ in range(200):
+        a, b = (np.append(np.flatnonzero(random.random(60) < share), 60) for share in random.random(2))
+        assert ends(a, b, [len(a)]) == (np.flatnonzero(np.isin(a, b)) + 1).tolist()
