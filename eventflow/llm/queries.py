@@ -78,7 +78,7 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """How the tokens of two tokenizers correspond in every document."""
     models = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return token_alignment.align_documents(table(spark, folder, "documents"), os.path.join(models, TOKENIZER),
-                                           os.path.join(models, PIECES))
+                                           os.path.join(models, PIECES)).withColumnRenamed("groups", "groups_sha256")
 
 
 def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:

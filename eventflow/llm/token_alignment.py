@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -28,8 +29,8 @@ from tokenizers import Tokenizer
 
 from eventflow.llm.staging import staged
 
-BLOCK_BYTES = 2_000_000  # text aligned at once; longer documents are a block of their own
-MEMO_WORDS = 200_000
+BLOCK_BYTES = 1_000_000  # text aligned at once; longer documents are a block of their own
+MEMO_WORDS = 50_000
 WORDS_PER_TEXT = 256
 LONGEST_IN_MEMO = 64
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -188,7 +189,7 @@ class Aligner:
             before = after
         return made
 
-    def align_block(self, texts: list[str | None]) -> dict[str, pa.Array]:
+    def align_block(self, texts: list[str | None], digests: bool) -> dict[str, pa.Array]:
         """One row that describes all texts, in the columns of BLOCK_SCHEMA from n_a on."""
         places: dict[str, int] = {}
         used = [[places.setdefault(w, len(places)) for w in self.cut(text)] if text else [] for text in texts]
@@ -206,9 +207,12 @@ class Aligner:
         np.add.at(n, links, times)
         found = pa.StructArray.from_arrays([pa.array(pairs // len(self.b_bytes), pa.int32()),
                                             pa.array(pairs % len(self.b_bytes), pa.int32()), pa.array(n)], names=["a", "b", "n"])
-        texts_of = [w.groups for w in words]
+        groups_of = [w.groups for w in words]
+        groups = (";".join([groups_of[i] for i in at]) for at in used)
+        if digests:
+            groups = (sha256(text.encode()).hexdigest() if text else "" for text in groups)
         values = {"n_a": sums[:, 0], "n_b": sums[:, 1], "n_groups": sums[:, 2], "n_links": sums[:, 3], "n_words": n_words,
-                  "groups": pa.array([";".join([texts_of[i] for i in at]) for at in used], pa.string()),
+                  "groups": pa.array(list(groups), pa.string()),
                   "words": flat.astype(np.int32), "word_links": counts[:, 3].astype(np.int32), "links": links.astype(np.int32), "pairs": found}
         return {name: pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for name, v in values.items()}
 
@@ -227,10 +231,11 @@ def worker_aligner(definition: str, model: bytes) -> Aligner:
     return _loaded[definition, model]
 
 
-def aligned_blocks(docs: DataFrame, tokenizer_path: str, pieces_path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def aligned_blocks(docs: DataFrame, tokenizer_path: str, pieces_path: str, digests: bool = False,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents aligned in blocks: one row for each block, with an entry for each document.
 
-    ``groups`` are the aligned ids as text (see group_text). ``pairs`` are the distinct
+    ``groups`` are the aligned ids as text, like ``a1,a2|b1;a3|b2,b3``, or SHA-256 ``digests`` of it. ``pairs`` are the distinct
     linked ids of the block and how many links hold them. ``words`` are the distinct words
     of each document in turn, ``links`` the places in ``pairs`` of each word's links.
     """
@@ -248,7 +253,7 @@ def aligned_blocks(docs: DataFrame, tokenizer_path: str, pieces_path: str, block
                 if start < end:
                     rows = batch.slice(start, end - start)
                     row = {"block": pa.array([block]), "doc_ids": pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
-                           **aligner.align_block(rows.column(1).to_pylist())}
+                           **aligner.align_block(rows.column(1).to_pylist(), digests)}
                     yield pa.RecordBatch.from_arrays([row[name] for name in COLUMNS], names=COLUMNS)
                     block += 1
 
@@ -265,17 +270,15 @@ def priced_pairs(blocks: DataFrame) -> DataFrame:
             .select("block", "priced.count", "priced.best"))
 
 
-def align_documents(docs: DataFrame, tokenizer_path: str, pieces_path: str) -> DataFrame:
+def align_documents(docs: DataFrame, tokenizer_path: str, pieces_path: str, digests: bool = True) -> DataFrame:
     """Align all documents and weigh their links by how often the corpus links the same ids.
 
-    Returns doc_id, n_a and n_b (tokens), n_groups, groups_sha256 (digest of the groups as
-    text), n_links, n_best (links whose pair is the most frequent of its id of B, ties
+    Returns doc_id, n_a and n_b (tokens), n_groups, groups (as aligned_blocks returns them), n_links, n_best (links whose pair is the most frequent of its id of B, ties
     included) and count_sum (of the pairs' counts, over the links). A text that is null or
     empty, or that does not read back from both tokenizers, has zeros and an empty digest.
     Every row is aligned on its own, also where rows share a doc_id or have none.
     """
-    digest = F.transform("groups", lambda text: F.when(text == "", "").otherwise(F.sha2(text, 256)))
-    blocks = staged(aligned_blocks(docs, tokenizer_path, pieces_path).withColumn("groups", digest), "token-alignment")
+    blocks = staged(aligned_blocks(docs, tokenizer_path, pieces_path, digests), "token-alignment")
     columns = ("doc_ids", "n_a", "n_b", "n_groups", "groups", "n_links")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,9 +291,9 @@ def align_documents(docs: DataFrame, tokenizer_path: str, pieces_path: str) -> D
                 sums = _sums(_sums(values[links], word_links)[words], n_words)
                 yield pa.RecordBatch.from_arrays(
                     [*(row[name] for name in columns), pa.array(sums[:, 0]), pa.array(sums[:, 1])],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "n_links", "n_best", "count_sum"])
+                    names=["doc_id", "n_a", "n_b", "n_groups", "groups", "n_links", "n_best", "count_sum"])
 
     return (blocks.join(priced_pairs(blocks), "block", "left")
             .select(*columns, "words", "word_links", "links", "n_words", "best", "count")
-            .mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, n_best long, "
+            .mapInArrow(run, "doc_id long, n_a long, n_b long, n_groups long, groups string, n_links long, n_best long, "
                              "count_sum long"))
