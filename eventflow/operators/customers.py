@@ -51,6 +51,24 @@ def enrich_events(events: DataFrame, profiles: DataFrame,
     return events.join(latest, "user_id", "left")
 
 
+def events_with_past_profile(events: DataFrame, profiles: DataFrame,
+                             columns=("country_code", "city", "ip_address")) -> DataFrame:
+    """Events with the ``columns`` of the profile version that held at their time, and its start as profile_at.
+
+    A version holds from its updated_at until the user's next one. Versions and events
+    of a user lie on one time line, and a running maximum carries the latest version
+    along it, so no event is paired with all versions and very active users are split.
+    """
+    version = F.struct(F.col("updated_at"), *columns)
+    line = events.withColumn("_is_event", F.lit(1)).unionByName(
+        profiles.select("user_id", F.col("updated_at").alias("ts"), F.lit(0).alias("_is_event"), version.alias("_version")),
+        allowMissingColumns=True)
+    # A version that begins at the time of an event holds for it.
+    carried = with_running_totals(line, ["user_id"], ["ts", "_is_event", "event_id"], sums={}, maxes={"_held": F.col("_version")})
+    return carried.filter("_is_event = 1").select(*events.columns, *(F.col(f"_held.{c}") for c in columns),
+                                                 F.col("_held.updated_at").alias("profile_at"))
+
+
 def trailing_event_counts(events: DataFrame, event_type: str, key: str, within) -> DataFrame:
     """Events of ``event_type`` with the number of same-type events of the same ``key``
     in the trailing window [ts - within, ts]."""

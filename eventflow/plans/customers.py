@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from eventflow.operators import customers as U
+from eventflow.operators import patterns as P
 from eventflow.operators.checkout import abandoned_checkouts
 from eventflow.operators.validate import valid_events
 from eventflow.plans.reference_sql import with_events
@@ -32,6 +33,17 @@ def enrich_events(spark, folder):
             .select("event_id", "user_id", "event_type", "ts", "country_code", "city", "ip_address"))
 
 
+def events_with_past_profile(spark, folder):
+    """Every distinct event with the location and address that its user's profile had at that time."""
+    return U.events_with_past_profile(_events(spark, folder, _TIMES), _profiles(spark, folder))
+
+
+def timed_behavior_patterns(spark, folder, steps=P.CART_LEFT, missing=P.NO_PURCHASE):
+    """Users who clicked an ad, soon filled a cart and did not buy, or any other pattern with time limits."""
+    types = {event_type for event_type, _ in (*steps, missing)}
+    return P.timed_patterns(_events(spark, folder, _TIMES, types), steps, missing)
+
+
 def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
     """Abandoned checkouts with a contact email (checkout's, else profile's) and location."""
     alerts = abandoned_checkouts(_events(spark, folder, types=("checkout_start", "purchase")), timeout=timeout)
@@ -86,6 +98,28 @@ WITH {_CURRENT}
 SELECT v.event_id, v.user_id, v.event_type, v.ts, cur.country_code, cur.city, cur.ip_address
 FROM valid v LEFT JOIN cur USING (user_id)""")
 
+EVENTS_WITH_PAST_PROFILE_SQL = with_events("""
+SELECT v.event_id, v.user_id, v.event_type, v.ts, p.country_code, p.city, p.ip_address, p.updated_at AS profile_at
+FROM valid v ASOF LEFT JOIN (SELECT DISTINCT user_id, updated_at, country_code, city, ip_address FROM user_profiles) p
+  ON v.user_id = p.user_id AND v.ts >= p.updated_at""")
+
+
+def timed_patterns_sql(steps, missing) -> str:
+    """Chains of (event type, seconds since the step before), joined step by step; ``missing`` in the same form."""
+    chains = f"SELECT event_id, user_id, ts, ts AS started_at FROM valid WHERE event_type = '{steps[0][0]}'"
+    for event_type, seconds in steps[1:]:
+        chains = f"""
+SELECT e.event_id, e.user_id, e.ts, max(c.started_at) AS started_at FROM valid e JOIN ({chains}) c
+  ON e.user_id = c.user_id AND c.ts < e.ts AND c.ts >= e.ts - INTERVAL {seconds} SECOND
+WHERE e.event_type = '{event_type}' GROUP BY ALL"""
+    return with_events(f"""
+SELECT * FROM ({chains}) c WHERE NOT EXISTS (
+  SELECT 1 FROM valid n WHERE n.user_id = c.user_id AND n.event_type = '{missing[0]}' AND n.ts >= c.ts
+    AND n.ts <= c.ts + INTERVAL {missing[1]} SECOND)""")
+
+
+TIMED_BEHAVIOR_PATTERNS_SQL = timed_patterns_sql((("ad_click", None), ("add_to_cart", 600)), ("purchase", 3600))
+
 ENRICHED_ABANDONED_ALERTS_SQL = with_events(f"""
 WITH {_CURRENT},
 seq AS (
