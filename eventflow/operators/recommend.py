@@ -43,12 +43,14 @@ def cart_counts(events: DataFrame) -> DataFrame:
     return events.filter(F.col("event_type") == ADD).groupBy("user_id", "product_id").agg(F.count("*").alias("adds"))
 
 
-def recommend_products(carts: DataFrame, k: int = 10, rank: int = 16, iterations: int = 8) -> DataFrame:
+def recommend_products(carts: DataFrame, k: int = 10, rank: int = 8, iterations: int = 8) -> DataFrame:
     """The ``k`` products that suit each user best among those not in the cart before.
 
     ``carts`` are cart_counts. An implicit-feedback factorisation gives every user and
-    product a short vector. Users are scored in batches against the vectors of the whole
-    catalogue, which every task holds (4 * ``rank`` bytes a product). Returns user_id,
+    product a short vector, whose product is near 1 where they suit. A product's popularity,
+    from 0 to 1, is added, so that it decides where little is known of a user's taste.
+    Users are scored in batches against the vectors of the whole catalogue, which every
+    task holds (4 * ``rank`` bytes a product). Returns user_id,
     rank, product_id and score; users who carted the whole catalogue have no rows.
     """
     ensure_checkpoint_dir(carts.sparkSession)
@@ -56,15 +58,18 @@ def recommend_products(carts: DataFrame, k: int = 10, rank: int = 16, iterations
     known = carts.join(users, "user_id").join(products, "product_id").select("user_id", "user", "product", "adds").checkpoint()
     if known.isEmpty():
         return carts.sparkSession.createDataFrame([], "user_id long, rank int, product_id string, score double")
-    model = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=11, userCol="user", itemCol="product",
+    model = ALS(rank=rank, maxIter=iterations, implicitPrefs=True, alpha=1.0, regParam=1.0, seed=11, userCol="user", itemCol="product",
                 ratingCol="adds").fit(known)
-    factors = model.itemFactors.toPandas().sort_values("id")
-    catalogue = carts.sparkSession.sparkContext.broadcast((factors["id"].to_numpy(), np.array(factors["features"].tolist(), np.float32)))
+    popular = known.groupBy(F.col("product").alias("id")).agg(F.sum("adds").alias("adds"))
+    factors = model.itemFactors.join(popular, "id").toPandas().sort_values("id")
+    popularity = (factors["adds"] / factors["adds"].max()).to_numpy(np.float32)
+    catalogue = carts.sparkSession.sparkContext.broadcast(
+        (factors["id"].to_numpy(), np.array(factors["features"].tolist(), np.float32), popularity))
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, vectors = catalogue.value
+        numbers, vectors, popularity = catalogue.value
         for batch in (b.iloc[at:at + USERS_AT_ONCE] for b in batches for at in range(0, len(b), USERS_AT_ONCE)):
-            scores = np.array(batch["features"].tolist(), np.float32) @ vectors.T
+            scores = np.array(batch["features"].tolist(), np.float32) @ vectors.T + popularity
             for row, had in enumerate(batch["had"]):
                 scores[row, np.searchsorted(numbers, had)] = -np.inf
             best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
