@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm.chat import escape, format_trees, formatted_conversations, formatted_text, unescape
-from eventflow.llm.html import extract_pages, main_text
+from eventflow.llm.html import NOTICE, extract_pages, main_text
 
 
 def sha(text):
@@ -93,6 +93,30 @@ def test_surges_and_dives_bound_the_article(body, text):
     assert main_text(PAGE % body) == text
 
 
+@pytest.mark.parametrize("page, text", [
+    # names that are no furniture: a layout, and a section of the article
+    (f"<div class='site has-sidebar'><h1>Title</h1><p>{LONG}</p></div>", f"Title\n{LONG}"),
+    (f"<div class='sidebar'><p>{LONG}</p></div><div class=menu><a href='/'>Home</a></div>", LONG),
+    (f"<article><p>{LONG}</p><section id='related-work'><p>Others did this before.</p></section></article>", f"{LONG}\nOthers did this before."),
+    # a list of links within the text, and notices after it
+    (f"<p>{LONG}</p><ul><li><a href='/1'>One</a><li><a href='/2'>Two</a><li><a href='/3'>Three</a></ul><p>That is all there is.</p>"
+     "<div>Copyright 2024 The Company. All rights reserved.</div>", f"{LONG}\nOne\nTwo\nThree\nThat is all there is."),
+    (f"<div>We use cookies to improve this site.</div><p>{LONG}</p><div>© 2024 Someone</div>", LONG),
+    (f"<p>{LONG}</p><div class='comment-list'><p>{LONG}</p><p>{LONG}</p></div>", LONG),
+    (f"<div class='related'><p>See also <a href='/'>this</a></p></div><p>{LONG}</p>", LONG),
+])
+def test_the_text_decides_what_names_mean(page, text):
+    assert main_text(page) == text
+
+
+def test_pages_without_marks_read_like_marked_ones(spark, sf):
+    """The article elements of the given pages are turned into plain ones. Only there, notices can be told apart."""
+    for row in spark.read.parquet(f"{sf}/pages.parquet").select("html").collect():
+        if row.html and not NOTICE.search(main_text(row.html)):
+            plain = row.html.replace("<article>", "<div>").replace("</article>", "</div>")
+            assert main_text(plain) == main_text(row.html)
+
+
 def test_pages_with_odd_html(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "plain text"), (4, "u", "<p>cut <b"), (5, "u", "<p>" + "é " * 200_000),
             (6, "u", "<div " * 3000), (7, "u", "<a b='" * 3000)]
