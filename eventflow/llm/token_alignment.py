@@ -10,6 +10,7 @@ word, so every worker divides a word once and remembers the result.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -198,13 +199,12 @@ class Aligner:
         if broken:
             used = [[] if broken.intersection(at) else at for at in used]
         counts = np.array([(w.n_a, w.n_b, w.n_groups, len(w.links) // 8) for w in words], np.int64).reshape(-1, 4)
-        flat = np.fromiter((i for at in used for i in at), np.int64)
+        flat = np.fromiter(chain.from_iterable(used), np.int64)
         n_words = np.array(list(map(len, used)), np.int64)
         sums = _sums(counts[flat], n_words)
         pairs, links = np.unique(np.frombuffer(b"".join(w.links for w in words), np.int64), return_inverse=True)
         times = np.repeat(np.bincount(flat, minlength=len(words)), counts[:, 3])
-        n = np.zeros(len(pairs), np.int64)
-        np.add.at(n, links, times)
+        n = np.bincount(links, times, minlength=len(pairs)).astype(np.int64)
         found = pa.StructArray.from_arrays([pa.array(pairs // len(self.b_bytes), pa.int32()),
                                             pa.array(pairs % len(self.b_bytes), pa.int32()), pa.array(n)], names=["a", "b", "n"])
         groups_of = [w.groups for w in words]
@@ -252,8 +252,12 @@ def aligned_blocks(docs: DataFrame, tokenizer_path: str, pieces_path: str, diges
             for start, end in zip(edges, edges[1:]):
                 if start < end:
                     rows = batch.slice(start, end - start)
-                    row = {"block": pa.array([block]), "doc_ids": pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())),
-                           **aligner.align_block(rows.column(1).to_pylist(), digests)}
+                    gc.disable()  # a block makes very many small objects and no cycles
+                    try:
+                        described = aligner.align_block(rows.column(1).to_pylist(), digests)
+                    finally:
+                        gc.enable()
+                    row = {"block": pa.array([block]), "doc_ids": pa.array([rows.column(0).to_pylist()], pa.list_(pa.int64())), **described}
                     yield pa.RecordBatch.from_arrays([row[name] for name in COLUMNS], names=COLUMNS)
                     block += 1
 
