@@ -9,16 +9,19 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventflow.llm.staging import staged
+
 # Digits, ASCII letters and everything beyond ASCII, after lower-casing A-Z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 BLOCK_BYTES = 8_000_000
-SCAN_SCHEMA = ("doc_id long, n_words long, items array<string>, "
+SCAN_SCHEMA = ("doc_id long, row long, n_words long, items array<string>, "
                "spans array<struct<`start`:int,`end`:int>>")
 _built: dict[str, WindowMatcher] = {}
 
@@ -75,14 +78,14 @@ def _scan_block(docs: DataFrame, items: list[tuple[str, str]], window: int) -> D
             _built[name] = WindowMatcher(shared.value, window)
         matcher = _built[name]
         for batch in batches:
-            found = [matcher.scan(text.as_py()) for text in batch.column(1)]
+            found = [matcher.scan(text.as_py()) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.int64()),
+                [batch.column(0), batch.column(1), pa.array([f[0] for f in found], pa.int64()),
                  pa.array([f[1] for f in found], pa.list_(pa.string())),
                  pa.array([f[2] for f in found], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
-                names=["doc_id", "n_words", "items", "spans"])
+                names=["doc_id", "row", "n_words", "items", "spans"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "row", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     return texts.mapInArrow(run, SCAN_SCHEMA)
 
 
@@ -95,24 +98,26 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     items have no words and match nothing; an item with a null id matches under the
     empty id.
 
-    The items are read in blocks of about ``block_bytes`` of text, one automaton
-    each, so memory stays bounded for a benchmark of any size. Benchmarks up to that
-    size take a single pass over the documents.
+    Every document row gives one row, also where rows share a doc_id or have none.
+
+    The items are read in blocks of about ``block_bytes`` of text, one automaton each and
+    one at a time, so memory stays bounded for a benchmark of any size. Benchmarks up to
+    that size take a single pass over the documents.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text") \
         .filter("text IS NOT NULL")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
-    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    scans = [_scan_block(docs, [tuple(r) for r in items.filter(block_of == b).collect()], window) for b in range(blocks)]
+    texts = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     if blocks == 1:
-        return scans[0]
-    merged = scans[0]
-    for scan in scans[1:]:
-        merged = merged.unionByName(scan)
-    return merged.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
+        return _scan_block(texts, [tuple(r) for r in items.collect()], window).drop("row")
+    texts = staged(texts, "numbered-documents")
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    scans = (staged(_scan_block(texts, [tuple(r) for r in items.filter(block_of == b).collect()], window), "benchmark-scan")
+             for b in range(blocks))
+    return reduce(DataFrame.unionByName, scans).groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")).drop("row")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

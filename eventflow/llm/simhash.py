@@ -87,16 +87,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id
     reachable over links. Documents without words share fingerprint zero, which is
-    linked like any other. An empty table gives an empty result.
+    linked like any other, and so are documents without an id; a group of only these has
+    no component_id. An empty table gives an empty result.
     """
     printed = checkpointed(fingerprints(docs, shingle_words))
     distinct = checkpointed(printed.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    links = similar_fingerprints(distinct, max_bits)
-    by_id = (links.join(distinct.select(F.col("fp").alias("a"), F.col("first_id").alias("id_a")), "a")
-             .join(distinct.select(F.col("fp").alias("b"), F.col("first_id").alias("id_b")), "b"))
-    linked = components(by_id.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
-    groups = (distinct.join(linked, F.col("first_id") == F.col("node"), "left")
-              .select("fp", F.coalesce("component", "first_id").alias("component_id")))
+    linked = components(similar_fingerprints(distinct, max_bits))
+    member = distinct.join(linked, F.col("fp") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fp"))
+    smallest = member.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = member.join(smallest, "component").select("fp", "component_id")
     return (printed.join(groups, "fp")
             .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 

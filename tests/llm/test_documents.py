@@ -6,7 +6,7 @@ import xxhash
 
 from eventflow.llm.decontamination import contamination_report, find_benchmark_passages
 from eventflow.llm.host_rules import beta_prior, judge_documents
-from eventflow.llm.simhash import near_duplicates, one_of_each, similar_fingerprints
+from eventflow.llm.simhash import fingerprint, near_duplicates, one_of_each, similar_fingerprints
 from eventflow.operators.components import components
 
 ODD = [(1, None, None), (2, "", "a"), (3, " \n\t ", "a"), (4, "ß É\xa0ü one", "b"), (5, "same words " * 30_000, "b"),
@@ -164,3 +164,26 @@ def test_empty_tables(spark, documents):
     assert near_duplicates(empty).count() == 0
     assert judge_documents(empty).count() == 0
     assert contamination_report(empty, benchmark).count() == 0
+
+
+def test_a_document_without_id_links_others(documents):
+    """Changes single words of a made-up text until three versions form a chain whose ends are not linked directly."""
+    random = Random(8)
+    chain = [random.choices([f"w{i}" for i in range(60)], k=900)]
+    while len(chain) < 3:
+        changed = list(chain[-1])
+        changed[random.randrange(900)] = f"x{random.randrange(10 ** 6)}"
+        apart = [(fingerprint(" ".join(changed).encode(), 3) ^ fingerprint(" ".join(c).encode(), 3)).bit_count() for c in chain]
+        if 0 < apart[-1] <= 2 and (len(chain) == 1 or apart[0] > 2):
+            chain.append(changed)
+    first, middle, last = map(" ".join, chain)
+    rows = near_duplicates(documents((7, first), (None, middle), (5, last), (None, "alone without an id"))).collect()
+    assert Counter((r.doc_id, r.component_id) for r in rows) == Counter([(7, 5), (5, 5), (None, 5), (None, None)])
+
+
+def test_benchmark_size_does_not_change_the_rows(spark, documents):
+    docs = documents((1, "a b c"), (1, "x y"), (None, "a b c"), (None, None), (None, "a b c"))
+    benchmark = spark.createDataFrame([("p", "a b"), ("q", "b c"), ("r", "y")], "item_id string, text string")
+    small, large = (Counter((r.doc_id, r.n_words, tuple(r["items"]), len(r.spans)) for r in find_benchmark_passages(
+        docs, benchmark, block_bytes=size).collect()) for size in (10_000, 2))
+    assert small == large == Counter([(1, 3, ("p", "q"), 3), (1, 2, ("r",), 1), (None, 0, (), 0)] + 2 * [(None, 3, ("p", "q"), 3)])
