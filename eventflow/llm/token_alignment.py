@@ -82,9 +82,8 @@ def shared_ends(a_ends: np.ndarray, b_ends: np.ndarray, lengths: np.ndarray) ->
     return np.sort(np.concatenate(cuts))
 
 
-def group_texts(a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> list[str]:
+def group_texts(a_names: list[str], b_names: list[str], a_cuts: np.ndarray, b_cuts: np.ndarray) -> list[str]:
     """Every group as ``a1,a2|b1``, with the ids of both sides in order."""
-    a_names, b_names = list(map(str, a.tolist())), list(map(str, b.tolist()))
     texts, a0, b0 = [], 0, 0
     for a1, b1 in zip(a_cuts.tolist(), b_cuts.tolist()):
         if a1 - a0 == 1 == b1 - b0:
@@ -132,6 +131,7 @@ class Aligner:
         if any(b" " in piece.lstrip(b" ") for piece in self.b_bytes):
             raise ValueError("the SentencePiece model joins words, so texts cannot be cut before them")
         self.a_sizes, self.b_sizes = (np.array(list(map(len, tokens))) for tokens in (self.a_bytes, self.b_bytes))
+        self.names = list(map(str, range(max(len(self.a_bytes), len(self.b_bytes)))))
         self.memo: dict[str, Word] = {}
 
     def cut(self, text: str) -> list[str]:
@@ -175,10 +175,11 @@ class Aligner:
             return made
         a, b = (np.fromiter(chain.from_iterable(parts), np.int64) for parts in (a_parts, b_parts))
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        word_ends = np.cumsum([len(w.encode()) + 1 for w in whole])
+        word_ends = np.cumsum(pc.binary_length(pa.array(whole, pa.string())).to_numpy() + 1)
         a_to, b_to = np.searchsorted(a_ends, word_ends) + 1, np.searchsorted(b_ends, word_ends) + 1
         cuts = shared_ends(a_ends, b_ends, np.diff(a_to, prepend=0))
-        groups = group_texts(a, b, cuts, np.searchsorted(b_ends, a_ends[cuts - 1]) + 1)
+        a_names, b_names = (list(map(self.names.__getitem__, chain.from_iterable(parts))) for parts in (a_parts, b_parts))
+        groups = group_texts(a_names, b_names, cuts, np.searchsorted(b_ends, a_ends[cuts - 1]) + 1)
         a_at, b_at = overlaps(a_ends, b_ends)
         links = (a[a_at] * len(self.b_bytes) + b[b_at]).tobytes()
         places = zip(*([0, *ends.tolist()] for ends in (
