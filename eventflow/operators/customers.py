@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventflow.functions.time import to_micros
+from eventflow.functions.time import MICROS, parse_instant, to_micros
 from eventflow.operators.components import components
 from eventflow.operators.sequence import with_running_totals, with_trailing_count
+from eventflow.schemas import FUNNEL_STEPS
 
 PROFILE_COLUMNS = ("user_id", "email", "country_code", "city", "ip_address", "signup_ts", "updated_at")
 
@@ -134,3 +135,27 @@ def linked_accounts(profiles: DataFrame) -> DataFrame:
     groups = components(links.select(F.col("user_id").alias("a"), F.col("least").alias("b")))
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     return groups.join(sizes, "component").select(F.col("node").alias("user_id"), F.col("component").alias("group_id"), "members")
+
+
+def stored_activity(event_log: DataFrame) -> DataFrame:
+    """User and time of stored events with a known user (not 0), a funnel type and a valid timestamp."""
+    known = event_log.filter((F.col("user_id") != 0) & F.col("event_type").isin(*FUNNEL_STEPS))
+    return known.select("user_id", parse_instant(F.col("timestamp")).alias("ts")).filter(F.col("ts").isNotNull())
+
+
+def weekly_retention(activity: DataFrame) -> DataFrame:
+    """How many users of each starting week are active in it and in later weeks.
+
+    ``activity`` has user_id and ts, repeats allowed. Weeks begin on Monday, 00:00 UTC.
+    Returns cohort_week, week (weeks since then), users, active and share. One shuffle by
+    user holds each user's weeks; what follows has a row for each pair of weeks.
+    """
+    # Day 0 is a Thursday, so Mondays are three days before multiples of seven.
+    week = F.floor((F.unix_micros("ts") + F.lit(3 * MICROS["day"])) / F.lit(7 * MICROS["day"]))
+    users = activity.groupBy("user_id").agg(F.collect_set(week).alias("weeks")).withColumn("first", F.array_min("weeks"))
+    active = (users.select("first", F.explode("weeks").alias("seen"))
+              .groupBy("first", (F.col("seen") - F.col("first")).cast("int").alias("week")).agg(F.count("*").alias("active")))
+    cohort = F.max(F.when(F.col("week") == 0, F.col("active"))).over(Window.partitionBy("first"))
+    return (active.withColumn("users", cohort)
+            .select(F.date_from_unix_date((F.col("first") * 7 - 3).cast("int")).alias("cohort_week"), "week", "users", "active",
+                    (F.col("active") / F.col("users")).alias("share")))

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,3 +109,23 @@ def held_out_hits(carts: DataFrame, k: int = 10) -> DataFrame:
     found = [("learned", learned.count()), ("most carted", most_carted.count())]
     return carts.sparkSession.createDataFrame([(name, n, hits, hits / n if n else None) for name, hits in found],
                                               "offers string, held_out long, found long, hit_rate double")
+
+
+def cart_offer_rules(carted: DataFrame, min_baskets: int) -> DataFrame:
+    """For every set of products that baskets hold, the further products that at least ``min_baskets`` of them hold too.
+
+    ``carted`` has tracking_id and product_id, repeats allowed; a basket is what one
+    tracking_id added. Returns products (sorted), offer, baskets (those with all of them),
+    confidence (their share of the baskets with the set) and lift (confidence over the
+    share of all baskets that hold the offer).
+    """
+    baskets = carted.groupBy("tracking_id").agg(F.collect_set("product_id").alias("items")).select("items")
+    ensure_checkpoint_dir(carted.sparkSession)
+    baskets = baskets.checkpoint()
+    total = max(baskets.count(), 1)
+    # Half a basket less keeps the limit exact when it is turned into a share and back.
+    support = min((min_baskets - 0.5) / total, 1.0)
+    rules = FPGrowth(minSupport=support, minConfidence=0.0).fit(baskets).associationRules
+    return (rules.select(F.array_sort("antecedent").alias("products"), F.col("consequent")[0].alias("offer"),
+                         F.round(F.col("support") * total).cast("long").alias("baskets"), "confidence", "lift")
+            .filter(F.col("baskets") >= min_baskets))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventflow.functions.time import MICROS, floor_to, instant, to_micros
-from eventflow.operators.sequence import with_neighbor
+from eventflow.operators.sequence import with_neighbor, with_running_totals
 from eventflow.schemas import MEASURE_GROUPS, METRICS
 
 TOPIC_PREFIX = "sensor_"
@@ -159,3 +159,34 @@ def station_time_series(readings: DataFrame, step="15 minutes", max_age="1 hour"
 
     return (at_ticks.groupBy("sensor", "n").agg(*[value(m) for m in metrics])
             .select("sensor", F.timestamp_micros(F.col("n") * F.lit(step_us)).alias("tick"), *metrics))
+
+
+def dangerous_periods(readings: DataFrame, levels: dict[str, tuple[float, float]]) -> DataFrame:
+    """Periods in which a metric is dangerous: from a reading of at least its start value to the next of at most its stop value.
+
+    ``levels`` maps each watched metric to (start, stop), with stop below start, so that
+    readings around one value do not begin and end periods in turn. Of readings of one
+    time the greatest counts. Returns sensor, metric, started_at, ended_at (NULL while the
+    period is open) and peak, its greatest value.
+    """
+    start = F.create_map(*[F.lit(x) for metric, (begin, _) in levels.items() for x in (metric, float(begin))])[F.col("metric")]
+    stop = F.create_map(*[F.lit(x) for metric, (_, end) in levels.items() for x in (metric, float(end))])[F.col("metric")]
+    watched = readings.filter(F.col("metric").isin(*levels) & F.col("value").isNotNull() & ~F.isnan("value"))
+    decisive = (watched.groupBy("sensor", "metric", "ts").agg(F.max("value").alias("value"))
+                .filter((F.col("value") >= start) | (F.col("value") <= stop)).withColumn("high", F.col("value") >= start))
+    # All high readings after one low reading, and the next low one, make up a period.
+    marked = with_running_totals(decisive, ["sensor", "metric"], ["ts"], sums={}, maxes={"calm_at": F.when(~F.col("high"), F.col("ts"))})
+    return (marked.groupBy("sensor", "metric", "calm_at")
+            .agg(F.min(F.when(F.col("high"), F.col("ts"))).alias("started_at"), F.max(F.when(~F.col("high"), F.col("ts"))).alias("ended_at"),
+                 F.max(F.when(F.col("high"), F.col("value"))).alias("peak"))
+            .filter(F.col("started_at").isNotNull()).drop("calm_at"))
+
+
+def danger_messages(periods: DataFrame) -> DataFrame:
+    """One ``(key, value)`` message when each period begins and one when it ends, keyed by station."""
+    begins = F.struct(F.lit("begins").alias("change"), F.col("started_at").alias("at"))
+    ends = F.when(F.col("ended_at").isNotNull(), F.struct(F.lit("ends").alias("change"), F.col("ended_at").alias("at")))
+    changes = periods.select("sensor", "metric", "peak", F.inline(F.array_compact(F.array(begins, ends))))
+    # The peak is known only once the period is over.
+    peak = F.when(F.col("change") == "ends", F.col("peak")).alias("peak")
+    return changes.select(F.col("sensor").alias("key"), F.to_json(F.struct("sensor", "metric", "change", "at", peak)).alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from eventflow.operators import customers as U
 from eventflow.operators import patterns as P
 from eventflow.operators.checkout import abandoned_checkouts
-from eventflow.operators.validate import valid_events
+from eventflow.operators.validate import parse_events, valid_events
 from eventflow.plans.reference_sql import with_events
 from eventflow.sources.tables import read_raw_events, read_table
 
@@ -44,6 +44,12 @@ def timed_behavior_patterns(spark, folder, steps=P.CART_LEFT, missing=P.NO_PURCH
     return P.timed_patterns(_events(spark, folder, _TIMES, types), steps, missing)
 
 
+def weekly_user_retention(spark, folder):
+    """How many users of each starting week come back later, over the stored history and the new events."""
+    new = parse_events(read_raw_events(spark, folder)).select("user_id", "ts")
+    return U.weekly_retention(U.stored_activity(read_table(spark, folder, "event_log")).unionByName(new))
+
+
 def enriched_abandoned_alerts(spark, folder, timeout="30 seconds"):
     """Abandoned checkouts with a contact email (checkout's, else profile's) and location."""
     alerts = abandoned_checkouts(_events(spark, folder, types=("checkout_start", "purchase")), timeout=timeout)
@@ -120,6 +126,21 @@ SELECT * FROM ({chains}) c WHERE NOT EXISTS (
 
 TIMED_BEHAVIOR_PATTERNS_SQL = timed_patterns_sql((("ad_click", None), ("add_to_cart", 600)), ("purchase", 3600))
 
+WEEKLY_USER_RETENTION_SQL = with_events("""
+WITH active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', ts AT TIME ZONE 'UTC') AS DATE) AS week FROM (
+    SELECT user_id, ts FROM valid
+    UNION ALL
+    SELECT user_id, try_cast(timestamp AS TIMESTAMPTZ) FROM event_log
+    WHERE user_id <> 0
+      AND event_type IN ('ad_impression', 'ad_click', 'landing_page_view', 'add_to_cart', 'checkout_start', 'purchase')
+      AND regexp_full_match(timestamp, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}:\\d{2})'))
+  WHERE ts IS NOT NULL),
+first AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS users FROM first GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INT) AS week, users, count(*) AS active, count(*) / users AS share
+FROM active JOIN first USING (user_id) JOIN sizes USING (cohort_week) GROUP BY cohort_week, active.week, users""")
+
 ENRICHED_ABANDONED_ALERTS_SQL = with_events(f"""
 WITH {_CURRENT},
 seq AS (

@@ -39,6 +39,12 @@ def product_recommendations(spark, folder, k: int = 10):
     return R.recommend_products(_carts(spark, folder), k)
 
 
+def cart_offer_rules(spark, folder, min_baskets: int = 3):
+    """What to offer to someone whose cart holds certain products, from all journeys' carts together."""
+    added = valid_events(read_raw_events(spark, folder), ("tracking_id", "product_id"), ("add_to_cart",))
+    return R.cart_offer_rules(added.filter("tracking_id IS NOT NULL"), min_baskets)
+
+
 def recommendation_hits(spark, folder, k: int = 10):
     """How often ``k`` learned offers name a held-out cart product, beside the ``k`` most carted products."""
     return R.held_out_hits(_carts(spark, folder), k)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import functions as F
 
+from eventflow.functions.time import instant, plus
+from eventflow.operators import forecasts
 from eventflow.operators import sensors as S
 from eventflow.operators import weather as W
 from eventflow.schemas import MEASURE_GROUPS, METRICS
@@ -13,6 +17,10 @@ from eventflow.sources.tables import read_table
 
 # Alert kinds the disaster feed publishes by default.
 DEFAULT_ALERT_KINDS = ("Hurricane Warning", "Tornado Warning")
+# Values at which danger begins and ends, by metric.
+DANGER_LEVELS = {"wind_speed": (8, 5), "precipitation_rate": (3, 1)}
+
+log = logging.getLogger(__name__)
 
 
 def _readings(spark, folder):
@@ -99,6 +107,34 @@ def station_time_series(spark, folder, step="15 minutes", max_age="1 hour"):
     return S.station_time_series(_readings(spark, folder), step=step, max_age=max_age)
 
 
+def dangerous_weather_periods(spark, folder, levels=DANGER_LEVELS, destination: str | None = None, kafka_options: dict | None = None):
+    """When dangerous weather began and ended at each station; each change is also published to the dangerous-weather topic.
+
+    Without ``destination`` a fresh folder under the checkpoint root stands in for the topic.
+    """
+    work = new_work_dir(spark, "dangerous-weather")
+    S.dangerous_periods(_readings(spark, folder), levels).write.parquet(f"{work}/periods")
+    periods = spark.read.parquet(f"{work}/periods")
+    write_messages(S.danger_messages(periods), destination or f"{work}/messages", "dangerous-weather", kafka_options=kafka_options)
+    return periods
+
+
+def station_forecasts(spark, folder, as_of="2025-03-09T00:00:00Z"):
+    """Each station's metrics in the 24 hours from ``as_of``, with the range that four in five readings should keep.
+
+    The log reports how forecasts made a day earlier met the readings up to ``as_of``.
+    """
+    for row in station_forecast_errors(spark, folder, plus(instant(as_of), "-1 day")).collect():
+        log.warning("%s: mean absolute error %.4g on %s held-out readings, %.4g for the plain mean; %.0f%% in range",
+                    row["metric"], row["error"], row["readings"], row["mean_error"], 100 * row["in_range"])
+    return forecasts.station_forecasts(_readings(spark, folder), as_of).drop("mean")
+
+
+def station_forecast_errors(spark, folder, as_of="2025-03-09T00:00:00Z"):
+    """Errors of forecasts made at ``as_of`` on the day that follows, by metric, beside those of the plain mean."""
+    return forecasts.forecast_errors(_readings(spark, folder), as_of)
+
+
 def distinct_active_alerts(spark, folder):
     """One row per alert ever seen: first and last sighting, polls and latest content."""
     return W.distinct_alerts(read_table(spark, folder, "alert_responses"))
@@ -260,3 +296,15 @@ t AS (SELECT sensor, metric, ts, value, first + k AS tick FROM v, range(0, 5) AS
 SELECT sensor, to_timestamp(tick * 900) AS tick,
        {", ".join(f"arg_max(value, (ts, value)) FILTER (WHERE metric = '{m}') AS {m}" for m in METRICS)}
 FROM t GROUP BY sensor, t.tick"""
+
+DANGEROUS_WEATHER_PERIODS_SQL = """
+WITH levels(metric, start, stop) AS (VALUES ('wind_speed', 8, 5), ('precipitation_rate', 3, 1)),
+r AS (SELECT sensor, metric, ts, start, stop, max(value) AS value FROM sensor_readings JOIN levels USING (metric)
+      WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+s AS (SELECT *, last_value(CASE WHEN value >= start THEN 1 WHEN value <= stop THEN 0 END IGNORE NULLS)
+                OVER (PARTITION BY sensor, metric ORDER BY ts) AS open FROM r),
+c AS (SELECT *, coalesce(lag(open) OVER (PARTITION BY sensor, metric ORDER BY ts), 0) AS was FROM s),
+p AS (SELECT *, sum(CASE WHEN open = 1 AND was = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY sensor, metric ORDER BY ts) AS period FROM c)
+SELECT sensor, metric, min(ts) FILTER (WHERE open = 1) AS started_at, min(ts) FILTER (WHERE open = 0) AS ended_at,
+       max(value) FILTER (WHERE open = 1) AS peak
+FROM p WHERE period > 0 GROUP BY sensor, metric, period"""

@@ -11,6 +11,7 @@ CASES = [
     ("enriched_abandoned_alerts", U.enriched_abandoned_alerts, U.ENRICHED_ABANDONED_ALERTS_SQL),
     ("events_with_past_profile", U.events_with_past_profile, U.EVENTS_WITH_PAST_PROFILE_SQL),
     ("timed_behavior_patterns", U.timed_behavior_patterns, U.TIMED_BEHAVIOR_PATTERNS_SQL),
+    ("weekly_user_retention", U.weekly_user_retention, U.WEEKLY_USER_RETENTION_SQL),
     ("cart_velocity", U.cart_velocity, U.CART_VELOCITY_SQL),
     ("purchase_velocity", U.purchase_velocity, U.PURCHASE_VELOCITY_SQL),
     ("ip_purchase_velocity", U.ip_purchase_velocity, U.IP_PURCHASE_VELOCITY_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("reading_quality_report", S.reading_quality_report, S.READING_QUALITY_REPORT_SQL),
     ("sensor_gap_report", S.sensor_gap_report, S.SENSOR_GAP_REPORT_SQL),
     ("station_time_series", S.station_time_series, S.STATION_TIME_SERIES_SQL),
+    ("dangerous_weather_periods", S.dangerous_weather_periods, S.DANGEROUS_WEATHER_PERIODS_SQL),
     ("weather_alert_changes", S.weather_alert_changes, S.WEATHER_ALERT_CHANGES_SQL),
     ("weather_alert_feed", S.weather_alert_feed, S.WEATHER_ALERT_FEED_SQL),
     ("distinct_active_alerts", S.distinct_active_alerts, S.DISTINCT_ACTIVE_ALERTS_SQL),
