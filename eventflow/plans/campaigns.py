@@ -5,7 +5,7 @@ from __future__ import annotations
 from eventflow.operators import campaigns as C
 from eventflow.operators.validate import valid_events
 from eventflow.session import new_work_dir
-from eventflow.sources.sinks import write_messages
+from eventflow.sources.sinks import published
 from eventflow.sources.tables import read_raw_events, read_table
 
 DROPS_TOPIC = "campaign-click-drops"
@@ -29,11 +29,8 @@ def campaign_click_drops(spark, folder, drop: float = 0.5, limit: float = 10, de
     Without ``destination`` a fresh folder under the checkpoint root stands in for the topic.
     """
     events = valid_events(read_raw_events(spark, folder), ("tracking_id", "ts", "event_type", "campaign_id"), (C.IMPRESSION, C.CLICK))
-    work = new_work_dir(spark, "click-drops")
-    C.campaign_click_drops(events, C.stored_ad_events(read_table(spark, folder, "event_log")), drop, limit).write.parquet(f"{work}/drops")
-    drops = spark.read.parquet(f"{work}/drops")
-    write_messages(C.click_drop_messages(drops), destination or f"{work}/messages", DROPS_TOPIC, kafka_options=kafka_options)
-    return drops
+    return published(C.campaign_click_drops(events, C.stored_ad_events(read_table(spark, folder, "event_log")), drop, limit),
+                     C.click_drop_messages, DROPS_TOPIC, destination, kafka_options)
 
 
 def campaign_reach_by_period(spark, folder, periods=(("2025-03-03T00:00:00Z", "2025-03-10T00:00:00Z"),

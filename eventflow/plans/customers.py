@@ -9,6 +9,7 @@ from eventflow.operators import patterns as P
 from eventflow.operators.checkout import abandoned_checkouts
 from eventflow.operators.validate import parse_events, valid_events
 from eventflow.plans.reference_sql import with_events
+from eventflow.session import new_work_dir
 from eventflow.sources.tables import read_raw_events, read_table
 
 _TIMES = ("user_id", "event_type", "ts")
@@ -22,9 +23,20 @@ def _profiles(spark, folder):
     return read_table(spark, folder, "user_profiles")
 
 
-def current_user_profiles(spark, folder):
-    """One current profile per user: the version with the greatest updated_at."""
-    return U.current_profiles(_profiles(spark, folder))
+def current_user_profiles(spark, folder, stored: str | None = None, target: str | None = None):
+    """Merge the exported profile versions into the table of current profiles, one row per user.
+
+    The version with the greatest updated_at stays, be it from the export or from the
+    table at ``stored``. The merged table is written to ``target``, by default a fresh
+    folder under the checkpoint root, so readers of the old one are not disturbed.
+    """
+    versions = _profiles(spark, folder)
+    if stored:
+        versions = versions.unionByName(spark.read.schema(versions.schema).parquet(stored))
+    target = target or new_work_dir(spark, "current-profiles")
+    merged = U.current_profiles(versions)
+    merged.write.parquet(target)
+    return spark.read.schema(merged.schema).parquet(target)
 
 
 def enrich_events(spark, folder):

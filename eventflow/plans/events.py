@@ -27,9 +27,15 @@ def _events(spark, folder, types, columns=None) -> DataFrame:
     return valid_events(read_raw_events(spark, folder), columns, types)
 
 
-def validate_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Every raw record with its validation error and typed columns."""
-    return _validate(read_raw_events(spark, folder))
+def validate_events(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every raw record with its validation error and typed columns.
+
+    Invalid records, as received and with their error, go to the table ``quarantine``, by
+    default a fresh folder under the checkpoint root.
+    """
+    raw = read_raw_events(spark, folder)
+    V.quarantine(raw).write.mode("append").parquet(quarantine or new_work_dir(spark, "invalid-events"))
+    return _validate(raw)
 
 
 def checkout_events(spark: SparkSession, folder: str) -> DataFrame:

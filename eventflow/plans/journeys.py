@@ -14,7 +14,7 @@ from eventflow.functions.steps import first_by_time
 from eventflow.operators.validate import parse_events, valid_events
 from eventflow.plans.reference_sql import with_events
 from eventflow.schemas import FUNNEL_STEPS
-from eventflow.sources.sinks import write_messages
+from eventflow.sources.sinks import published
 from eventflow.sources.tables import read_raw_events, read_table
 
 
@@ -46,9 +46,10 @@ def funnel_over_event_table(spark, folder):
     return J.envelope_funnel(read_table(spark, folder, "event_log"))
 
 
-def dropoff_alerts(spark, folder, below: float = 0.20):
-    """Campaigns whose click-to-cart conversion is below ``below``, for an alert message."""
-    return J.dropoff_alerts(_events(spark, folder), below=below)
+def dropoff_alerts(spark, folder, below: float = 0.20, destination: str | None = None, kafka_options: dict | None = None):
+    """Campaigns whose click-to-cart conversion is below ``below``; each is also published to the campaign-alerts topic."""
+    return published(J.dropoff_alerts(_events(spark, folder), below=below), J.dropoff_messages, "campaign-alerts",
+                     destination, kafka_options)
 
 
 def abandoned_products(spark, folder):
@@ -66,21 +67,10 @@ def frequent_abandoners(spark, folder, min_journeys: int = 3):
     return J.frequent_abandoners(_events(spark, folder), min_journeys=min_journeys)
 
 
-def cart_reminders(spark, folder, min_adds: int = 3):
-    """Journeys with at least ``min_adds`` cart adds and no purchase, to receive a reminder."""
-    return J.cart_reminders(_events(spark, folder), min_adds=min_adds)
-
-
-def publish_cart_reminders(spark, folder, destination: str, min_adds: int = 3, kafka_options: dict | None = None):
-    """Send one reminder message per returned journey to the cart-reminders topic."""
-    write_messages(J.reminder_messages(cart_reminders(spark, folder, min_adds)), destination, "cart-reminders",
-                   kafka_options=kafka_options)
-
-
-def publish_dropoff_alerts(spark, folder, destination: str, below: float = 0.20, kafka_options: dict | None = None):
-    """Send one alert message per campaign under the drop-off threshold to the campaign-alerts topic."""
-    write_messages(J.dropoff_messages(dropoff_alerts(spark, folder, below)), destination, "campaign-alerts",
-                   kafka_options=kafka_options)
+def cart_reminders(spark, folder, min_adds: int = 3, destination: str | None = None, kafka_options: dict | None = None):
+    """Journeys with at least ``min_adds`` cart adds and no purchase; a reminder for each goes to the cart-reminders topic."""
+    return published(J.cart_reminders(_events(spark, folder), min_adds=min_adds), J.reminder_messages, "cart-reminders",
+                     destination, kafka_options)
 
 
 def campaign_conversion(spark, folder):

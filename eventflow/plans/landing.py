@@ -49,9 +49,11 @@ def late_events(spark, folder, grace="10 minutes"):
     return Q.late_events(read_raw_events(spark, folder), grace=grace)
 
 
-def raw_event_tap(spark, folder):
-    """Every raw record as one log line."""
-    return Q.tap_lines(read_raw_events(spark, folder))
+def raw_event_tap(spark, folder, target: str | None = None):
+    """Every raw record as one log line, also written as text to ``target``, by default a fresh folder under the checkpoint root."""
+    lines = Q.tap_lines(read_raw_events(spark, folder))
+    lines.write.mode("append").text(target or new_work_dir(spark, "event-tap"))
+    return lines
 
 
 def delivery_latency_report(spark, folder):

@@ -12,7 +12,7 @@ from eventflow.operators import sensors as S
 from eventflow.operators import weather as W
 from eventflow.schemas import MEASURE_GROUPS, METRICS
 from eventflow.session import new_work_dir
-from eventflow.sources.sinks import write_messages
+from eventflow.sources.sinks import published
 from eventflow.sources.tables import read_table
 
 # Alert kinds the disaster feed publishes by default.
@@ -32,15 +32,24 @@ def unpivot_snapshots(spark, folder):
     return S.unpivot_snapshots(read_table(spark, folder, "station_snapshots"))
 
 
-def snapshot_metric_routing(spark, folder):
-    """Snapshot values split per metric, normalised and tagged with their metric's topic."""
+def snapshot_metric_routing(spark, folder, destination: str | None = None, kafka_options: dict | None = None):
+    """Snapshot values split per metric and normalised; each is also published to its metric's topic."""
     long = S.unpivot_snapshots(read_table(spark, folder, "station_snapshots"))
-    return S.route_readings(long).select("sensor", "ts", "metric", "value", "topic")
+    return published(S.route_readings(long).select("sensor", "ts", "metric", "value", "topic"), S.reading_messages, None,
+                     destination, kafka_options)
 
 
-def sensor_metric_routing(spark, folder):
-    """Valid readings, normalised and tagged with the topic named after their metric."""
-    return S.route_readings(_readings(spark, folder)).select("sensor", "metric", "value", "ts", "topic")
+def sensor_metric_routing(spark, folder, destination: str | None = None, quarantine: str | None = None,
+                          kafka_options: dict | None = None):
+    """Valid readings, normalised; each is also published to the topic named after its metric.
+
+    Readings of unknown metrics go to the table ``quarantine``, by default a fresh folder
+    under the checkpoint root.
+    """
+    readings = _readings(spark, folder)
+    S.quarantined_readings(readings).write.mode("append").parquet(quarantine or new_work_dir(spark, "unknown-metrics"))
+    return published(S.route_readings(readings).select("sensor", "metric", "value", "ts", "topic"), S.reading_messages, None,
+                     destination, kafka_options)
 
 
 def station_current_values(spark, folder):
@@ -79,16 +88,11 @@ def reading_quality_report(spark, folder):
     return S.quality_report(_readings(spark, folder))
 
 
-def weather_alert_feed(spark, folder, kinds=DEFAULT_ALERT_KINDS):
-    """One row per stored alert of the chosen ``kinds``, ready for the weather-alerts feed."""
-    return W.alert_feed(read_table(spark, folder, "alert_responses"), kinds)
-
-
-def publish_weather_alerts(spark, folder, destination: str, kinds=DEFAULT_ALERT_KINDS,
-                           kafka_options: dict | None = None):
-    """Publish the alert feed's properties as JSON messages to the weather-alerts topic."""
-    write_messages(W.alert_messages(weather_alert_feed(spark, folder, kinds)), destination, "weather-alerts",
-                   kafka_options=kafka_options)
+def weather_alert_feed(spark, folder, kinds=DEFAULT_ALERT_KINDS, destination: str | None = None,
+                       kafka_options: dict | None = None):
+    """One row per stored alert of the chosen ``kinds``; its properties are also published to the weather-alerts topic."""
+    return published(W.alert_feed(read_table(spark, folder, "alert_responses"), kinds), W.alert_messages, "weather-alerts",
+                     destination, kafka_options)
 
 
 def weather_alert_changes(spark, folder, destination: str | None = None, kafka_options: dict | None = None):
@@ -96,10 +100,8 @@ def weather_alert_changes(spark, folder, destination: str | None = None, kafka_o
 
     Without ``destination`` a fresh folder under the checkpoint root stands in for the topic.
     """
-    changes = W.alert_changes(read_table(spark, folder, "alert_responses"))
-    target = destination or new_work_dir(spark, "alert-changes") + "/messages"
-    write_messages(W.alert_change_messages(changes), target, "weather-alerts", kafka_options=kafka_options)
-    return changes
+    return published(W.alert_changes(read_table(spark, folder, "alert_responses")), W.alert_change_messages, "weather-alerts",
+                     destination, kafka_options)
 
 
 def station_time_series(spark, folder, step="15 minutes", max_age="1 hour"):
@@ -112,11 +114,8 @@ def dangerous_weather_periods(spark, folder, levels=DANGER_LEVELS, destination:
 
     Without ``destination`` a fresh folder under the checkpoint root stands in for the topic.
     """
-    work = new_work_dir(spark, "dangerous-weather")
-    S.dangerous_periods(_readings(spark, folder), levels).write.parquet(f"{work}/periods")
-    periods = spark.read.parquet(f"{work}/periods")
-    write_messages(S.danger_messages(periods), destination or f"{work}/messages", "dangerous-weather", kafka_options=kafka_options)
-    return periods
+    return published(S.dangerous_periods(_readings(spark, folder), levels), S.danger_messages, "dangerous-weather",
+                     destination, kafka_options)
 
 
 def station_forecasts(spark, folder, as_of="2025-03-09T00:00:00Z"):

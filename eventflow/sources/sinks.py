@@ -9,11 +9,14 @@ same message layout for tests and replays.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.session import new_work_dir
+
 MESSAGE_SCHEMA = "key STRING, value STRING"
 COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
 
@@ -41,6 +44,20 @@ def write_messages(messages: DataFrame, destination: str, topic: str | None = No
         messages.select("key", "value", "topic").write.mode("append").partitionBy("topic").parquet(destination)
 
 
+def published(rows: DataFrame, messages: Callable[[DataFrame], DataFrame], topic: str | None,
+              destination: str | None = None, kafka_options: dict | None = None) -> DataFrame:
+    """Publish ``messages(rows)`` as :func:`write_messages` does, and return the rows.
+
+    Rows are computed once: messages and caller read them from a fresh folder under the
+    checkpoint root, which also stands in for the topics without a ``destination``.
+    """
+    spark, work = rows.sparkSession, new_work_dir(rows.sparkSession, "published")
+    rows.write.parquet(f"{work}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{work}/rows")
+    write_messages(messages(stored), destination or f"{work}/messages", topic, kafka_options)
+    return stored
+
+
 def read_messages(spark: SparkSession, destination: str, topic: str) -> DataFrame:
     """Messages of a topic in a folder destination (micro-batch outputs of a stream included)."""
     path = topic_path(destination, topic)

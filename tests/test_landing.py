@@ -96,11 +96,41 @@ def test_alert_and_reminder_messages_are_written(spark, sf):
     from eventflow.plans import journeys, stations
     from eventflow.sources.sinks import read_messages
     dest = tempfile.mkdtemp(prefix="messages-")
-    journeys.publish_cart_reminders(spark, sf, dest)
-    journeys.publish_dropoff_alerts(spark, sf, dest)
-    stations.publish_weather_alerts(spark, sf, dest)
-    assert read_messages(spark, dest, "cart-reminders").count() == journeys.cart_reminders(spark, sf).count()
-    assert read_messages(spark, dest, "campaign-alerts").count() == journeys.dropoff_alerts(spark, sf).count()
+    reminders = journeys.cart_reminders(spark, sf, destination=dest)
+    drops = journeys.dropoff_alerts(spark, sf, destination=dest)
+    feed = stations.weather_alert_feed(spark, sf, destination=dest)
+    assert read_messages(spark, dest, "cart-reminders").count() == reminders.count() > 0
+    assert read_messages(spark, dest, "campaign-alerts").count() == drops.count() > 0
     alerts = read_messages(spark, dest, "weather-alerts").collect()
-    assert len(alerts) == stations.weather_alert_feed(spark, sf).count()
+    assert len(alerts) == feed.count() > 0
     assert all(json.loads(m.value)["event"] in ("Hurricane Warning", "Tornado Warning") for m in alerts)
+
+
+def test_routed_readings_and_quarantines(spark, sf):
+    import tempfile
+    from eventflow.plans import events, stations
+    from eventflow.sources.sinks import read_messages
+    dest = tempfile.mkdtemp(prefix="routed-")
+    routed = stations.sensor_metric_routing(spark, sf, f"{dest}/readings", f"{dest}/unknown")
+    wind = routed.filter("metric = 'wind_speed'")
+    assert read_messages(spark, f"{dest}/readings", "sensor_wind_speed").count() == wind.count() > 0
+    unknown = spark.read.parquet(f"{dest}/unknown")
+    assert unknown.count() + routed.count() == stations._readings(spark, sf).count()
+    assert stations.snapshot_metric_routing(spark, sf, f"{dest}/snapshots").count() == spark.read.parquet(f"{dest}/snapshots").count()
+    validated = events.validate_events(spark, sf, f"{dest}/invalid")
+    invalid = spark.read.parquet(f"{dest}/invalid")
+    assert invalid.count() == validated.filter("error IS NOT NULL").count() > 0 and "value" in invalid.columns
+
+
+def test_profiles_merge_into_the_stored_table(spark, sf):
+    import tempfile
+    from eventflow.plans import customers
+    work = tempfile.mkdtemp(prefix="profiles-")
+    first = customers.current_user_profiles(spark, sf, target=f"{work}/1")
+    newer = first.limit(3).selectExpr("* EXCEPT (city, updated_at)", "'Moved' AS city", "updated_at + INTERVAL 1 DAY AS updated_at")
+    older = first.limit(1).selectExpr("* EXCEPT (user_id, updated_at)", "-5L AS user_id", "updated_at - INTERVAL 1 DAY AS updated_at")
+    newer.unionByName(older).write.parquet(f"{work}/stored")
+    merged = customers.current_user_profiles(spark, sf, f"{work}/stored", f"{work}/2")
+    assert merged.count() == first.count() + 1 and merged.filter("city = 'Moved'").count() == 3
+    again = customers.current_user_profiles(spark, sf, f"{work}/2", f"{work}/3")
+    assert again.exceptAll(merged).isEmpty() and again.count() == merged.count()
