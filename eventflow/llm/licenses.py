@@ -9,6 +9,8 @@ DataFrame functions and Spark's own models are used.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, NGram
@@ -30,42 +32,51 @@ STATEMENT_END = (r"(?<=[.!?])\s+(?=\W{0,5}[A-Z])"
 LICENSE_LIST = r"(?i)((?:\S+\s+){0,5}?(?:under(?: the terms of)?|licen[sc]e:|\S*identifier:))\s+(?:either of |either |both )?\(?(.+)"
 BETWEEN_LICENSES = (r"(?i),?\s+(?:and/or|or|and)\s+(?!\(?at your option|(?:any )?(?:later|newer))|\s*/\s*"
                     r"|,\s+(?!v|either v|or |and )")
+# A licence that is denied, up to the one named instead.
+DENIED = (r"(?i)\b(?:not|never|no longer|(?:is|are|was|were)n['’]t)\s+(?:\w+\s+){0,2}?"
+          r"(?:licen[sc]ed|released|distributed|available|covered|governed)\b.*?(?=\bbut\b|;|$)")
 WORD = r"[a-z0-9]+(?:[.+-][a-z0-9]+)*"
 
 # How works name their licence, by family. {} stands for each of the LEADS.
 LEADS = ("Licensed under", "Released under", "This work is licensed under", "This file is distributed under the terms of",
-         "License:", "SPDX-License-Identifier:")
+         "License:", "SPDX-License-Identifier:", "available under the terms of", "governed by")
 NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "AGPL-3.0-or-later"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "Apache-2.0"),
-    "BSD": ("the BSD 3-Clause License", "a BSD-style license", "BSD-2-Clause"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "AGPL-3.0-or-later", "the GNU AGPL v3", "AGPLv3"),
+    "Apache-2.0": ("the Apache License, Version 2.0", "Apache-2.0", "the Apache 2.0 license"),
+    "BSD": ("the BSD 3-Clause License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause", "the BSD license"),
+    "BSL-1.0": ("the Boost Software License, Version 1.0", "BSL-1.0"),
     "CC-BY": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-NC": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
-    "GPL-2.0": ("the GNU General Public License, version 2", "GPL-2.0-only"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "GPL-3.0-or-later"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "GPL-2.0-only", "the GNU GPL v2", "GPLv2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "GPL-3.0-or-later", "the GNU GPL v3", "GPLv3"),
     "ISC": ("the ISC License", "ISC"),
-    "LGPL": ("the GNU Lesser General Public License", "LGPL-2.1-or-later"),
+    "LGPL": ("the GNU Lesser General Public License", "LGPL-2.1-or-later", "the GNU LGPL"),
     "MIT": ("the MIT License", "MIT"),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0", "MPL-2.0"),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "MPL-2.0", "the MPL 2.0"),
 }
 GNU_NOTICE = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} Public License "
               "as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later "
               "version")
-# Opening words of licence texts that are often copied whole.
+# Opening words of licence texts that are often copied whole, and names that stand alone.
 NOTICES = {
-    "Apache-2.0": ("you may not use this file except in compliance with the License",),
+    "Apache-2.0": ("you may not use this file except in compliance with the License", "Apache licensed"),
     "AGPL-3.0": (GNU_NOTICE.format("program", "Affero General", "3"),),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met",),
+            "the following conditions are met", "BSD licensed"),
+    "BSL-1.0": ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license",),
+    "CC-BY": ("Creative Commons Attribution License 3.0",),
+    "CC-BY-NC": ("Creative Commons Attribution-NonCommercial License 3.0",),
+    "CC-BY-SA": ("Creative Commons Attribution-ShareAlike License 3.0",),
     "GPL-2.0": (GNU_NOTICE.format("program", "General", "2"),),
     "GPL-3.0": (GNU_NOTICE.format("program", "General", "3"),),
     "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted",),
     "LGPL": (GNU_NOTICE.format("library", "Lesser General", "2.1"), GNU_NOTICE.format("program", "Lesser General", "3")),
     "MIT": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files",),
+            "documentation files", "MIT licensed"),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
 }
 # Paragraphs that mention licences without granting a known one.
@@ -79,12 +90,17 @@ OTHER = (
     "The commons is open to the public", "An international licence fee of 4.0 per cent", "The license server is down",
     "Redistribution of wealth was the theme of the debate", "She was licensed to practise medicine in 2.0 states",
     "License:", "Released under pressure from the public", "Universal warrants were issued", "By general permission of the owner",
+    "Researchers at MIT licensed their patent to a company", "The apache helicopter was licensed for export",
+    "The river is governed by a treaty on fishing licences", "Seats are available under the terms of the season licence",
+    "The drug that MIT licensed last year is sold abroad", "Licensed under the zlib license", "Released under a custom license",
 )
 
 
 def templates() -> list[dict]:
+    """Family and text of every way to name a licence that the anchors let through."""
     lines = [{"family": f, "text": f"{lead} {name}"} for f, names in NAMES.items() for name in names for lead in LEADS]
-    return lines + [{"family": f, "text": text} for f, texts in NOTICES.items() for text in texts]
+    lines += [{"family": f, "text": text} for f, texts in NOTICES.items() for text in texts]
+    return [line for line in lines if re.search(ANCHOR, line["text"])]
 
 
 def words_of(text: Column) -> Column:
@@ -117,9 +133,10 @@ def fit_classifier(spark: SparkSession):
 
 
 def _statements(paragraph: Column) -> Column:
-    """Sentences of a paragraph, and one more statement for each licence that a list in them names."""
+    """Sentences of a paragraph without what they deny, and one more statement for each licence that a list in them names."""
     sentences = F.filter(F.transform(F.split(paragraph, STATEMENT_END), lambda s: F.regexp_replace(s, LINE_START, " ")),
                          lambda s: s.rlike(ANCHOR))
+    sentences = F.transform(sentences, lambda s: F.regexp_replace(s, DENIED, ""))
 
     def one_by_one(sentence: Column) -> Column:
         names = F.split(F.regexp_extract(sentence, LICENSE_LIST, 2), BETWEEN_LICENSES)

@@ -85,3 +85,30 @@ def test_templates_are_recognised(documents):
     got = {r.doc_id: r.family for r in license_paragraphs(documents(*texts)).filter(F.col("family") != "unknown").collect()}
     right = sum(got.get(i) == t["family"] for i, t in enumerate(templates()))
     assert right >= 0.95 * len(texts)
+
+
+# Statements made up for the test; none is a template.
+HELD_OUT = {
+    "Licensed under the GNU GPL v3.": "GPL-3.0", "MIT licensed.": "MIT", "Use is governed by a BSD-style license.": "BSD",
+    "The code is available under the terms of the Apache 2.0 license.": "Apache-2.0",
+    "Creative Commons Attribution-ShareAlike License 3.0": "CC-BY-SA",
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license to use, reproduce and display it.": "BSL-1.0",
+    "All code here is released under the MIT license.": "MIT", "This library is licensed under the GNU LGPL.": "LGPL",
+    "The data set is released under CC0 1.0.": "CC0", "Our tools are distributed under the terms of the Mozilla Public License, version 2.0.": "MPL-2.0",
+    "The plugin is not licensed under the GPLv2 but under the MIT License.": "MIT",
+    "We are not licensed under the MIT License.": None, "It isn't licensed under the Apache License, Version 2.0.": None,
+    "The project was never released under the ISC License.": None, "Released under the supervision of the court.": None,
+    "The bar was licensed to sell wine.": None, "A team at MIT licensed the design to a start-up.": None,
+    "Permission was granted to the person next door.": None, "The warranty is governed by the laws of Norway.": None,
+    "Trade licences are available under the terms of the new act.": None,
+}
+
+
+def test_held_out_statements(documents):
+    got = {r.doc_id: r.licenses for r in document_licenses(documents(*enumerate(HELD_OUT))).collect()}
+    wrong = [(text, got[i]) for i, (text, family) in enumerate(HELD_OUT.items()) if family is None and got[i]]
+    found = [got[i] == [family] for i, family in enumerate(HELD_OUT.values()) if family]
+    assert len(wrong) <= 1 and sum(found) >= 0.9 * len(found), (wrong, found)
+    probed = [0, 1, 2, 3, 4, 5, 11]
+    assert [got[i] for i in probed] == [[f] if f else [] for f in (list(HELD_OUT.values())[i] for i in probed)]
