@@ -5,7 +5,8 @@ a user holding a large share of all events that task becomes the job. These
 helpers split each key's rows into epoch-aligned time buckets, do the in-order
 work inside ``(key, bucket)`` partitions, and repair the bucket edges from a small
 per-bucket summary (one row per key and bucket), so results stay exact while no
-task holds more than one key's bucket.
+task holds more than one key's bucket. The summary grows with the rows, so it is
+joined by sorting and never sent whole to every executor.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def with_neighbor(df: DataFrame, keys, order, carry, ts: str = "ts", direction:
             .agg((F.min_by if forward else F.max_by)(row, order_key).alias("_edge")))
     across = Window.partitionBy(*keys).orderBy("_bk")
     edge = edge.select(*keys, "_bk", (F.lead if forward else F.lag)("_edge").over(across).alias("_adj"))
-    joined = staged.join(edge, on=[*keys, "_bk"], how="left")
+    joined = staged.join(edge.hint("merge"), on=[*keys, "_bk"], how="left")
     neighbour = F.coalesce(F.col("_nb"), F.col("_adj"))
     return joined.select(*df.columns, *[neighbour[c].alias(prefix + c) for c in carry])
 
@@ -80,7 +81,7 @@ def with_running_totals(df: DataFrame, keys, order, sums: dict, maxes: dict, ts:
         *keys, "_bk",
         *[F.sum(f"_b_{n}").over(earlier).alias(f"_p_{n}") for n in sums],
         *[F.max(f"_b_{n}").over(earlier).alias(f"_p_{n}") for n in maxes])
-    joined = staged.join(per_bucket, on=[*keys, "_bk"], how="left")
+    joined = staged.join(per_bucket.hint("merge"), on=[*keys, "_bk"], how="left")
     return joined.select(
         *df.columns,
         *[(F.coalesce(F.col(f"_in_{n}"), F.lit(0)) + F.coalesce(F.col(f"_p_{n}"), F.lit(0))).alias(n)
@@ -114,7 +115,7 @@ def with_range_count(df: DataFrame, keys, anchor: Column, match: Column, before_
     earlier = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
     before = (spread.groupBy(*keys, "_bk").agg(F.sum("_change").alias("_total"))
               .select(*keys, "_bk", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_before")))
-    return (spread.withColumn("_within", F.sum("_change").over(so_far)).filter(own).join(before, [*keys, "_bk"])
+    return (spread.withColumn("_within", F.sum("_change").over(so_far)).filter(own).join(before.hint("merge"), [*keys, "_bk"])
             .select(*df.columns, (F.col("_before") + F.col("_within")).alias(name)))
 
 

@@ -121,3 +121,11 @@ def test_range_count_matches_plain_window(spark, hot, before, after):
     frame = Window.partitionBy("user_id").orderBy(F.unix_micros("ts")).rangeBetween(-before, after)
     want = hot.withColumn("count", F.sum(match.cast("long")).over(frame)).filter(anchor)
     assert _rows(got, ["event_id", "count"]) == _rows(want, ["event_id", "count"])
+
+
+@pytest.mark.parametrize("query", [customers.cart_velocity, customers.past_behavior], ids=lambda q: q.__name__)
+def test_tables_that_grow_with_the_events_are_not_broadcast(spark, sf, query):
+    """Estimates of such tables are far too low, so even a chosen broadcast could fill the driver."""
+    result = query(spark, sf)
+    result.collect()
+    assert "BroadcastExchange" not in _plan(result)
