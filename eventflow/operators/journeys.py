@@ -7,7 +7,9 @@ figure is an aggregate that Spark combines map-side (``min_by``, ``bool_or``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.steps import first_by_time, reached, reached_flags, six_step_rows, step_number
@@ -181,18 +183,30 @@ def journey_path_counts(events: DataFrame) -> DataFrame:
     return paths.groupBy("path").agg(F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("_p")).alias("purchased"))
 
 
+def journey_campaigns(events: DataFrame) -> DataFrame:
+    """tracking_id and _campaign of every journey that has a campaign: that of its earliest event with one.
+
+    The table grows with the events, so joins with it sort both sides and never broadcast one.
+    """
+    return (journey_events(events).groupBy("tracking_id")
+            .agg(first_by_time(F.col("campaign_id"), F.col("campaign_id").isNotNull()).alias("_campaign"))
+            .filter(F.col("_campaign").isNotNull()).hint("merge"))
+
+
 def attributed_events(events: DataFrame) -> DataFrame:
     """Journey events with the campaign their journey is attributed to (journeys without one dropped)."""
-    campaigns = (journey_events(events).groupBy("tracking_id")
-                 .agg(first_by_time(F.col("campaign_id"), F.col("campaign_id").isNotNull()).alias("_campaign"))
-                 .filter(F.col("_campaign").isNotNull()))
-    return journey_events(events).join(campaigns, "tracking_id")
+    return journey_events(events).join(journey_campaigns(events), "tracking_id")
+
+
+def estimated_users(relative_sd: float = 0.01) -> Column:
+    """Estimated distinct users of a group, from a sketch that takes little room while the group has few."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", ceil(2 * log2(1.04 / relative_sd))))
 
 
 def daily_campaign_report(events: DataFrame, approximate_users: bool = False) -> DataFrame:
     """Per UTC day and attributed campaign: events per step, distinct users and click-through rate."""
     t = F.col("event_type")
-    users = (F.approx_count_distinct("user_id", 0.01) if approximate_users else F.count_distinct("user_id"))
+    users = (estimated_users() if approximate_users else F.count_distinct("user_id"))
     per = (attributed_events(events)
            .groupBy(utc_date(F.col("ts")).alias("day"), F.col("_campaign").alias("campaign_id"))
            .agg(*[F.count_if(t == name).alias(alias) for name, alias in zip(
@@ -202,10 +216,10 @@ def daily_campaign_report(events: DataFrame, approximate_users: bool = False) ->
 
 
 def approx_daily_unique_users(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct users per UTC day and attributed campaign (HyperLogLog++ sketches)."""
+    """Estimated distinct users per UTC day and attributed campaign (HyperLogLog sketches)."""
     return (attributed_events(events)
             .groupBy(utc_date(F.col("ts")).alias("day"), F.col("_campaign").alias("campaign_id"))
-            .agg(F.approx_count_distinct("user_id", relative_sd).alias("users_estimate")))
+            .agg(estimated_users(relative_sd).alias("users_estimate")))
 
 
 def user_lifetime_summary(events: DataFrame) -> DataFrame:
