@@ -177,10 +177,10 @@ def journey_paths(events: DataFrame) -> DataFrame:
 
 
 def journey_path_counts(events: DataFrame) -> DataFrame:
-    paths = journey_paths(events).join(
-        journey_events(events).groupBy("tracking_id").agg(F.bool_or(F.col("event_type") == PURCHASE).alias("_p")),
-        "tracking_id")
-    return paths.groupBy("path").agg(F.count(F.lit(1)).alias("journeys"), F.count_if(F.col("_p")).alias("purchased"))
+    """Journeys of each path. A path names every type its journeys have, so it tells whether they bought."""
+    bought = F.array_contains(F.split("path", ">"), PURCHASE)
+    return (journey_paths(events).groupBy("path").agg(F.count(F.lit(1)).alias("journeys"))
+            .select("path", "journeys", F.when(bought, F.col("journeys")).otherwise(0).alias("purchased")))
 
 
 def journey_campaigns(events: DataFrame) -> DataFrame:
