@@ -123,7 +123,8 @@ def test_range_count_matches_plain_window(spark, hot, before, after):
     assert _rows(got, ["event_id", "count"]) == _rows(want, ["event_id", "count"])
 
 
-@pytest.mark.parametrize("query", [journeys.journey_path_counts, journeys.approx_daily_unique_users, customers.cart_velocity, customers.past_behavior], ids=lambda q: q.__name__)
+@pytest.mark.parametrize("query", [journeys.journey_path_counts, journeys.approx_daily_unique_users, journeys.campaign_abandonment_rate,
+                                   customers.cart_velocity, customers.past_behavior], ids=lambda q: q.__name__)
 def test_tables_that_grow_with_the_events_are_not_broadcast(spark, sf, query):
     """Estimates of such tables are far too low, so even a chosen broadcast could fill the driver."""
     result = query(spark, sf)
