@@ -13,13 +13,13 @@ ROWS_PER_PART = 20_000
 HOT_SHARE = 1000
 
 
-def staged(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as Parquet to a fresh shared folder and read them back.
+def staged(rows: DataFrame, name: str, **options) -> DataFrame:
+    """Write rows as Parquet, with the writer's ``options``, to a fresh shared folder and read them back.
 
     Later passes read the files, so a lost executor costs no recomputation.
     """
     path = new_work_dir(rows.sparkSession, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import gc
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from hashlib import sha256
 from itertools import chain
@@ -30,6 +31,8 @@ from tokenizers import Tokenizer
 
 from eventflow.llm.staging import staged
 
+# Spark reads thousands of rows at once, but never past the end of a row group, so this bounds what blocks take in memory.
+ROW_GROUP_BYTES = 16_000_000
 BLOCK_BYTES = 1_000_000  # text aligned at once; longer documents are a block of their own
 MEMO_WORDS = 50_000
 WORDS_PER_TEXT = 256
@@ -39,8 +42,8 @@ LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 SHARED_CUT = re.compile(r"(?<! ) (?=\S)")
 COLUMNS = ["block", "doc_ids", "n_a", "n_b", "n_groups", "n_links", "n_words", "groups", "words", "word_links", "links", "pairs"]
 BLOCK_SCHEMA = ("block long, doc_ids array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, "
-                "n_links array<bigint>, n_words array<bigint>, groups array<string>, words array<int>, word_links array<int>, "
-                "links array<int>, pairs array<struct<a:int,b:int,n:bigint>>")
+                "n_links array<bigint>, n_words array<bigint>, groups array<string>, words binary, word_links binary, "
+                "links binary, pairs array<struct<a:int,b:int,n:bigint>>")
 _loaded: dict[tuple[str, bytes], Aligner] = {}
 
 
@@ -214,8 +217,19 @@ class Aligner:
             groups = (sha256(text.encode()).hexdigest() if text else "" for text in groups)
         values = {"n_a": sums[:, 0], "n_b": sums[:, 1], "n_groups": sums[:, 2], "n_links": sums[:, 3], "n_words": n_words,
                   "groups": pa.array(list(groups), pa.string()),
-                  "words": flat.astype(np.int32), "word_links": counts[:, 3].astype(np.int32), "links": links.astype(np.int32), "pairs": found}
-        return {name: pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for name, v in values.items()}
+                  "pairs": found}
+        packed = {"words": flat, "word_links": counts[:, 3], "links": links}
+        return {name: pa.ListArray.from_arrays([0, len(v)], v if isinstance(v, pa.Array) else pa.array(v)) for name, v in values.items()} | {
+            name: pa.array([pack(v)], pa.binary()) for name, v in packed.items()}
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**31 in a small room; as arrays, Spark would hold every one of them several times."""
+    return zlib.compress(numbers.astype("<i4").tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), "<i4")
 
 
 def _sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -238,7 +252,7 @@ def aligned_blocks(docs: DataFrame, tokenizer_path: str, pieces_path: str, diges
 
     ``groups`` are the aligned ids as text, like ``a1,a2|b1;a3|b2,b3``, or SHA-256 ``digests`` of it. ``pairs`` are the distinct
     linked ids of the block and how many links hold them. ``words`` are the distinct words
-    of each document in turn, ``links`` the places in ``pairs`` of each word's links.
+    of each document in turn, ``links`` the places in ``pairs`` of each word's links, both packed.
     """
     context = docs.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
@@ -283,15 +297,16 @@ def align_documents(docs: DataFrame, tokenizer_path: str, pieces_path: str, dige
     empty, or that does not read back from both tokenizers, has zeros and an empty digest.
     Every row is aligned on its own, also where rows share a doc_id or have none.
     """
-    blocks = staged(aligned_blocks(docs, tokenizer_path, pieces_path, digests), "token-alignment")
+    blocks = staged(aligned_blocks(docs, tokenizer_path, pieces_path, digests), "token-alignment",
+                    **{"parquet.block.size": ROW_GROUP_BYTES})
     columns = ("doc_ids", "n_a", "n_b", "n_groups", "groups", "n_links")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                row = {name: batch.column(i).slice(at, 1).flatten() for i, name in enumerate(batch.schema.names)}
-                words, word_links, links, n_words, best, count = (
-                    row[name].to_numpy(zero_copy_only=False) for name in ("words", "word_links", "links", "n_words", "best", "count"))
+                words, word_links, links = (unpack(batch.column(name)[at].as_py()) for name in ("words", "word_links", "links"))
+                row = {name: batch.column(name).slice(at, 1).flatten() for name in (*columns, "n_words", "best", "count")}
+                n_words, best, count = (row[name].to_numpy(zero_copy_only=False) for name in ("n_words", "best", "count"))
                 values = np.stack([best.astype(np.int64), count.astype(np.int64)], axis=1)
                 sums = _sums(_sums(values[links], word_links)[words], n_words)
                 yield pa.RecordBatch.from_arrays(

@@ -7,10 +7,11 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventflow.llm.queries import PIECES, TOKENIZER
-from eventflow.llm.token_alignment import align_documents, byte_alphabet, shared_ends
+from eventflow.llm.token_alignment import align_documents, aligned_blocks, byte_alphabet, shared_ends, unpack
 
 TEXTS = [None, "", " ", "a", "Hello world, hello World!", "  two  spaces \n and\n\nlines ", "naïve café — 東京都は大きい 🙂🙂", "tab\there\r\n x",
          "a▁b", "<|endoftext|> and </s> <0x41>", "Donaudampfschifffahrtsgesellschaft " * 40, "x" * 3000, "Hello world, hello World!", " lead", "\x00\x1f odd"]
@@ -64,6 +65,12 @@ def test_groups_and_links_equal_plain_pairing(documents, paths):
     assert align_documents(docs.limit(0), *paths).count() == 0
 
 
+def test_words_of_a_block_are_packed(documents, paths):
+    block = aligned_blocks(documents((0, "the same few words " * 5000)), *paths).select("words", F.octet_length("words").alias("size")).first()
+    assert block.size < 5000
+    assert unpack(bytes(block.words))[:8].tolist() == [0, 1, 2, 3, 0, 1, 2, 3]
+
+
 def test_common_ends():
     def ends(a, b, lengths):
         return shared_ends(np.array(a), np.array(b), np.array(lengths)).tolist()
