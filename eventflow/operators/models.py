@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.steps import first_by_time
 from eventflow.functions.time import instant, plus, to_micros
+from eventflow.llm.staging import staged
 from eventflow.operators.customers import current_profiles, enrich_events
 from eventflow.operators.sequence import with_neighbor, with_running_totals, with_trailing_count
 from eventflow.session import ensure_checkpoint_dir
 
 EARLY_TYPES = ("ad_impression", "ad_click", "landing_page_view", "add_to_cart")
+JOURNEY_COLUMNS = ("tracking_id", "ts", "user_id", "event_type", "ad_platform", "device")
 CATEGORICAL = ("ad_platform", "device", "country_code")
 NUMERIC = ("early_impressions", "early_clicks", "early_views", "early_adds", "early_span", "start_hour",
            "prior_journeys")
@@ -81,6 +83,8 @@ def conversion_propensity(events: DataFrame, profiles: DataFrame, horizon="2 min
     journeys are scored only. Returns tracking_id, user_id, split, label (NULL while
     open) and the predicted purchase probability.
     """
+    # The features read the events several times; stored once, they are decoded and freed of copies once.
+    events = staged(events.select("event_id", *JOURNEY_COLUMNS), "journey-events")
     feats = journey_features(events, profiles, horizon, open_after, as_of)
     labelled = feats.withColumn("split", F.when(F.col("open"), F.lit("open")).otherwise(_split(F.col("tracking_id"))))
     # Fitting passes over the features several times (indexers, encoder, optimizer

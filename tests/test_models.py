@@ -8,10 +8,11 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
 from fixtures import event, iso, raw_frame
-from eventflow.operators.models import journey_features, purchase_anomalies
+from eventflow.operators.models import JOURNEY_COLUMNS, conversion_propensity, journey_features, purchase_anomalies
 from eventflow.operators.validate import valid_events
 from eventflow.plans import models
 from eventflow.schemas import TABLE_SCHEMAS
+from eventflow.sources.tables import read_raw_events, read_table
 
 
 def _profiles(spark, *users):
@@ -78,3 +79,16 @@ def test_later_events_change_no_feature_and_open_journeys_have_no_label(spark):
     assert features(early + later, iso(60)) == (None, True, before)
     assert features(early + later, iso(900)) == (1.0, False, before)
     assert features(early, iso(90_000)) == (0.0, False, before)
+
+
+def test_conversion_model_reads_the_events_once(spark, sf):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    events = valid_events(read_raw_events(spark, sf)).select("event_id", *JOURNEY_COLUMNS)
+    conversion_propensity(events.mapInPandas(counted, events.schema), read_table(spark, sf, "user_profiles")).collect()
+    assert read.value == events.count()
