Find all fields of a record in one pass when decoding events

Symptom: retargeting_offers_stream spends nearly all its CPU time on decoding records.
Evidence: the slowest stages are the two that decode; each checked field was looked up there by its own path, often several times.
Fix: one cast of the parsed object to a struct finds all fields, and their types are computed once per record.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1522 -> 1164 s, shuffle 0.59 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4584 -> 3283 s, shuffle 3.46 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 6.59 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1434 -> 1365 s, shuffle 0.59 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -24,13 +24,13 @@ def parse(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. Parsing the
     text as an array element with a marker after it rejects such text.
     """
-    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    parts = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))), "$", "array<variant>")
 
-    def whole(v: Column) -> Column:
-        ends = (F.try_variant_get(v, "$[1]", "string") == _END) & F.variant_get(v, "$[2]", "variant").isNull()
-        return F.when(ends, F.variant_get(v, "$[0]", "variant"))
+    def whole(p: Column) -> Column:
+        ends = (F.size(p) == 2) & (F.try_variant_get(F.get(p, F.lit(1)), "$", "string") == _END)
+        return F.when(ends, F.get(p, F.lit(0)))
 
-    return F.element_at(F.transform(F.array(array), whole), 1)
+    return F.element_at(F.transform(F.array(parts), whole), 1)
 
 
 def with_parsed(df, text: str, name: str = "_v", keep=()):
@@ -40,8 +40,13 @@ def with_parsed(df, text: str, name: str = "_v", keep=()):
     the VARIANT cannot be pushed below a generator, so the optimizer never inlines
     the parse into each predicate (which would parse the same text once per field).
     """
-    one = F.array(F.struct(F.col(text).alias("_t"), parse(F.col(text)).alias(name)))
-    return df.select(*keep, F.inline(one)).withColumnRenamed("_t", text)
+    one = once(F.col(text).alias("_t"), parse(F.col(text)).alias(name))
+    return df.select(*keep, one).withColumnRenamed("_t", text)
+
+
+def once(*columns: Column) -> Column:
+    """Columns that are computed once per row, however often later filters and columns use them."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def looks_like_object(text: Column) -> Column:
@@ -53,14 +58,22 @@ def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{")
 
 
+def fields(v: Column, keys) -> Column:
+    """The raw VARIANTs of several top-level keys as a struct, found in one pass over the object.
+
+    Absent keys are NULL. Looking up each key by its path costs far more, above all when it is absent.
+    """
+    return F.try_variant_get(v, "$", f"struct<{', '.join(f'`{key}`: variant' for key in keys)}>")
+
+
 def field(v: Column, key: str) -> Column:
     """The raw VARIANT of a top-level key; NULL when the key is absent."""
     return F.variant_get(v, f"$.{key}", "variant")
 
 
-def kind(v: Column, key: str) -> Column:
-    """JSON type of a top-level key: STRING, BIGINT, VOID (null), ARRAY<...>, ...; NULL when absent."""
-    return F.schema_of_variant(field(v, key))
+def kind(v: Column, key: str | None = None) -> Column:
+    """JSON type of a value, or of its top-level key: STRING, BIGINT, VOID (null), ARRAY<...>, ...; NULL when absent."""
+    return F.schema_of_variant(v if key is None else field(v, key))
 
 
 def text(v: Column, key: str) -> Column:

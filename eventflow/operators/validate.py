@@ -30,15 +30,18 @@ def _all(conditions) -> Column:
     return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
 
 
+def _value(key: str, kind: str = "string") -> Column:
+    return F.try_variant_get(F.col("_f")[key], "$", kind)
+
+
 def _checked(raw: DataFrame, keep) -> DataFrame:
     """Parsed records with each checked key's JSON type and the validation error."""
     parsed = J.with_parsed(raw.select(*keep, F.col("value").alias("_text")), "_text", keep=keep)
     v = F.col("_v")
-    kinds = parsed.select(
-        *keep, "_text", "_v",
-        F.try_variant_get(v, "$.event_type", "string").alias("_type"),
-        *[J.kind(v, k).alias(f"_k_{k}") for k in _CHECKED_KEYS],
-    )
+    fields = parsed.select(*keep, "_text", "_v", J.once(J.fields(v, _CHECKED_KEYS).alias("_f")))
+    kinds = fields.select(*keep, "_text", "_v", "_f", J.once(
+        _value("event_type").alias("_type"), _value("timestamp").alias("_time"),
+        *[J.kind(F.col("_f")[k]).alias(f"_k_{k}") for k in _CHECKED_KEYS]))
 
     def k(name: str) -> Column:
         return F.col(f"_k_{name}")
@@ -49,7 +52,7 @@ def _checked(raw: DataFrame, keep) -> DataFrame:
     def optional_text(name: str) -> Column:
         return k(name).isNull() | (k(name) == "VOID") | (k(name) == "STRING")
 
-    cart = F.try_variant_get(v, "$.cart_items", "array<string>")
+    cart = _value("cart_items", "array<string>")
     cart_ok = (F.coalesce(k("cart_items").isin("ARRAY<STRING>", "ARRAY<VOID>"), F.lit(False))
                & F.coalesce(F.forall(cart, lambda x: x.isNotNull()), F.lit(False)))
 
@@ -64,22 +67,19 @@ def _checked(raw: DataFrame, keep) -> DataFrame:
                  & F.coalesce(k("user_id").isin(*J.INTEGER_KINDS), F.lit(False))
                  & optional_text("tracking_id") & type_rules.otherwise(F.lit(False)))
 
-    ts_text = F.try_variant_get(v, "$.timestamp", "string")
-    ts = parse_instant(ts_text)
+    ts = parse_instant(F.col("_time"))
     error = (F.when(v.isNull(), F.lit("malformed_json"))
              .when(~J.looks_like_object(F.col("_text")), F.lit("not_an_object"))
              .when(~F.coalesce(k("event_type") == "STRING", F.lit(False))
                    | ~F.coalesce(F.col("_type").isin(*FUNNEL_STEPS), F.lit(False)), F.lit("unknown_event_type"))
              .when(~fields_ok, F.lit("invalid_field"))
              .when(ts.isNull(), F.lit("invalid_timestamp")))
-    checked = kinds.select(*keep, "_v", "_type", *[k(n) for n in _CHECKED_KEYS], error.alias("error"))
+    checked = kinds.select(*keep, "_v", "_f", "_type", "_time", *[k(n) for n in _CHECKED_KEYS], error.alias("error"))
     return checked
 
 
 def _typed_columns(only_valid: Column | None):
-    """Typed event columns read from the VARIANT; wrapped in ``only_valid`` when given."""
-    v = F.col("_v")
-
+    """Typed event columns read from the checked fields; wrapped in ``only_valid`` when given."""
     def k(name: str) -> Column:
         return F.col(f"_k_{name}")
 
@@ -90,18 +90,17 @@ def _typed_columns(only_valid: Column | None):
     def typed(name: str) -> Column:
         carriers = [t for t in FUNNEL_STEPS if name in FIELDS_BY_TYPE[t]]
         if name == "cart_items":
-            value = F.try_variant_get(v, "$.cart_items", "array<string>")
+            value = _value("cart_items", "array<string>")
         else:
-            value = F.when(k(name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+            value = F.when(k(name) == "STRING", _value(name))
         return guard(value, F.col("_type").isin(*carriers)).alias(name)
 
     return [
-        guard(F.try_variant_get(v, "$.event_id", "string")).alias("event_id"),
-        guard(F.when(k("tracking_id") == "STRING", F.try_variant_get(v, "$.tracking_id", "string")))
-        .alias("tracking_id"),
-        guard(F.try_variant_get(v, "$.timestamp", "string")).alias("timestamp"),
-        guard(parse_instant(F.try_variant_get(v, "$.timestamp", "string"))).alias("ts"),
-        guard(F.try_variant_get(v, "$.user_id", "bigint")).alias("user_id"),
+        guard(_value("event_id")).alias("event_id"),
+        guard(F.when(k("tracking_id") == "STRING", _value("tracking_id"))).alias("tracking_id"),
+        guard(F.col("_time")).alias("timestamp"),
+        guard(parse_instant(F.col("_time"))).alias("ts"),
+        guard(_value("user_id", "bigint")).alias("user_id"),
         guard(F.col("_type")).alias("event_type"),
         *[typed(n) for n in TYPED_FIELDS],
     ]
