unmatched_checkouts_stream: don't deduplicate purchases before the join

Symptom: unmatched_checkouts_stream and retargeting_offers_stream shuffle and keep the ids of purchases and checkouts or clicks twice.
Evidence: each side of the join had its own deduplication over both event types, though a second copy of a purchase changes no result.
Fix: only the checkouts or clicks are deduplicated; purchases go straight to the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1532 -> 1165 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4404 -> 2807 s, shuffle 1.98 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 5.83 GB, longest task 47 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1813 -> 1285 s, shuffle 0.35 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.99 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -119,12 +119,13 @@ def _no_purchase_within(raw: DataFrame, anchor_type: str, before, after, columns
     A stream-stream left outer join on (user_id, time bucket) with an event-time
     range condition; an anchor's NULL-matched row is emitted once the watermark
     passes its window, and matched rows are dropped. Buckets one window wide keep
-    each join state key small even for a very active user.
+    each join state key small even for a very active user. Only anchors lose their
+    copies before the join: another copy of a purchase changes no result.
     """
     b, a = to_micros(before), to_micros(after)
     width = max(b, a, 1)
-    events = timed_events(raw, lateness, types=(anchor_type, PURCHASE))
-    anchors = (events.filter(F.col("event_type") == anchor_type)
+    events = timed_events(raw, lateness, distinct=False, types=(anchor_type, PURCHASE))
+    anchors = (events.filter(F.col("event_type") == anchor_type).dropDuplicatesWithinWatermark(["event_id"])
                .withColumn("_bk", _bucket(F.col("ts"), width)))
     shifts = [-1, 0] + ([1] if b > 0 else [])
     purchases = (events.filter(F.col("event_type") == PURCHASE)

@@ -61,6 +61,16 @@ def test_interval_anti_join_stream_matches_batch(spark):
     assert got == want
 
 
+def test_only_anchors_of_an_anti_join_lose_their_copies(spark):
+    work = tempfile.mkdtemp(prefix="stream-copies-")
+    _drop_file(spark, f"{work}/inbox", "a", [*FIRST, *FIRST, event("p2", "purchase", 7, user_id=2), event("p2", "purchase", 7, user_id=2)])
+    _drop_file(spark, f"{work}/inbox", "b", HEARTBEAT)
+    stream = jobs.unmatched_checkouts_stream(_stream(spark, f"{work}/inbox/*"), window="10 seconds", lateness="1 hour")
+    assert stream._jdf.queryExecution().analyzed().toString().count("DeduplicateWithinWatermark") == 1
+    sinks.start_append(stream, f"{work}/out", f"{work}/cp", ONCE).awaitTermination()
+    assert sorted(r.event_id for r in spark.read.parquet(f"{work}/out").collect()) == ["c1", "c3"]
+
+
 def test_current_values_upserts(spark):
     work = tempfile.mkdtemp(prefix="stream-upsert-")
     schema = TABLE_SCHEMAS["sensor_readings"]
